@@ -1,0 +1,74 @@
+"""Binning sparse term weights for the tree learner.
+
+Spark's trees keep a histogram for every column in every node and task, so thousands of term columns dominate their
+cost. Its own quantile bins also serve mostly-zero columns badly: they all crowd just above zero.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from pricewright.functions.numbers import LARGEST_FLOAT
+from pricewright.functions.vectors import stored_entries
+from pricewright.ml.stage import Learner, Stage
+
+# Stands for a missing number, below every pack quantity, weight and code.
+MISSING_NUMBER = -2.0
+
+
+@dataclass(eq=False)
+class TermBins(Stage):
+    """Narrows ``features`` to ``columns``, in that order.
+
+    A column with a cut is a term, and becomes 0 if absent, 1 up to the cut and 2 above. The others keep their values,
+    made finite.
+    """
+
+    width: int
+    columns: list[int]
+    cuts: list[float | None]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        new_column = np.full(self.width, -1, np.int32)
+        new_column[self.columns] = np.arange(len(self.columns))
+        cuts, layout = np.array(self.cuts, float), to_arrow_type(VectorUDT())
+
+        @F.arrow_udf(VectorUDT())
+        def bin_terms(rows: pa.Array) -> pa.Array:
+            old_columns, values = (part.to_numpy() for part in rows.flatten().flatten())
+            kept = (new_column[old_columns] >= 0) & (values != 0)
+            columns, values = new_column[old_columns[kept]], values[kept]
+            numbers = np.nan_to_num(values, nan=MISSING_NUMBER).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
+            binned = np.where(np.isnan(cuts[columns]), numbers, 1.0 + (values > cuts[columns]))
+            row_of_entry = np.repeat(np.arange(len(rows)), rows.value_lengths())[kept]
+            offsets = np.searchsorted(row_of_entry, np.arange(len(rows) + 1))
+            sparse_marks, sizes = np.zeros(len(rows), np.int8), np.full(len(rows), len(cuts), np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, entries) for entries in (columns, binned)]
+            return pa.StructArray.from_arrays([sparse_marks, sizes, *lists], layout.names).cast(layout)
+
+        return dataset.withColumn("features", bin_terms(stored_entries(F.col("features"))))
+
+
+@dataclass(eq=False)
+class TermBinner(Learner):
+    """Cuts each term column at its mean weight, and drops the terms in fewer rows than a leaf needs.
+
+    No split on such a term is allowed, so dropping it changes no tree's choices.
+    """
+
+    width: int
+    term_columns: range
+    min_leaf_rows: int
+
+    def _fit(self, dataset: DataFrame) -> TermBins:
+        entries = dataset.select(F.inline(stored_entries(F.col("features")))).where(F.col("entry") != 0)
+        usage = entries.groupBy("column_no").agg(F.count("*").alias("n_rows"), F.avg("entry").alias("mean"))
+        means = {row.column_no: row.mean for row in usage.where(F.col("n_rows") >= self.min_leaf_rows).collect()}
+        columns = [column for column in range(self.width) if column in means or column not in self.term_columns]
+        cuts = [means[column] if column in self.term_columns else None for column in columns]
+        return TermBins(self.width, columns, cuts)
