@@ -3,6 +3,8 @@
 The patterns are possessive and start at the head of a digit run, so their cost is linear in the text's length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,36 +13,49 @@ from pricewright.functions.text import SPACES, WORD_CHARACTERS, first_match, str
 UNKNOWN = "unknown"
 OUNCES_PER_POUND = 16
 
-_COUNT = "(?<![0-9])([0-9]++)"
+_FIRST_DIGIT = "[0-9](?<![0-9]{2})"
 _GAP = f"[{SPACES}]*+"
 
-# Phrases that state a pack quantity, most trusted first.
+# Phrases that state a pack quantity N, most trusted first. A tilde stands for any amount of white space.
 RANKED_PACK_PHRASES = (
-    rf"\(pack of {_COUNT}\)",
-    f"pack of {_COUNT}",
-    f"{_COUNT}{_GAP}-{_GAP}pack",
-    f"{_COUNT}{_GAP}packs",
-    f"case of {_COUNT}",
-    f"set of {_COUNT}",
-    f"{_COUNT}{_GAP}count",
-    f"{_COUNT}{_GAP}ct",
-    f"{_COUNT}{_GAP}x[{SPACES}]",
-    f"includes {_COUNT} boxes",
-    f"{_COUNT}{_GAP}cans",
-    f"{_COUNT}{_GAP}bottles",
+    r"\(pack of N\)",
+    "pack of N",
+    "N~-~pack",
+    "N~packs",
+    "case of N",
+    "set of N",
+    "N~count",
+    "N~ct",
+    f"N~x[{SPACES}]",
+    "includes N boxes",
+    "N~cans",
+    "N~bottles",
 )
 
 # Phrases that state a pack quantity for the text models, all trusted alike.
-UNRANKED_PACK_PHRASES = (rf"\(pack of {_COUNT}\)", f"{_COUNT} per case", f"pk- {_COUNT}")
+UNRANKED_PACK_PHRASES = (r"\(pack of N\)", "N per case", "pk- N")
+
+
+def _count_pattern(*phrases: str) -> str:
+    """A pattern that matches just the count of any of the phrases, looking around it for the words."""
+    sides = (phrase.replace("~", _GAP).split("N") for phrase in phrases)
+    contexts = (f"(?<={before}[0-9])[0-9]*+(?={after})" for before, after in sides)
+    return f"{_FIRST_DIGIT}(?i:{'|'.join(contexts)})"
+
+
+def _leftmost_count(listing: Column, *phrases: str) -> Column:
+    return F.regexp_extract(listing, _count_pattern(*phrases), 0).try_cast("long")
 
 
-def _ranked_counts(listing: Column) -> list[Column]:
-    return [F.regexp_extract(listing, f"(?i){phrase}", 1).try_cast("long") for phrase in RANKED_PACK_PHRASES]
+def _best_ranked(listing: Column, describe: Callable[[Column, int], Column]) -> Column:
+    found = [describe(_leftmost_count(listing, phrase), rank) for rank, phrase in enumerate(RANKED_PACK_PHRASES, 1)]
+    # One scan for all phrases together spares the listings without any a scan for each.
+    return F.when(listing.rlike(_count_pattern(*RANKED_PACK_PHRASES)), F.coalesce(*found))
 
 
 def ranked_pack_quantity(listing: Column) -> Column:
-    """The count of the best-ranked phrase that occurs with a count that fits 64 bits; 1 without one."""
-    return F.coalesce(*_ranked_counts(listing), F.lit(1))
+    """The count of the best-ranked phrase whose first occurrence has a count that fits 64 bits; 1 without one."""
+    return F.coalesce(_best_ranked(listing, lambda count, _: count), F.lit(1))
 
 
 def ranked_pack_match(listing: Column) -> Column:
@@ -49,14 +64,13 @@ def ranked_pack_match(listing: Column) -> Column:
     def match(count: Column, rule_no: int | None) -> Column:
         return F.struct(count.cast("long").alias("pack_qty"), F.lit(rule_no).cast("int").alias("rule_no"))
 
-    found = [F.when(count.isNotNull(), match(count, rank)) for rank, count in enumerate(_ranked_counts(listing), 1)]
-    return F.coalesce(*found, match(F.lit(1), None))
+    best = _best_ranked(listing, lambda count, rank: F.when(count.isNotNull(), match(count, rank)))
+    return F.coalesce(best, match(F.lit(1), None))
 
 
 def leftmost_pack_quantity(listing: Column) -> Column:
     """The count of the unranked phrase that starts first; 1 without one, or if it does not fit 64 bits."""
-    phrase = F.regexp_extract(listing, "(?i)" + "|".join(UNRANKED_PACK_PHRASES), 0)
-    return F.coalesce(F.regexp_extract(phrase, _COUNT, 1).try_cast("long"), F.lit(1))
+    return F.coalesce(_leftmost_count(listing, *UNRANKED_PACK_PHRASES), F.lit(1))
 
 
 def searched_value(listing: Column) -> Column:
@@ -72,8 +86,8 @@ def searched_unit(listing: Column) -> Column:
 
 def quantity_ounces(listing: Column) -> Column:
     """The first weight given in ounces or pounds, in ounces; null without one."""
-    number = r"[0-9]++\.?+[0-9]*+"
-    weight = F.regexp_extract(listing, f"(?i)(?<![0-9]){number}{_GAP}(?:ounce|oz|pound)", 0)
+    number = rf"{_FIRST_DIGIT}[0-9]*+\.?+[0-9]*+"
+    weight = F.regexp_extract(listing, f"{number}{_GAP}(?i:ounce|oz|pound)", 0)
     factor = F.when(weight.rlike("(?i)pound"), OUNCES_PER_POUND).otherwise(1)
     return F.regexp_extract(weight, number, 0).try_cast("double") * factor
 

@@ -17,7 +17,7 @@ from pricewright.runtime.storage import shared_folder
 
 # The learner holds four bytes per row and column, however sparse the input. A task gets at most the larger number of
 # such cells, and spare cores are used for no fewer than the smaller, since every task adds a set of histograms.
-_MIN_CELLS_PER_TASK = 1 << 20
+_MIN_CELLS_PER_TASK = 1 << 18
 _MAX_CELLS_PER_TASK = 1 << 26
 
 _BUDGET_GROWTH = 4

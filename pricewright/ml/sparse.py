@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,16 @@ from pricewright.runtime.layout import collect_bounded
 MISSING_CATEGORY = "missing"
 
 
+def _with_empty_vector(dataset: DataFrame, name: str) -> DataFrame:
+    """Spark's transformers reject a width of zero, which is what fitting to no rows gives."""
+    empty = array_to_vector(constant_array([], "double"))
+    return dataset.select("*", empty.alias(name, metadata={"ml_attr": {"num_attrs": 0}}))
+
+
 def _count_vectors(dataset: DataFrame, vocabulary: Sequence[str], source: str, target: str) -> DataFrame:
     """Replace a list of strings by the sparse counts of those in the vocabulary."""
+    if not vocabulary:
+        return _with_empty_vector(dataset.drop(source), target)
     # CountVectorizerModel.from_vocabulary makes one JVM call per entry; this hands them over together.
     jvm = dataset.sparkSession._jvm
     string_array = jvm.java.lang.Class.forName("[Ljava.lang.String;")
@@ -38,6 +47,8 @@ class TfIdfModel(Stage):
     idf: list[float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if not self.terms:
+            return _with_empty_vector(dataset, "term_weights")
         documents = with_terms(dataset, F.col(self.column), self.stop_words, self.pairs)
         counted = _count_vectors(documents, self.terms, "terms", "_counts")
         weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_counts", outputCol="_weighted")

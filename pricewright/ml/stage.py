@@ -1,13 +1,23 @@
 """Base classes for pipeline stages written as dataclasses, and the saving and loading of whole models."""
 
+import io
 from dataclasses import fields
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.runtime.storage import is_complete, join_path, read_json, replaceable, write_json
+from pricewright.runtime.storage import (
+    is_complete,
+    join_path,
+    read_bytes,
+    read_json,
+    replaceable,
+    write_bytes,
+    write_json,
+)
 
 _METADATA = "metadata/part-00000"
 
@@ -20,7 +30,7 @@ class Learner(Estimator):
 
 
 class Stage(Model, MLReadable, MLWritable):
-    """A fitted stage whose whole state is its dataclass fields: tables are saved as Parquet, the rest as JSON."""
+    """A fitted stage whose whole state is its dataclass fields, which are saved as Parquet, NPY or JSON."""
 
     def __post_init__(self):
         super().__init__()
@@ -39,13 +49,20 @@ class _StageWriter(MLWriter):
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        state = {field.name: getattr(self.stage, field.name) for field in fields(self.stage)}
-        tables = [name for name, value in state.items() if isinstance(value, DataFrame)]
-        for name in tables:
-            state.pop(name).write.parquet(join_path(path, name))
-        kind = type(self.stage)
-        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": state, "tables": tables}
-        write_json(self.sparkSession, join_path(path, _METADATA), metadata)
+        spark, kind = self.sparkSession, type(self.stage)
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "values": {}, "arrays": [], "tables": []}
+        for name in (field.name for field in fields(self.stage)):
+            value = getattr(self.stage, name)
+            if isinstance(value, DataFrame):
+                value.write.parquet(join_path(path, name))
+                metadata["tables"].append(name)
+            elif isinstance(value, np.ndarray):
+                np.save(content := io.BytesIO(), value)
+                write_bytes(spark, join_path(path, f"{name}.npy"), content.getvalue())
+                metadata["arrays"].append(name)
+            else:
+                metadata["values"][name] = value
+        write_json(spark, join_path(path, _METADATA), metadata)
 
 
 class _StageReader(MLReader):
@@ -56,11 +73,15 @@ class _StageReader(MLReader):
     def load(self, path: str) -> Stage:
         spark = self.sparkSession
         metadata = read_json(spark, join_path(path, _METADATA))
-        folders = {name: join_path(path, name) for name in metadata["tables"]}
-        for folder in folders.values():
+        state = metadata["values"]
+        for name in metadata["arrays"]:
+            state[name] = np.load(io.BytesIO(read_bytes(spark, join_path(path, f"{name}.npy"))))
+        for name in metadata["tables"]:
+            folder = join_path(path, name)
             if not is_complete(spark, folder):
                 raise FileNotFoundError(f"{folder} is absent or incomplete.")
-        return self.kind(**metadata["state"], **{name: spark.read.parquet(folder) for name, folder in folders.items()})
+            state[name] = spark.read.parquet(folder)
+        return self.kind(**state)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:

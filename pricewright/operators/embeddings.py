@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import sound_vector
-from pricewright.runtime.joins import prefilter
 from pricewright.operators.products import PRODUCT_KEY, changed_fields
+from pricewright.runtime.joins import prefilter
 from pricewright.runtime.layout import listed
 from pricewright.sources.tables import IMAGE, TEST, TEXT, TRAIN, VECTOR_WIDTHS, stack_frames
 from pricewright.sources.vector_files import model_width
@@ -19,11 +19,11 @@ VECTOR_KEY = ("split", "model", "sample_id")
 ENCODED_FIELDS = {IMAGE: "image_link", TEXT: "catalog_content"}
 
 
-def attach_embeddings(products: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``has_MODEL`` and a sound ``MODEL_embedding`` of fixed width to distinct products; zeros where missing."""
-    attached = products
+def attach_embeddings(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per product, with ``has_MODEL`` and a sound ``MODEL_embedding`` of fixed width; zeros where missing."""
+    attached = catalogs.dropDuplicates(list(PRODUCT_KEY))
     for model, store in stores.items():
-        vectors = prefilter(store.select(*PRODUCT_KEY, "embedding"), products, PRODUCT_KEY)
+        vectors = prefilter(store.select(*PRODUCT_KEY, "embedding"), catalogs, PRODUCT_KEY)
         # Vectors grow many times over as they leave Parquet, so their file size must not earn them a broadcast.
         attached = attached.join(vectors.hint("merge"), list(PRODUCT_KEY), "left")
         attached = attached.withColumns(

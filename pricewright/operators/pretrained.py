@@ -1,31 +1,34 @@
-"""Encoders for pretrained networks exported to ONNX.
-
-A ``network`` is the model's bytes, or a path that every executor can read, such as a file shipped with ``--files``.
-The executors need ``onnxruntime``, and ``tokenizers`` for text.
-"""
+"""Encoders that run pretrained language and vision networks."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 import numpy as np
 
-from pricewright.operators.encoders import BatchEncoder, BatchModel, Encoder
+from pricewright.operators.encoders import NO_TOKENS, BatchEncoder, BatchModel, Encoder
 from pricewright.sources.pictures import rgb_pixels
 
 # The channel means and deviations of ImageNet, with which most vision models were trained.
 IMAGENET_MEANS = (0.485, 0.456, 0.406)
 IMAGENET_DEVIATIONS = (0.229, 0.224, 0.225)
 
-ON_CPU = ("CPUExecutionProvider",)
+# Opens a network inside a task, as an object with the interface of an ONNX Runtime session.
+Network = Callable[[], Any]
+
+
+def onnx_network(model: str | bytes, providers: Sequence[str] = ("CPUExecutionProvider",)) -> Network:
+    """An ONNX model, given as bytes or as a path that every executor can read. They need ``onnxruntime``."""
 
+    def open_session():
+        import onnxruntime
 
-def _open_network(network: str | bytes, providers: Sequence[str]):
-    import onnxruntime
+        options = onnxruntime.SessionOptions()
+        # Spark sets this variable to the cores of one task; the runtime alone would take all of the machine's.
+        options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", "1"))
+        return onnxruntime.InferenceSession(model, options, providers=list(providers))
 
-    options = onnxruntime.SessionOptions()
-    # Spark sets this variable to the cores of one task; the runtime alone would take all of the machine's.
-    options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", "1"))
-    return onnxruntime.InferenceSession(network, options, providers=list(providers))
+    return open_session
 
 
 def _summed_states(session, windows: Sequence[Sequence[int]]) -> list[np.ndarray]:
@@ -45,11 +48,7 @@ def _summed_states(session, windows: Sequence[Sequence[int]]) -> list[np.ndarray
 
 
 def text_network_encoder(
-    network: str | bytes,
-    tokenizer_json: str,
-    max_tokens: int = 32_768,
-    tokens_per_call: int = 2_048,
-    providers: Sequence[str] = ON_CPU,
+    network: Network, tokenizer_json: str, max_tokens: int = 32_768, tokens_per_call: int = 2_048
 ) -> Encoder:
     """The mean of a language model's ``last_hidden_state`` over all of a text's tokens, not scaled to unit length.
 
@@ -61,7 +60,7 @@ def text_network_encoder(
     def load() -> BatchModel:
         from tokenizers import Tokenizer
 
-        session, tokenizer = _open_network(network, providers), Tokenizer.from_str(tokenizer_json)
+        session, tokenizer = network(), Tokenizer.from_str(tokenizer_json)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         room = max_tokens - tokenizer.num_special_tokens_to_add(False)
@@ -69,7 +68,7 @@ def text_network_encoder(
         def windows_of(text: str) -> list[list[int]]:
             head = tokenizer.encode(text, add_special_tokens=False)
             if not head.ids:
-                raise ValueError("the text has no tokens")
+                raise ValueError(NO_TOKENS)
             head.truncate(room)
             framed = tokenizer.post_process(head)
             return [window.ids for window in (framed, *framed.overflowing)]
@@ -99,11 +98,10 @@ def _resampling_weights(source: int, target: int) -> np.ndarray:
 
 
 def image_network_encoder(
-    network: str | bytes,
+    network: Network,
     side: int = 224,
     means: Sequence[float] = IMAGENET_MEANS,
     deviations: Sequence[float] = IMAGENET_DEVIATIONS,
-    providers: Sequence[str] = ON_CPU,
 ) -> Encoder:
     """A vision model's ``pooler_output`` for each picture, resized to a square and normalised per channel."""
 
@@ -112,7 +110,7 @@ def image_network_encoder(
         return _resampling_weights(pixels.shape[0], side) @ planes @ _resampling_weights(pixels.shape[1], side).T
 
     def load() -> BatchModel:
-        session = _open_network(network, providers)
+        session = network()
 
         def encode(contents: Sequence[bytes]) -> list[tuple[np.ndarray, int]]:
             pictures = [rgb_pixels(content) for content in contents]

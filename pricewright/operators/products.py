@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import null_if_nan
+from pricewright.runtime.layout import distinct_by
 
 PRODUCT_KEY = ("split", "sample_id")
 LISTING_FIELDS = ("catalog_content", "image_link", "price")
@@ -13,8 +14,8 @@ VERSION_ORDER = ("delivered_at", "file_name", "record_no")
 
 
 def distinct_products(catalog: DataFrame) -> DataFrame:
-    """Drop repeated rows. Rows of one product are copies, and are combined before the shuffle however many they are."""
-    return catalog.dropDuplicates([name for name in PRODUCT_KEY if name in catalog.columns])
+    """One row per product; the rows of one product are copies of each other."""
+    return distinct_by(catalog, [name for name in PRODUCT_KEY if name in catalog.columns])
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

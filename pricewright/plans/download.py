@@ -81,9 +81,9 @@ def fetch_missing(products: DataFrame, store: ResultStore, transport: Transport,
 def _statuses(products: DataFrame, outcomes: DataFrame, policy: DownloadPolicy) -> DataFrame:
     """Each product's status, as if the products had been served one by one in the order of their ids."""
     succeeded = F.col("error").isNull()
-    winners = outcomes.where(succeeded).select(*FILE_KEY, F.col("first_sample_id").alias("stored_for"))
-    failure = F.when(~succeeded, policy.failure_status(F.col("status_code")))
-    tried = lookup(outcomes.select(*FILE_KEY, "url", "n_bytes", failure.alias("failure")), winners, FILE_KEY)
+    winners = outcomes.where(succeeded).select(*FILE_KEY, "n_bytes", F.col("first_sample_id").alias("stored_for"))
+    failure = policy.failure_status(F.col("status_code"))
+    failures = outcomes.where(~succeeded).select("split", "url", failure.alias("failure"))
     stored_it = F.col("sample_id") == F.col("stored_for")
     status = (
         F.when(~policy.accepts(F.col("url"), F.col("file_name")), "skip")
@@ -92,7 +92,7 @@ def _statuses(products: DataFrame, outcomes: DataFrame, policy: DownloadPolicy)
         .otherwise(F.col("failure"))
     )
     stored_bytes = F.when(stored_it, F.col("n_bytes"))
-    return lookup(products, tried.drop("file_name"), ["split", "url"]).select(
+    return lookup(lookup(products, winners, FILE_KEY), failures, ["split", "url"]).select(
         "split", "sample_id", "file_name", status.alias("status"), stored_bytes.alias("stored_bytes")
     )
 

@@ -14,7 +14,6 @@ from pricewright.ml.price_model import Target, TrainedModel, train_price_model
 from pricewright.ml.reduction import DenseAssembler, VectorReducer, fit_reducers
 from pricewright.ml.stage import load_model, save_model
 from pricewright.operators.embeddings import attach_embeddings
-from pricewright.operators.products import distinct_products
 from pricewright.operators.sampling import SEED, TRAINING, in_role, sample_products, with_role
 from pricewright.plans.feature_cache import FIELDS, FeatureTable, cached_features, listing_fields
 from pricewright.runtime.storage import join_path
@@ -91,8 +90,8 @@ def predict_prices(
 ) -> DataFrame:
     """The ``price`` of every distinct product, from its own text and the vectors stored under ``split``."""
     unit_codes, *later_stages = model.stages
-    products = distinct_products(unit_codes.transform(listing_fields(catalog, split)))
-    priced = PipelineModel(later_stages).transform(attach_embeddings(products, stores))
+    fields = unit_codes.transform(listing_fields(catalog, split))
+    priced = PipelineModel(later_stages).transform(attach_embeddings(fields, stores))
     return priced.select("sample_id", F.col("prediction").alias("price"))
 
 

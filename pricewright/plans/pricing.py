@@ -8,9 +8,9 @@ from pricewright.operators.encoders import Encoder
 from pricewright.plans.download import download_pictures
 from pricewright.plans.encoding import embed_pictures, embed_texts
 from pricewright.plans.multimodal import MULTIMODAL, model_path, score_catalog, train_multimodal
-from pricewright.runtime.storage import join_path
+from pricewright.plans.work_folder import WorkFolder
 from pricewright.sources.deliveries import REQUIRED_COLUMNS
-from pricewright.sources.stores import picture_store, vector_store, vectors_by_model
+from pricewright.sources.stores import vectors_by_model
 from pricewright.sources.tables import TEST, require_columns, stack_splits
 from pricewright.sources.transports import Transport
 
@@ -32,10 +32,8 @@ def price_catalog(
     """
     require_columns(labelled, [*REQUIRED_COLUMNS, "price"], "the labelled catalog")
     require_columns(unlabelled, REQUIRED_COLUMNS, "the unlabelled catalog")
-    spark, catalogs = labelled.sparkSession, stack_splits(labelled, unlabelled)
-    pictures = picture_store(spark, join_path(work_dir, "pictures"), earlier_pictures)
-    vectors = vector_store(spark, join_path(work_dir, "vectors"))
-    reports = join_path(work_dir, "reports")
+    work, catalogs = WorkFolder(labelled.sparkSession, work_dir), stack_splits(labelled, unlabelled)
+    pictures, vectors, reports = work.pictures(earlier_pictures), work.vectors(), work.reports
 
     downloads = download_pictures(catalogs, pictures, transport, reports)
     texts = embed_texts(catalogs, vectors, text_encoder, reports)

@@ -101,7 +101,7 @@ def pca_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _variance_rows(spark: SparkSession, reducer: VectorReducer) -> DataFrame:
-    variances = reducer.variances if reducer.n_rows > 1 else []
+    variances = reducer.variances.tolist() if reducer.n_rows > 1 else []
     shares = [variance / reducer.total_variance if reducer.total_variance else 0.0 for variance in variances]
     columns = {
         "component_no": constant_array(range(1, len(variances) + 1), "int"),

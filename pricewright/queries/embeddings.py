@@ -46,7 +46,8 @@ sums AS (
     GROUP BY ALL
 )
 SELECT split, sample_id, status, CASE WHEN status = 'ok' THEN len(tokens)::INT END AS n_tokens,
-    CASE WHEN status = 'ok' THEN [(coalesce(totals[i], 0) / len(tokens))::FLOAT FOR i IN range(1, 1025)] END AS embedding
+    CASE WHEN status = 'ok' THEN [(coalesce(totals[i], 0) / len(tokens))::FLOAT FOR i IN range(1, 1025)]
+    END AS embedding
 FROM judged LEFT JOIN sums USING (split, sample_id)
 """
 
@@ -100,7 +101,7 @@ EXCEPT SELECT split, model, sample_id FROM {sql.VECTORS}
 def attach_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its image and text vectors at fixed width, and zeros where one is missing."""
     data = DataFolder(spark, data_dir)
-    attached = embeddings.attach_embeddings(data.catalogs().select(*PRODUCT_KEY).distinct(), data.vector_stores())
+    attached = embeddings.attach_embeddings(data.catalogs().select(*PRODUCT_KEY), data.vector_stores())
     return attached.select(*PRODUCT_KEY, "has_image", "has_text", "image_embedding", "text_embedding")
 
 

@@ -25,7 +25,7 @@ from pricewright.operators.evaluation import (
 from pricewright.operators.products import distinct_products
 from pricewright.queries import sql_parts as sql
 from pricewright.runtime.joins import lookup, measured, prefilter
-from pricewright.runtime.layout import spread
+from pricewright.runtime.layout import distinct_by, spread
 from pricewright.sources.tables import DataFolder
 
 WORST_PER_RUN = 20
@@ -134,7 +134,7 @@ QUALIFY place <= 20
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's holdout error after every boosting round."""
     logged = DataFolder(spark, data_dir).table("holdout_predictions").where(has_log_price(F.col("price")))
-    rows = logged.dropDuplicates(list(PREDICTION_KEY)).withColumn("label", log_price(F.col("price")))
+    rows = distinct_by(logged, PREDICTION_KEY).withColumn("label", log_price(F.col("price")))
     metrics = {
         "smape": (smape, F.col("price"), price_from_log(F.col("output"))),
         "rmse_log": (rmse, F.col("label"), F.col("output")),
@@ -161,6 +161,7 @@ FROM staged GROUP BY 1, 2
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run should have stopped on either error, with 100 rounds of patience, and which round to keep."""
-    curves = validation_curve(spark, data_dir).unpivot(["run_name", "round_no"], ["smape", "rmse_log"], "metric", "score")
+    rounds = validation_curve(spark, data_dir)
+    curves = rounds.unpivot(["run_name", "round_no"], ["smape", "rmse_log"], "metric", "score")
     stops = curves.groupBy("run_name", "metric").agg(stopping_point(F.col("score"), min_gain=MIN_GAIN).alias("stop"))
     return stops.select("run_name", "metric", "stop.*")

@@ -117,7 +117,7 @@ LEFT JOIN {sql.first_seen_codes(sql.SEARCHED_UNIT, "unit")} USING (unit)
 
 
 def extractor_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products for which the two readings of pack quantity, value or unit differ, so that models see other facts."""
+    """The products whose two readings of pack quantity, value or unit differ, so that the models disagree."""
     readings = _per_listing(
         spark,
         data_dir,

@@ -160,7 +160,7 @@ def approx_outlier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of distinct products, links, brands, words and word pairs, for sizing stores and dictionaries."""
+    """Estimated numbers of distinct products, links, brands, words and word pairs, for sizing stores."""
     data, text = DataFolder(spark, data_dir), F.col("catalog_content")
     words = tokens(clean_text(text), stop_word_list(data.table("stop_words")))
     subjects = {

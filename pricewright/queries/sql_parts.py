@@ -79,7 +79,8 @@ CLEANED = f"""(
 
 def tabular(cleaned: str) -> str:
     return f"""(
-    SELECT sample_id, coalesce(item_name, '') || ' ' || coalesce(list_aggr(bullet_points, 'string_agg', ' '), '') AS text,
+    SELECT sample_id,
+        coalesce(item_name, '') || ' ' || coalesce(list_aggr(bullet_points, 'string_agg', ' '), '') AS text,
         value, unit, price
     FROM {cleaned}
 )"""
@@ -100,7 +101,8 @@ PACK_COUNTS = "[{}]".format(
 RANKED_PACK = f"coalesce(list_filter({PACK_COUNTS}, lambda n: n IS NOT NULL)[1], 1)"
 LEFTMOST_PACK = r"""coalesce(try_cast(regexp_extract(
     regexp_extract(catalog_content, '(?i)\(pack of [0-9]+\)|[0-9]+ per case|pk- [0-9]+'), '[0-9]+') AS BIGINT), 1)"""
-SEARCHED_VALUE = f"coalesce(try_cast(regexp_extract(catalog_content, '(?i)value:[{SPACES}]*([0-9.]+)', 1) AS DOUBLE), 0)"
+SEARCHED_VALUE = f"""coalesce(try_cast(
+    regexp_extract(catalog_content, '(?i)value:[{SPACES}]*([0-9.]+)', 1) AS DOUBLE), 0)"""
 
 _UNIT = rf"'(?i:unit:)([\pL\pN_{SPACES}]+)'"
 _UNIT_RUN = stripped(f"regexp_extract(catalog_content, {_UNIT}, 1)")

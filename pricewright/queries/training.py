@@ -88,7 +88,8 @@ def score_unlabelled_baseline(spark: SparkSession, data_dir: str, rounds: int |
 
 def _report_text_model(spark: SparkSession, data_dir: str, recipe: sparse_text.TextRecipe) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    trained = sparse_text.train_text_model(data.table("catalog_train"), stop_word_list(data.table("stop_words")), recipe)
+    stop_words = stop_word_list(data.table("stop_words"))
+    trained = sparse_text.train_text_model(data.table("catalog_train"), stop_words, recipe)
     return trained.report(holdout_smape=smape_additive)
 
 

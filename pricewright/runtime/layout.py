@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # A Parquet row group is read by one task, so an input with less than this per core leaves most cores idle.
-_BYTES_PER_BUSY_CORE = 32 << 20
+_BYTES_PER_BUSY_CORE = 16 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
 
@@ -18,14 +18,30 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _tasks_for(frame: DataFrame, size: int) -> int:
+    return min(frame.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large input is not shuffled."""
     if frame.isStreaming:
         return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_BUSY_CORE else frame
+    tasks = _tasks_for(frame, size)
+    return frame.repartition(tasks) if tasks > 1 and size < tasks * _BYTES_PER_BUSY_CORE else frame
+
+
+def distinct_by(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key. Copies are combined before the shuffle, however many they are.
+
+    The exception is an input that would fit one task. Spark would merge its partitions by their bytes and leave the
+    costly work that follows to few cores, so it is partitioned explicitly.
+    """
+    size = estimated_bytes(frame)
+    tasks = _tasks_for(frame, size)
+    if tasks > 1 and size < _BYTES_PER_BUSY_CORE:
+        frame = frame.repartition(tasks, *key)
+    return frame.dropDuplicates(list(key))
 
 
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -34,7 +50,8 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a plain projection's expression into every filter that mentions it, but it pushes no filter
     through a generator.
     """
-    return frame.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.withColumn("_once", values).select("*", F.inline(F.array("_once"))).drop("_once")
 
 
 def listed(spark: SparkSession, **columns: Sequence) -> DataFrame:

@@ -39,19 +39,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small value, such as fitted statistics, as one line of JSON."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, such as fitted statistics."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} is absent.")
     with closing(file_system.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
 
 
 def replaceable(spark: SparkSession, folder: str, own_names: tuple[str, ...] = ("part-",)) -> str:

@@ -21,6 +21,9 @@ ROWS_PER_FILE = 200_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Unless told what escapes the escape character, the parser takes NUL for it and drops NULs from the text.
+_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+
 
 def _to_text(field: StructField) -> Column:
     column = F.col(field.name)
@@ -54,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
     declared = StructType.fromDDL(schema)
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    text = spark.read.options(**_DIALECT, **_READING).csv(path)
     return require_columns(text, declared.names, path).select(*(_from_text(f).alias(f.name) for f in declared))
 
 

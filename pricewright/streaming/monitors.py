@@ -30,7 +30,8 @@ def _publish_totals(totals: DataFrame, key: Sequence[str], folder: str) -> Strea
 
 def unit_totals(listings: DataFrame, aliases: DataFrame, folder: str, limits: Limits = Limits()) -> StreamJob:
     """The number of cleaned products and their mean price per unit, counting each product once."""
-    products = first_copies(clean_listings(listings, aliases, limits).select("sample_id", "unit", "price"), ["sample_id"])
+    kept = clean_listings(listings, aliases, limits).select("sample_id", "unit", "price")
+    products = first_copies(kept, ["sample_id"])
     totals = products.groupBy("unit").agg(F.count("*").alias("n_products"), F.avg("price").alias("mean_price"))
     return _publish_totals(totals, ("unit",), folder)
 
