@@ -44,25 +44,37 @@ def _order(row: tuple) -> tuple:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     if _is_vector(actual) and _is_vector(expected):
         return len(actual) == len(expected) and np.allclose(actual, expected, rtol=2e-7, atol=1e-9, equal_nan=True)
     return type(actual) is type(expected) and actual == expected
 
 
+def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
+    return sorted((tuple(map(_plain, row)) for row in rows), key=_order)
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
-    actual, expected = (sorted((tuple(map(_plain, row)) for row in rows), key=_order) for rows in (rows_of(frame), expected))
+    actual, expected = _sorted(rows_of(frame)), _sorted(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"\n{got!r:.900}\nis not\n{wanted!r:.900}"
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows that DuckDB gives for the statement over the same folder."""
+def _run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.register(name, pq.read_table(Path(data_dir, f"{name}.parquet")))
-        expected = connection.sql(statement).to_arrow_table()
-    declared = from_arrow_schema(expected.schema)
-    assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]
+            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return _tuples(_run_sql(statement, data_dir))
+
+
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+    """The frame has the columns, types and rows that DuckDB gives for the statement over the same folder."""
+    expected = _run_sql(statement, data_dir)
+    assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
     assert_rows(frame, _tuples(expected))
