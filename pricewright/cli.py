@@ -1,15 +1,19 @@
 """The command line: one sub-command per job, all sharing a working folder."""
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.functions.metrics import mae, rmse, smape, smape_additive
+from pricewright.functions.metrics import Metric, mae, rmse, smape, smape_additive
+from pricewright.ml.price_model import TrainedModel
 from pricewright.ml.stage import save_model
 from pricewright.operators.encoders import Encoder, TokenMeanEncoder, colour_histogram_encoder
 from pricewright.operators.pretrained import image_network_encoder, onnx_network, text_network_encoder
@@ -25,7 +29,7 @@ from pricewright.runtime.storage import join_path
 from pricewright.sources.csv_files import read_catalog
 from pricewright.sources.deliveries import read_delivery_folder
 from pricewright.sources.pictures import read_picture_folder
-from pricewright.sources.stores import vectors_by_model
+from pricewright.sources.stores import vectors_by_model, write_report
 from pricewright.sources.tables import TEST, TRAIN, stack_frames
 from pricewright.sources.transports import NetworkTransport, RecordedTransport, Transport
 from pricewright.sources.vector_files import read_vector_folder
@@ -68,6 +72,12 @@ def _show_statuses(statuses: DataFrame) -> None:
     statuses.groupBy("split", "status").count().orderBy("split", "status").show()
 
 
+def _log_run(work: WorkFolder, model_name: str, trained: TrainedModel, **metrics: Metric) -> None:
+    run_name = f"{model_name}-{datetime.now(UTC):%Y%m%d-%H%M%S}"
+    work.holdout_log().append(trained.holdout_log(run_name))
+    print(json.dumps({"run_name": run_name, "rounds": trained.trees.rounds, **trained.holdout_errors(**metrics)}))
+
+
 def clean(work: WorkFolder, args: Namespace) -> None:
     """Parse both catalogs, filter and profile the labelled one, and write them as CSV."""
     aliases = work.spark.read.parquet(args.aliases) if args.aliases else None
@@ -118,7 +128,7 @@ def train(work: WorkFolder, args: Namespace) -> None:
     catalog, settings = read_catalog(work.spark, args.train, TRAIN), multimodal.MULTIMODAL.with_rounds(args.rounds)
     stores = vectors_by_model(work.vectors())
     trained = multimodal.train_multimodal(catalog, stores, work.path, settings, args.sample_size)
-    print({"rounds": trained.trees.rounds, **trained.holdout_errors(smape=smape)})
+    _log_run(work, "multimodal", trained, smape=smape)
 
 
 def score(work: WorkFolder, args: Namespace) -> None:
@@ -132,7 +142,7 @@ def train_tabular(work: WorkFolder, args: Namespace) -> None:
     settings = (tabular.DEPTHWISE if args.depthwise else tabular.LEAFWISE).with_rounds(args.rounds)
     cleaned, saved_model = cleaned_path(work.path, TRAIN), join_path(work.path, "tabular", "model")
     trained = tabular.train_tabular(work.spark, cleaned, _stop_words(work.spark, args), saved_model, settings)
-    print({"rounds": trained.trees.rounds, **trained.holdout_errors(mae=mae, rmse=rmse)})
+    _log_run(work, "tabular", trained, mae=mae, rmse=rmse)
 
 
 def score_tabular(work: WorkFolder, args: Namespace) -> None:
@@ -147,7 +157,7 @@ def train_text(work: WorkFolder, args: Namespace) -> None:
     catalog = read_catalog(work.spark, args.train, TRAIN)
     trained = sparse_text.train_text_model(catalog, _stop_words(work.spark, args), recipe)
     save_model(work.spark, trained.model, join_path(work.path, "text", "model"))
-    print({"rounds": trained.trees.rounds, **trained.holdout_errors(smape=smape_additive)})
+    _log_run(work, "text", trained, smape=smape_additive)
 
 
 def score_text(work: WorkFolder, args: Namespace) -> None:
@@ -171,11 +181,19 @@ def run(work: WorkFolder, args: Namespace) -> None:
     )
 
 
+def query(work: WorkFolder, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and write its result below "reports"."""
+    result = resolve_name(f"pricewright.queries.{args.name}")(work.spark, args.data or work.path)
+    write_report(result, join_path(work.reports, args.name)).show()
+
+
 _OPTIONS = {
     "work": {"help": "working folder, on storage that all executors share"},
     "train": {"help": "labelled catalog, as CSV or Parquet"},
     "test": {"help": "unlabelled catalog, as CSV or Parquet"},
     "folder": {"help": "folder of input files"},
+    "name": {"help": "module and function in pricewright.queries, such as profiling.histogram"},
+    "data": {"help": "folder of tables as NAME.parquet (default: the working folder)"},
     "aliases": {"help": "Parquet table of spelling and unit (default: the built-in aliases)"},
     "stop-words": {"help": "Parquet table of word (default: Spark's English list)"},
     "pictures": {"help": "folder of pictures that exist already, at SPLIT/NAME"},
@@ -208,6 +226,7 @@ _COMMANDS = (
     (train_text, "train", "stop-words rounds brand"),
     (score_text, "test", ""),
     (run, "train test", "pictures responses threads token-vectors text-network tokenizer image-network rounds"),
+    (query, "name", "data"),
 )
 
 

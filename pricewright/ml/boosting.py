@@ -25,7 +25,11 @@ _BUDGET_GROWTH = 4
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. ``loss`` is ``squared`` or ``absolute``; a tree has at most ``2 ** depth`` leaves."""
+    """How trees are grown. ``loss`` is ``squared`` or ``absolute``; a tree has at most ``2 ** depth`` leaves.
+
+    Early stopping watches the holdout, which flatters its score a little. A ``validation_fraction`` sets other
+    products aside for that.
+    """
 
     rounds: int
     rate: float
@@ -36,6 +40,7 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     bins: int = 32
     patience: int = PATIENCE
+    validation_fraction: float = 0.0
     seed: int = SEED
 
     def with_rounds(self, rounds: int | None) -> "BoostingSettings":

@@ -12,8 +12,7 @@ from pricewright.functions.vectors import sound_vector
 from pricewright.operators.products import PRODUCT_KEY, changed_fields
 from pricewright.runtime.joins import prefilter
 from pricewright.runtime.layout import listed
-from pricewright.sources.tables import IMAGE, TEST, TEXT, TRAIN, VECTOR_WIDTHS, stack_frames
-from pricewright.sources.vector_files import model_width
+from pricewright.sources.tables import IMAGE, TEST, TEXT, TRAIN, VECTOR_WIDTHS, model_width, stack_frames
 
 VECTOR_KEY = ("split", "model", "sample_id")
 ENCODED_FIELDS = {IMAGE: "image_link", TEXT: "catalog_content"}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 logger = logging.getLogger(__name__)
 
 SEED = 42
-TRAINING, HOLDOUT = "train", "holdout"
+TRAINING, VALIDATION, HOLDOUT = "train", "validation", "holdout"
 
 _BITS_PER_PASS = 12
 _LOTS_PER_TOP_K = 100_000
@@ -37,7 +37,7 @@ def _lot_at_rank(lots: DataFrame, rank: int, shift: int, sizes: list[tuple[int,
             break
         rank -= size
     candidates = lots.where(F.shiftright("lot", shift) == bucket)
-    if rank <= _LOTS_PER_TOP_K:
+    if size <= _LOTS_PER_TOP_K:
         return candidates.orderBy("lot").limit(rank).agg(F.max("lot")).first()[0]
     shift = max(shift - _BITS_PER_PASS, 0)
     return _lot_at_rank(candidates, rank, shift, _bucket_sizes(candidates, shift))
@@ -48,25 +48,51 @@ def _choose(products: DataFrame, quotas: Callable[[int], Sequence[int]], seed: i
     lots = products.select(_lot(seed).alias("lot")).distinct()
     shift = 64 - _BITS_PER_PASS
     sizes = _bucket_sizes(lots, shift)
-    n_products = sum(size for _, size in sizes)
-    predicates = []
-    for quota in quotas(n_products):
-        logger.info("Drawing %d of %d products, which leaves %d", quota, n_products, n_products - quota)
-        predicates.append(_lot(seed) <= _lot_at_rank(lots, quota, shift, sizes) if quota else F.lit(False))
-    return predicates
+    return [
+        _lot(seed) <= _lot_at_rank(lots, quota, shift, sizes) if quota else F.lit(False)
+        for quota in quotas(sum(size for _, size in sizes))
+    ]
+
+
+def _share(fraction: float, n_products: int) -> int:
+    """A share of the products, rounded up. In floating point, 7% of 100 would round up to 8."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"A fraction of the products must lie between 0 and 1, got {fraction}.")
+    return math.ceil(Fraction(str(fraction)) * n_products)
+
+
+def _report_roles(n_products: int, n_holdout: int, n_validation: int = 0) -> None:
+    sizes = {TRAINING: n_products - n_holdout - n_validation, VALIDATION: n_validation, HOLDOUT: n_holdout}
+    logger.info("Products per role: %s", sizes)
 
 
 def holdout_roles(products: DataFrame, fractions: Sequence[float], seed: int = SEED) -> list[Column]:
     """For each fraction, a column that is ``holdout`` for that share of the products, rounded up, else ``train``."""
-    if not all(0 <= fraction <= 1 for fraction in fractions):
-        raise ValueError(f"Holdout fractions must lie between 0 and 1, got {list(fractions)}.")
-    held_out = _choose(products, lambda n: [math.ceil(Fraction(str(fraction)) * n) for fraction in fractions], seed)
-    return [F.when(predicate, HOLDOUT).otherwise(TRAINING) for predicate in held_out]
+
+    def quotas(n_products: int) -> list[int]:
+        sizes = [_share(fraction, n_products) for fraction in fractions]
+        for n_holdout in sizes:
+            _report_roles(n_products, n_holdout)
+        return sizes
+
+    return [F.when(held_out, HOLDOUT).otherwise(TRAINING) for held_out in _choose(products, quotas, seed)]
+
+
+def role_of(products: DataFrame, fraction: float, seed: int = SEED, validation_fraction: float = 0.0) -> Column:
+    """The role in a single split. Products for ``validation`` are taken from those for training, not the holdout."""
+
+    def quotas(n_products: int) -> list[int]:
+        n_holdout = _share(fraction, n_products)
+        n_validation = min(_share(validation_fraction, n_products), n_products - n_holdout)
+        _report_roles(n_products, n_holdout, n_validation)
+        return [n_holdout, n_holdout + n_validation if n_validation else 0]
+
+    held_out, set_aside = _choose(products, quotas, seed)
+    return F.when(held_out, HOLDOUT).when(set_aside, VALIDATION).otherwise(TRAINING)
 
 
-def with_role(products: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
-    """Add the ``role`` of a single holdout split."""
-    return products.withColumn("role", holdout_roles(products, [fraction], seed)[0])
+def with_role(products: DataFrame, fraction: float, seed: int = SEED, validation_fraction: float = 0.0) -> DataFrame:
+    return products.withColumn("role", role_of(products, fraction, seed, validation_fraction))
 
 
 def in_role(products: DataFrame, role: str) -> DataFrame:

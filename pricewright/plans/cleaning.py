@@ -14,7 +14,7 @@ from pricewright.operators.cleaning import (
 )
 from pricewright.operators.distributions import binned_frequency, ranked_counts
 from pricewright.runtime.layout import listed, side_by_side, spread
-from pricewright.runtime.storage import join_path, materialize
+from pricewright.runtime.storage import join_path, materialize, temporary_table
 from pricewright.sources.csv_files import read_catalog, read_cleaned_catalog, write_csv
 from pricewright.sources.stores import write_report
 from pricewright.sources.tables import TEST, TRAIN
@@ -61,12 +61,12 @@ def clean_catalogs(
         lambda: write_cleaned_unlabelled(unlabelled, aliases, output_dir),
     )
     cleaned = read_cleaned_catalog(spark, written)
-    profiled = materialize(cleaned.select("unit", *MEASURES), "profile")
-    side_by_side(
-        spark,
-        lambda: write_csv(ranked_counts(profiled, "unit"), join_path(output_dir, "unit_counts")),
-        lambda: write_csv(binned_frequency(profiled, MEASURES), join_path(output_dir, "frequencies")),
-    )
+    with temporary_table(cleaned.select("unit", *MEASURES), "profile") as profiled:
+        side_by_side(
+            spark,
+            lambda: write_csv(ranked_counts(profiled, "unit"), join_path(output_dir, "unit_counts")),
+            lambda: write_csv(binned_frequency(profiled, MEASURES), join_path(output_dir, "frequencies")),
+        )
     return cleaned
 
 

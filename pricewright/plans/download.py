@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.links import is_http
 from pricewright.operators.pictures import FILE_KEY, product_links
 from pricewright.runtime.joins import lookup
-from pricewright.runtime.storage import join_path, materialize
+from pricewright.runtime.storage import join_path, temporary_table
 from pricewright.sources.stores import ResultStore, write_report
 from pricewright.sources.tables import require_columns
 from pricewright.sources.transports import HTTP_OK, Transport
@@ -66,16 +66,16 @@ def fetch_missing(products: DataFrame, store: ResultStore, transport: Transport,
     accepted = products.where(policy.accepts(F.col("url"), F.col("file_name")))
     links = accepted.groupBy(*FILE_KEY, "url").agg(F.min("sample_id").alias("first_sample_id"))
     stored = store.finished().select(*FILE_KEY, F.lit(True).alias("stored"))
-    missing = materialize(lookup(links, stored, FILE_KEY).where(F.col("stored").isNull()).drop("stored"), "links")
-
-    first_links = missing.groupBy(*FILE_KEY).agg(
-        F.min_by("url", "first_sample_id").alias("url"), F.min("first_sample_id").alias("first_sample_id")
-    )
-    run_id = store.record(_attempt(first_links, transport, policy))
-
-    failed = store.outcomes(run_id).where(F.col("error").isNotNull()).select(*FILE_KEY, F.col("url").alias("tried"))
-    other_links = lookup(missing, failed, FILE_KEY).where(F.col("url") != F.col("tried")).drop("tried")
-    return store.record(_one_success_per_name(_attempt(other_links, transport, policy)), run_id)
+    unstored = lookup(links, stored, FILE_KEY).where(F.col("stored").isNull()).drop("stored")
+    with temporary_table(unstored, "links") as missing:
+        first_links = missing.groupBy(*FILE_KEY).agg(
+            F.min_by("url", "first_sample_id").alias("url"), F.min("first_sample_id").alias("first_sample_id")
+        )
+        run_id = store.record(_attempt(first_links, transport, policy))
+
+        failed = store.outcomes(run_id).where(F.col("error").isNotNull()).select(*FILE_KEY, F.col("url").alias("tried"))
+        other_links = lookup(missing, failed, FILE_KEY).where(F.col("url") != F.col("tried")).drop("tried")
+        return store.record(_one_success_per_name(_attempt(other_links, transport, policy)), run_id)
 
 
 def _statuses(products: DataFrame, outcomes: DataFrame, policy: DownloadPolicy) -> DataFrame:

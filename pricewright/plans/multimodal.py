@@ -14,7 +14,7 @@ from pricewright.ml.price_model import Target, TrainedModel, train_price_model
 from pricewright.ml.reduction import DenseAssembler, VectorReducer, fit_reducers
 from pricewright.ml.stage import load_model, save_model
 from pricewright.operators.embeddings import attach_embeddings
-from pricewright.operators.sampling import SEED, TRAINING, in_role, sample_products, with_role
+from pricewright.operators.sampling import TRAINING, in_role, sample_products, with_role
 from pricewright.plans.feature_cache import FIELDS, FeatureTable, cached_features, listing_fields
 from pricewright.runtime.storage import join_path
 from pricewright.sources.csv_files import write_prices
@@ -40,9 +40,12 @@ class ReducedRows:
     reducers: list[VectorReducer]
 
 
-def labelled_blocks(table: FeatureTable, holdout_fraction: float = HOLDOUT_FRACTION, seed: int = SEED) -> DataFrame:
+def labelled_blocks(
+    table: FeatureTable, settings: BoostingSettings = MULTIMODAL, holdout_fraction: float = HOLDOUT_FRACTION
+) -> DataFrame:
     """The feature blocks of the products with a usable price, each with its ``role``."""
-    return with_role(table.blocks().where(has_log_price(F.col("price"))), holdout_fraction, seed)
+    priced = table.blocks().where(has_log_price(F.col("price")))
+    return with_role(priced, holdout_fraction, settings.seed, settings.validation_fraction)
 
 
 def reduce_blocks(blocks: DataFrame, unit_codes: CategoryCodes) -> ReducedRows:
@@ -79,7 +82,7 @@ def train_multimodal(
     if sample_size is not None:
         catalog = sample_products(catalog, sample_size, settings.seed)
     table = cached_features(catalog, stores, join_path(work_dir, "features"))
-    blocks = labelled_blocks(table, holdout_fraction, settings.seed)
+    blocks = labelled_blocks(table, settings, holdout_fraction)
     trained = fit_multimodal(reduce_blocks(blocks, table.unit_codes), settings)
     save_model(catalog.sparkSession, trained.model, model_path(work_dir))
     return trained

@@ -13,6 +13,7 @@ from pricewright.runtime.layout import spread, with_columns_once
 from pricewright.runtime.storage import scratch_folder
 from pricewright.sources.csv_files import read_cleaned_catalog
 from pricewright.sources.tables import TEST, TRAIN, DataFolder
+from pricewright.sources.units import UNIT_SPELLINGS, built_in_unit_aliases
 
 
 def catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +136,33 @@ WHERE spelling IS NOT NULL GROUP BY spelling
 """
 
 
+def built_in_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled row's unit as spelled, and as normalised by the built-in aliases instead of the alias table."""
+    catalog = spread(DataFolder(spark, data_dir).table("catalog_train"))
+    spelled = catalog.select("sample_id", listing.line_unit(F.col("catalog_content")).alias("spelling"))
+    return cleaning.with_unit(spelled, built_in_unit_aliases(spark)).select("sample_id", "spelling", "unit")
+
+
+BUILT_IN_UNITS_SQL = f"""
+SELECT sample_id, spelling,
+    CASE {" ".join(f"WHEN spelling IN {spellings} THEN '{unit}'" for unit, spellings in UNIT_SPELLINGS.items())}
+    ELSE spelling END AS unit
+FROM {sql.line_fields("catalog_train")}
+"""
+
+
+def bullets_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled row's bullets as the JSON array that the cleaned CSV holds."""
+    catalog = spread(DataFolder(spark, data_dir).table("catalog_train"))
+    bullets = listing.bullets_to_json(listing.bullet_points(F.col("catalog_content")))
+    return catalog.select("sample_id", bullets.alias("bullet_points"))
+
+
+BULLETS_AS_JSON_SQL = f"""
+SELECT sample_id, to_json(bullet_points)::VARCHAR AS bullet_points FROM {sql.line_fields("catalog_train")}
+"""
+
+
 def baseline_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tabular baselines' training table: one text, value, unit and the price of every cleaned row."""
     data = DataFolder(spark, data_dir)

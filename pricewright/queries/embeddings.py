@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.vectors import sound_vector
 from pricewright.operators import embeddings
 from pricewright.operators.encoders import TokenMeanEncoder, colour_histogram_encoder
 from pricewright.operators.products import PRODUCT_KEY
@@ -12,7 +13,7 @@ from pricewright.runtime.layout import spread
 from pricewright.runtime.storage import join_path, scratch_folder
 from pricewright.sources.deliveries import good_records
 from pricewright.sources.stores import read_failed_ids, vector_store
-from pricewright.sources.tables import TEXT, DataFolder
+from pricewright.sources.tables import TEXT, DataFolder, model_width, stack_frames
 
 
 def _embed_texts(data: DataFolder, folder: str) -> DataFrame:
@@ -86,6 +87,21 @@ def embedding_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.merge_vector_stores(data.vector_stores(), data.table("vector_files"), target)
 
 
+def resized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored vectors of a wrong length, each cut or padded to its model's width."""
+    vectors = stack_frames("model", DataFolder(spark, data_dir).vector_stores())
+    length, width = F.array_size("embedding"), model_width(F.col("model"))
+    resized = sound_vector(F.col("embedding"), width).alias("embedding")
+    return vectors.where(length != width).select(*embeddings.VECTOR_KEY, length.alias("source_length"), resized)
+
+
+RESIZED_VECTORS_SQL = f"""
+SELECT split, model, sample_id, len(embedding)::INT AS source_length,
+    {sql.sound_vector("embedding", "width")} AS embedding
+FROM {sql.VECTORS} WHERE len(embedding) <> width
+"""
+
+
 def pending_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each encoder still has to process, earlier failures included."""
     data = DataFolder(spark, data_dir)

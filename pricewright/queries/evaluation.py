@@ -13,6 +13,7 @@ from pricewright.functions.metrics import (
     rmse,
     smape,
     smape_additive,
+    smape_of_logs,
 )
 from pricewright.operators.cleaning import with_unit
 from pricewright.operators.evaluation import (
@@ -61,6 +62,19 @@ FROM {sql.USABLE_PREDICTIONS} GROUP BY run_name
 """
 
 
+def training_smape_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's percentage error as early stopping sees it: from the log of the price, where there is one."""
+    labelled = _usable(spark, data_dir).where(has_log_price(F.col("actual")))
+    score = smape_of_logs(log_price(F.col("actual")), F.col("log_prediction"))
+    return labelled.groupBy("run_name").agg(F.count("*").alias("n_rows"), score.alias("smape_log"))
+
+
+TRAINING_SMAPE_BY_RUN_SQL = f"""
+SELECT run_name, count(*) AS n_rows, {sql.smape("y", "p")} AS smape_log
+FROM {sql.USABLE_PREDICTIONS} WHERE y > -1 GROUP BY run_name
+"""
+
+
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mean absolute and root mean squared error, the latter also on log price."""
     actual, predicted = F.col("actual"), F.col("predicted")

@@ -59,7 +59,7 @@ WITH fitted AS {_FITTED} SELECT sample_id, term, weight FROM {sql.term_weights("
 def impute_scale_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled product's value, filled with the training median and standardised."""
     scaler = MedianScaler("value").fit(_cleaned_products(DataFolder(spark, data_dir)))
-    scaled = scaler.transform(baseline_scoring_rows(spark, data_dir)).where(F.lit(scaler.mean is not None))
+    scaled = scaler.transform(baseline_scoring_rows(spark, data_dir)).where(F.lit(scaler.is_fitted))
     return scaled.select("sample_id", "was_missing", "filled_value", "scaled_value")
 
 
@@ -113,6 +113,7 @@ def tabular_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(spark, fit_tabular_features(fitted, stop_word_list(data.table("stop_words"))), path)
     features = load_model(path)
     featured = features.transform(stack_splits(fitted, baseline_scoring_rows(spark, data_dir)))
+    featured = featured.where(F.lit(features.stages[0].is_fitted))
 
     value_cell = F.struct(F.lit(0).alias("column_no"), F.col("scaled_value").alias("entry"))
     cells = featured.select("*", F.posexplode(F.array_prepend(stored_entries(F.col("features")), value_cell)))
@@ -136,7 +137,7 @@ weights AS (
     UNION ALL SELECT 'test', * FROM {sql.term_weights("fitted", "unlabelled", 5_000, pairs=True)}
 )
 SELECT split, sample_id, 0 AS column_no, 'value' AS feature, scaled_value AS feature_value
-FROM {_scaled_values_sql("fitted", "applied")}
+FROM {_scaled_values_sql("fitted", "applied")} WHERE scaled_value IS NOT NULL
 UNION ALL
 SELECT split, sample_id, 1 + category_no, 'unit=' || units.unit, 1
 FROM applied JOIN units ON coalesce(applied.unit, 'missing') = units.unit

@@ -38,7 +38,7 @@ def train_multimodal(spark: SparkSession, data_dir: str, rounds: int | None = QU
 def boosting_history(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
     """The main model's training and holdout error after each round, for choosing its number of rounds."""
     trained = train_main_model(DataFolder(spark, data_dir), scratch_folder(spark, "training"), rounds)
-    return trained.history().withColumnRenamed("holdout_score", "holdout_smape")
+    return trained.history().withColumnRenamed("score", "holdout_smape")
 
 
 def reloaded_predictions(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:

@@ -16,10 +16,10 @@ ROWS_PER_TASK = 500_000
 _MAX_SALTED_KEYS = 1_000
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """True if the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(frame: DataFrame, growth: int = 1) -> bool:
+    """True if the frame's estimated size, times its ``growth`` in memory, is within the broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) * growth <= limit
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -40,15 +40,20 @@ def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(prefilter(table.select(*keys), rows, keys), list(keys), "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK, growth: int = 1
+) -> DataFrame:
     """Add to every row the columns of its match in ``table``, which has at most one row per key.
 
     A table of a checked, small size is broadcast. Otherwise both sides are shuffled: the rows of each hot key are
-    split over as many salts as they need, and only the hot keys' table rows are repeated.
+    split over as many salts as they need, and only the hot keys' table rows are repeated. ``growth`` says how many
+    times larger than on disk the table can be in memory.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    if fits_broadcast(table, growth):
         return rows.join(F.broadcast(table), keys, "left")
+    if growth > 1:
+        table = table.hint("merge")
     salt_counts = {} if rows.isStreaming else _salt_counts(rows, keys, rows_per_task)
     if not salt_counts:
         return rows.join(table, keys, "left")

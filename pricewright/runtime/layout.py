@@ -22,11 +22,14 @@ def _tasks_for(frame: DataFrame, size: int) -> int:
     return min(frame.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large input is not shuffled."""
+def spread(frame: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work. A large input is not shuffled.
+
+    The estimate for a join is far too high, so its size can be taken from a table that it is ``part_of``.
+    """
     if frame.isStreaming:
         return frame
-    size = estimated_bytes(frame)
+    size = estimated_bytes(frame if part_of is None else part_of)
     tasks = _tasks_for(frame, size)
     return frame.repartition(tasks) if tasks > 1 and size < tasks * _BYTES_PER_BUSY_CORE else frame
 

@@ -3,7 +3,8 @@
 import json
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,12 +99,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into a scratch table and read it from there.
 
     The table outlives lost executors, prunes columns for each of its readers and has a known size.
     """
-    spark = frame.sparkSession
-    path = join_path(scratch_folder(spark, purpose), "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``materialize``, but the new scratch folder goes when the block ends, so that a long stream leaves none."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    file_system, own_folder = _resolve(frame.sparkSession, folder)
+    try:
+        yield _write_and_read(frame, folder)
+    finally:
+        file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)

@@ -5,6 +5,7 @@ A transport takes rows with a ``url`` and a time limit in seconds, or None. It a
 """
 
 import http.client
+import math
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -39,13 +40,14 @@ def open_url(url: str, timeout_seconds: float | None) -> tuple[int, bytes | None
 
 @dataclass(frozen=True)
 class NetworkTransport:
-    """Requests the links from the executors, with ``tasks * threads`` connections at most.
+    """Requests the links from the executors, over ``threads`` connections per running task.
 
-    Without ``tasks`` there is one per core. Bodies are handed back in small batches to bound a task's memory.
+    ``links_per_task`` bounds the work that a lost task repeats. Bodies are handed back in small batches, which bounds
+    a task's memory.
     """
 
     threads: int = 32
-    tasks: int | None = None
+    links_per_task: int = 10_000
     opener: Callable[[str, float | None], tuple[int, bytes | None]] = open_url
 
     def __call__(self, requests: DataFrame, timeout_seconds: float | None) -> DataFrame:
@@ -67,7 +69,8 @@ class NetworkTransport:
                     )
 
         # Links are tiny next to the work they cause, so Spark's size-based partitioning would starve the download.
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(requests.count() / self.links_per_task))
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
         return requests.repartition(tasks, "url").mapInArrow(answer_all, schema)
 

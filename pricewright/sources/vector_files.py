@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import resize
 from pricewright.runtime.storage import join_path
-from pricewright.sources.tables import TEST, TRAIN, VECTOR_WIDTHS
+from pricewright.sources.tables import TEST, TRAIN, VECTOR_WIDTHS, model_width
 
 _PATH = rf"\A({TRAIN}|{TEST})/({'|'.join(VECTOR_WIDTHS)})/(0|-?[1-9][0-9]*+)\.npy\z"
 
@@ -20,11 +20,6 @@ def read_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.substring_index("path", "/", -3).alias("file_path"), "content")
 
 
-def model_width(model: Column) -> Column:
-    """The number of entries in a model's vectors."""
-    return F.coalesce(*(F.when(model == name, width) for name, width in VECTOR_WIDTHS.items()))
-
-
 def keyed_files(files: DataFrame) -> DataFrame:
     """The ``split``, ``model``, ``sample_id`` and ``content`` of the files with a well-formed path."""
     return files.select(

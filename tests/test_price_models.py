@@ -1,6 +1,7 @@
 """The price models learn on held-out products, and saved models price as the trained ones did."""
 
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pricewright.ml.stage import load_model
 from pricewright.operators.cleaning import clean_listings, trainable_rows
 from pricewright.operators.products import distinct_products
 from pricewright.operators.sampling import with_role
-from pricewright.plans import multimodal, tabular
+from pricewright.plans import multimodal, sparse_text, tabular
 from pricewright.queries import pictures, training
 from pricewright.queries import sql_parts as sql
 from tests.compare import assert_rows, rows_of, sql_rows
@@ -97,6 +98,15 @@ def test_the_holdout_leaves_tabular_features_untouched(data):
     assert all(tree.numNodes < 2 * 32 for tree in trees.trees)
 
 
+def test_early_stopping_can_watch_other_products_than_the_holdout(data):
+    boosting = replace(sparse_text.WORDS.boosting, rounds=ROUNDS, validation_fraction=0.1)
+    recipe = replace(sparse_text.WORDS, boosting=boosting)
+    trained = sparse_text.train_text_model(data.table("catalog_train"), [], recipe)
+    watched = trained.predictions().where("role = 'validation'").toPandas()
+    squared_error = (np.log1p(watched.price) - np.log1p(watched.prediction)).pow(2).mean()
+    assert min(trained.trees.scores) == pytest.approx(squared_error**0.5)
+
+
 def test_the_reloaded_main_model_repeats_its_predictions(spark, shop_dir):
     both = training.reloaded_predictions(spark, shop_dir, ROUNDS).toPandas()
     _by_role(both, PRICED, 15, shop_dir)

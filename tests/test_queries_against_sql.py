@@ -56,6 +56,12 @@ def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path, {}))
 
 
+@pytest.mark.parametrize("name", ["impute_scale_value", "one_hot_unit", "tabular_text_features", "sparse_features"])
+def test_when_no_listing_survives_cleaning_or_has_a_word(spark, tmp_path, name):
+    rows = [{"sample_id": 1, "catalog_content": "?"}]
+    check(spark, name, write_tables(tmp_path, {"catalog_train": rows, "catalog_test": rows}))
+
+
 @pytest.mark.parametrize("name", SUMMARIES[:6])
 def test_on_a_single_value(spark, tmp_path, name):
     listing = {"catalog_content": "Item Name: A\nValue: 0\nUnit: can", "price": 0.1}
