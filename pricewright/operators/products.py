@@ -26,7 +26,7 @@ def latest_versions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 def stored_listings(catalogs: DataFrame) -> DataFrame:
     """The distinct products of stacked catalogs, with a NaN price as null."""
-    return distinct_products(catalogs.withColumn("price", null_if_nan(F.col("price"))))
+    return catalogs.withColumn("price", null_if_nan(F.col("price"))).dropDuplicates(list(PRODUCT_KEY))
 
 
 def merge_listings(catalogs: DataFrame, records: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def changed_fields(catalogs: DataFrame, records: DataFrame, fields: Sequence[str
     Only SHA-256 digests of the texts are shuffled.
     """
     digests = F.struct(*(F.unhex(F.sha2(name, 256)).alias(name) for name in fields))
-    stored = distinct_products(catalogs.select(*PRODUCT_KEY, digests.alias("stored")))
+    stored = catalogs.select(*PRODUCT_KEY, digests.alias("stored")).distinct()
     versions = records.select(*PRODUCT_KEY, *VERSION_ORDER, digests.alias("delivered"))
     changes = [F.when(~F.col("stored")[name].eqNullSafe(F.col("delivered")[name]), name) for name in fields]
     return stored.join(latest_versions(versions, PRODUCT_KEY, VERSION_ORDER), list(PRODUCT_KEY)).select(

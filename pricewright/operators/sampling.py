@@ -7,7 +7,6 @@ and depends only on the seed and the set of ids.
 
 import logging
 import math
-from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +21,8 @@ _BITS_PER_PASS = 12
 _LOTS_PER_TOP_K = 100_000
 
 
-def _lot(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("sample_id").cast("long"))
-
-
 def _bucket_sizes(lots: DataFrame, shift: int) -> list[tuple[int, int]]:
+    """The number of lots per value of their leading bits; a pass sees at most ``2 ** _BITS_PER_PASS`` values."""
     return sorted(tuple(row) for row in lots.groupBy(F.shiftright("lot", shift)).count().collect())
 
 
@@ -43,52 +39,39 @@ def _lot_at_rank(lots: DataFrame, rank: int, shift: int, sizes: list[tuple[int,
     return _lot_at_rank(candidates, rank, shift, _bucket_sizes(candidates, shift))
 
 
-def _choose(products: DataFrame, quotas: Callable[[int], Sequence[int]], seed: int) -> list[Column]:
-    """One predicate per quota, true for that many products. ``quotas`` is given the number of products."""
-    lots = products.select(_lot(seed).alias("lot")).distinct()
-    shift = 64 - _BITS_PER_PASS
-    sizes = _bucket_sizes(lots, shift)
-    return [
-        _lot(seed) <= _lot_at_rank(lots, quota, shift, sizes) if quota else F.lit(False)
-        for quota in quotas(sum(size for _, size in sizes))
-    ]
-
-
-def _share(fraction: float, n_products: int) -> int:
-    """A share of the products, rounded up. In floating point, 7% of 100 would round up to 8."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"A fraction of the products must lie between 0 and 1, got {fraction}.")
-    return math.ceil(Fraction(str(fraction)) * n_products)
-
+class _Draw:
+    """The lots of a table's distinct products."""
 
-def _report_roles(n_products: int, n_holdout: int, n_validation: int = 0) -> None:
-    sizes = {TRAINING: n_products - n_holdout - n_validation, VALIDATION: n_validation, HOLDOUT: n_holdout}
-    logger.info("Products per role: %s", sizes)
+    def __init__(self, products: DataFrame, seed: int):
+        self._lot = F.xxhash64(F.lit(seed), F.col("sample_id").cast("long"))
+        self._lots = products.select(self._lot.alias("lot")).distinct()
+        self._shift = 64 - _BITS_PER_PASS
+        self._sizes = _bucket_sizes(self._lots, self._shift)
+        self.n_products = sum(size for _, size in self._sizes)
 
+    def share(self, fraction: float) -> int:
+        """A share of the products, rounded up. In floating point, 7% of 100 would round up to 8."""
+        if not 0 <= fraction <= 1:
+            raise ValueError(f"A fraction of the products must lie between 0 and 1, got {fraction}.")
+        return math.ceil(Fraction(str(fraction)) * self.n_products)
 
-def holdout_roles(products: DataFrame, fractions: Sequence[float], seed: int = SEED) -> list[Column]:
-    """For each fraction, a column that is ``holdout`` for that share of the products, rounded up, else ``train``."""
-
-    def quotas(n_products: int) -> list[int]:
-        sizes = [_share(fraction, n_products) for fraction in fractions]
-        for n_holdout in sizes:
-            _report_roles(n_products, n_holdout)
-        return sizes
-
-    return [F.when(held_out, HOLDOUT).otherwise(TRAINING) for held_out in _choose(products, quotas, seed)]
+    def is_among_first(self, quota: int) -> Column:
+        if not 0 < quota < self.n_products:
+            return F.lit(quota > 0)
+        return self._lot <= _lot_at_rank(self._lots, quota, self._shift, self._sizes)
 
 
 def role_of(products: DataFrame, fraction: float, seed: int = SEED, validation_fraction: float = 0.0) -> Column:
-    """The role in a single split. Products for ``validation`` are taken from those for training, not the holdout."""
-
-    def quotas(n_products: int) -> list[int]:
-        n_holdout = _share(fraction, n_products)
-        n_validation = min(_share(validation_fraction, n_products), n_products - n_holdout)
-        _report_roles(n_products, n_holdout, n_validation)
-        return [n_holdout, n_holdout + n_validation if n_validation else 0]
-
-    held_out, set_aside = _choose(products, quotas, seed)
-    return F.when(held_out, HOLDOUT).when(set_aside, VALIDATION).otherwise(TRAINING)
+    """A column that is ``holdout`` for a share of the products, ``validation`` for a further share, else ``train``."""
+    draw = _Draw(products, seed)
+    n_holdout = draw.share(fraction)
+    n_validation = min(draw.share(validation_fraction), draw.n_products - n_holdout)
+    n_training = draw.n_products - n_holdout - n_validation
+    logger.info("Products per role: %s", {TRAINING: n_training, VALIDATION: n_validation, HOLDOUT: n_holdout})
+    role = F.when(draw.is_among_first(n_holdout), HOLDOUT)
+    if n_validation:
+        role = role.when(draw.is_among_first(n_holdout + n_validation), VALIDATION)
+    return role.otherwise(TRAINING)
 
 
 def with_role(products: DataFrame, fraction: float, seed: int = SEED, validation_fraction: float = 0.0) -> DataFrame:
@@ -103,8 +86,7 @@ def sample_products(catalog: DataFrame, size: int, seed: int = SEED) -> DataFram
     """One row each for ``size`` products drawn without replacement, or for all if there are fewer."""
     if size < 0:
         raise ValueError(f"The sample size must not be negative, got {size}.")
-    (drawn,) = _choose(catalog, lambda n: [min(size, n)], seed)
-    return catalog.where(drawn).dropDuplicates(["sample_id"])
+    return catalog.where(_Draw(catalog, seed).is_among_first(size)).dropDuplicates(["sample_id"])
 
 
 def first_products(catalog: DataFrame, size: int) -> DataFrame:

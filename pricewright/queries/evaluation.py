@@ -23,9 +23,8 @@ from pricewright.operators.evaluation import (
     stopping_point,
     usable_predictions,
 )
-from pricewright.operators.products import distinct_products
 from pricewright.queries import sql_parts as sql
-from pricewright.runtime.joins import lookup, measured, prefilter
+from pricewright.runtime.joins import lookup, measured
 from pricewright.runtime.layout import distinct_by, spread
 from pricewright.sources.tables import DataFolder
 
@@ -130,8 +129,8 @@ def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products that each run misprices most, with their names. Only their listings are parsed."""
     errors = _floored(spark, data_dir).withColumn("abs_error", F.abs(F.col("actual") - F.col("predicted")))
     worst = measured(largest_per_group(errors, "run_name", "abs_error", WORST_PER_RUN))
-    listings = distinct_products(prefilter(DataFolder(spark, data_dir).table("catalog_train"), worst, ["sample_id"]))
-    names = listings.select("sample_id", listing.item_name(F.col("catalog_content")).alias("item_name"))
+    listings = DataFolder(spark, data_dir).table("catalog_train").join(worst, "sample_id", "left_semi")
+    names = listings.select("sample_id", listing.item_name(F.col("catalog_content")).alias("item_name")).distinct()
     return worst.join(names, "sample_id", "left").select(
         "run_name", "place", "sample_id", "item_name", "actual", "predicted", "abs_error"
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import extract, listing, text
 from pricewright.ml.codes import CategoryCodes, FirstSeenCoder
-from pricewright.operators.products import distinct_products
 from pricewright.operators.sampling import first_products
 from pricewright.plans.sparse_text import text_inputs
 from pricewright.queries import sql_parts as sql
@@ -133,7 +132,7 @@ def extractor_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
         "value_differs": F.coalesce("line_value", F.lit(0.0)) != F.col("search_value"),
         "unit_differs": F.coalesce("line_unit", F.lit(extract.UNKNOWN)) != F.col("search_unit"),
     }
-    return distinct_products(readings.withColumns(flags).where(F.greatest(*flags)))
+    return readings.withColumns(flags).where(F.greatest(*flags)).distinct()
 
 
 EXTRACTOR_DISAGREEMENT_SQL = f"""

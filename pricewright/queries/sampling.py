@@ -1,11 +1,14 @@
 """Repeatable splits and samples of the labelled products."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import null_if_nan
 from pricewright.operators import sampling
 from pricewright.plans import multimodal, tabular
+from pricewright.runtime.layout import side_by_side
 from pricewright.sources.tables import DataFolder
 
 
@@ -18,7 +21,8 @@ def holdout_split(
 ) -> DataFrame:
     """Each labelled product's role in the main model's split and in the baselines'."""
     ids = DataFolder(spark, data_dir).table("catalog_train").select("sample_id")
-    main, baseline = sampling.holdout_roles(ids, [main_fraction, baseline_fraction], seed)
+    splits = [partial(sampling.role_of, ids, fraction, seed) for fraction in (main_fraction, baseline_fraction)]
+    main, baseline = side_by_side(spark, *splits)
     return ids.distinct().withColumns({"main_role": main, "baseline_role": baseline})
 
 

@@ -29,7 +29,7 @@ def measured(summary: DataFrame) -> DataFrame:
 
 def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop a large table's rows that a small ``wanted`` cannot match, so that a following join shuffles few."""
-    wanted_keys = wanted.select(*keys)
+    wanted_keys = wanted.select(*keys).distinct()
     if fits_broadcast(table) or not fits_broadcast(wanted_keys):
         return table
     return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")

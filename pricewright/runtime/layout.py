@@ -8,9 +8,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-# A Parquet row group is read by one task, so an input with less than this per core leaves most cores idle.
-_BYTES_PER_BUSY_CORE = 16 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
+# The bytes per core below which Spark leaves cores idle: a scan gives each Parquet row group to one task, and a
+# shuffle merges its partitions up to a megabyte.
+_SCANNED_PER_CORE = 16 << 20
+_SHUFFLED_PER_CORE = 1 << 20
+_WORTH_A_TASK = 128 << 10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -18,33 +20,22 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _tasks_for(frame: DataFrame, size: int) -> int:
-    return min(frame.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-
-
-def spread(frame: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
+def spread(frame: DataFrame, part_of: DataFrame | None = None, enough_per_core: int = _SCANNED_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large input is not shuffled.
 
     The estimate for a join is far too high, so its size can be taken from a table that it is ``part_of``.
     """
     if frame.isStreaming:
         return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame if part_of is None else part_of)
-    tasks = _tasks_for(frame, size)
-    return frame.repartition(tasks) if tasks > 1 and size < tasks * _BYTES_PER_BUSY_CORE else frame
+    tasks = min(cores, size // _WORTH_A_TASK)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * enough_per_core else frame
 
 
 def distinct_by(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key. Copies are combined before the shuffle, however many they are.
-
-    The exception is an input that would fit one task. Spark would merge its partitions by their bytes and leave the
-    costly work that follows to few cores, so it is partitioned explicitly.
-    """
-    size = estimated_bytes(frame)
-    tasks = _tasks_for(frame, size)
-    if tasks > 1 and size < _BYTES_PER_BUSY_CORE:
-        frame = frame.repartition(tasks, *key)
-    return frame.dropDuplicates(list(key))
+    """One row per key, ready for costly per-row work. Copies are combined before the shuffle, however many."""
+    return spread(frame.dropDuplicates(list(key)), frame, _SHUFFLED_PER_CORE)
 
 
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,6 +75,14 @@ def make_frame(spark):
     return make
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """Queries on tiny tables mostly wait for their next job, so the slower test modules start several at once."""
+    executor = ThreadPoolExecutor(5)
+    yield executor
+    executor.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every table count as large, so that joins take the way that they take on a cluster."""

@@ -1,6 +1,8 @@
 """The price models learn on held-out products, and saved models price as the trained ones did."""
 
 import shutil
+from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import replace
 
 import numpy as np
@@ -21,6 +23,26 @@ from tests.shop import GOODS, ROUNDS, write_tables
 
 PRICED = "(SELECT * FROM catalog_train WHERE isfinite(price) AND price > -1)"
 
+QUERIES = (
+    training.catalog_to_prices,
+    training.compare_models,
+    training.train_multimodal,
+    training.train_sparse_text,
+    training.train_sparse_text_brand,
+    training.train_tabular_text_leafwise,
+    training.train_tabular_text_depthwise,
+    training.boosting_history,
+    training.reloaded_predictions,
+    training.score_unlabelled,
+    training.score_unlabelled_baseline,
+    training.modality_ablation,
+)
+
+
+@pytest.fixture(scope="module")
+def results(spark, pool, shop_dir) -> dict[Callable, Future]:
+    return {query: pool.submit(lambda run: run(spark, shop_dir, ROUNDS).toPandas(), query) for query in QUERIES}
+
 
 def _by_role(report: pd.DataFrame, products: str, percent: int, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     expected = sql_rows(f"SELECT DISTINCT sample_id, price FROM {products}", data_dir)
@@ -47,20 +69,20 @@ def _fit_to_usual_prices(prices: pd.DataFrame, shop) -> float:
     return np.corrcoef(prices.price, [shop.usual_price("test", sample_id) for sample_id in prices.sample_id])[0, 1]
 
 
-def test_the_main_model_learns(spark, shop_dir):
-    report = training.train_multimodal(spark, shop_dir, ROUNDS).toPandas()
+def test_the_main_model_learns(results, shop_dir):
+    report = results[training.train_multimodal].result()
     _assert_learned_log_price(*_by_role(report, PRICED, 15, shop_dir), addend=0)
     assert (report.prediction >= 0).all()
 
 
 @pytest.mark.parametrize("query", [training.train_sparse_text, training.train_sparse_text_brand])
-def test_the_text_baselines_learn(spark, shop_dir, query):
-    _assert_learned_log_price(*_by_role(query(spark, shop_dir, ROUNDS).toPandas(), PRICED, 20, shop_dir), addend=1e-8)
+def test_the_text_baselines_learn(results, shop_dir, query):
+    _assert_learned_log_price(*_by_role(results[query].result(), PRICED, 20, shop_dir), addend=1e-8)
 
 
 @pytest.mark.parametrize("query", [training.train_tabular_text_leafwise, training.train_tabular_text_depthwise])
-def test_the_tabular_baselines_learn(spark, shop_dir, query):
-    trained_on, holdout = _by_role(query(spark, shop_dir, ROUNDS).toPandas(), sql.TRAINABLE, 20, shop_dir)
+def test_the_tabular_baselines_learn(results, shop_dir, query):
+    trained_on, holdout = _by_role(results[query].result(), sql.TRAINABLE, 20, shop_dir)
     errors, reported = holdout.price - holdout.prediction, holdout.iloc[0]
     assert reported.holdout_mae == pytest.approx(errors.abs().mean())
     assert reported.holdout_rmse**2 == pytest.approx(errors.pow(2).mean())
@@ -69,8 +91,8 @@ def test_the_tabular_baselines_learn(spark, shop_dir, query):
     assert reported.rounds == ROUNDS
 
 
-def test_the_history_marks_the_round_that_is_kept(spark, shop_dir, main_model):
-    history = training.boosting_history(spark, shop_dir, ROUNDS).toPandas().sort_values("round_no")
+def test_the_history_marks_the_round_that_is_kept(results, shop_dir, main_model):
+    history = results[training.boosting_history].result().sort_values("round_no")
     assert list(history.round_no) == list(range(1, ROUNDS + 1))
     assert history.train_rmse.is_monotonic_decreasing
     assert list(history.round_no[history.is_best]) == [history.holdout_smape.argmin() + 1] == [main_model.trees.rounds]
@@ -107,8 +129,8 @@ def test_early_stopping_can_watch_other_products_than_the_holdout(data):
     assert min(trained.trees.scores) == pytest.approx(squared_error**0.5)
 
 
-def test_the_reloaded_main_model_repeats_its_predictions(spark, shop_dir):
-    both = training.reloaded_predictions(spark, shop_dir, ROUNDS).toPandas()
+def test_the_reloaded_main_model_repeats_its_predictions(results, shop_dir):
+    both = results[training.reloaded_predictions].result()
     _by_role(both, PRICED, 15, shop_dir)
     assert both.prediction.equals(both.reloaded_prediction)
 
@@ -133,14 +155,14 @@ def test_training_without_products_fails_clearly(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query", [training.score_unlabelled, training.score_unlabelled_baseline])
-def test_every_unlabelled_product_gets_a_fitting_price(spark, shop, shop_dir, query):
-    prices = query(spark, shop_dir, ROUNDS).toPandas()
+def test_every_unlabelled_product_gets_a_fitting_price(results, shop, query):
+    prices = results[query].result()
     _assert_all_are_priced(prices, shop)
     assert _fit_to_usual_prices(prices, shop) > 0.7
 
 
-def test_all_models_beat_the_median_on_one_holdout(spark, shop_dir):
-    scores = training.compare_models(spark, shop_dir, ROUNDS).toPandas().set_index("model")
+def test_all_models_beat_the_median_on_one_holdout(results, shop_dir):
+    scores = results[training.compare_models].result().set_index("model")
     ((n_products,),) = sql_rows(f"SELECT count(DISTINCT sample_id) FROM {sql.CLEANED}", shop_dir)
     n_holdout = -(-n_products // 5)
     assert len(scores) == 6 and set(zip(scores.n_train, scores.n_holdout)) == {(n_products - n_holdout, n_holdout)}
@@ -148,15 +170,15 @@ def test_all_models_beat_the_median_on_one_holdout(spark, shop_dir):
     assert (scores.smape.drop("median") < scores.smape["median"]).all()
 
 
-def test_vectors_add_to_the_listing_fields(spark, shop_dir):
-    scores = training.modality_ablation(spark, shop_dir, ROUNDS).toPandas().set_index("feature_set")
+def test_vectors_add_to_the_listing_fields(results):
+    scores = results[training.modality_ablation].result().set_index("feature_set")
     assert scores.n_features.to_dict() == {"fields": 3, "fields_image": 67, "fields_text": 131, "all": 195}
     assert (scores.holdout_smape.drop("fields") < scores.holdout_smape["fields"]).all()
     assert scores.n_train.nunique() == scores.n_holdout.nunique() == 1
 
 
-def test_the_whole_chain_prices_products_whatever_failed(spark, shop, shop_dir):
-    priced = training.catalog_to_prices(spark, shop_dir, ROUNDS).toPandas()
+def test_the_whole_chain_prices_products_whatever_failed(results, shop, shop_dir):
+    priced = results[training.catalog_to_prices].result()
     _assert_all_are_priced(priced, shop)
     # The chain makes its own vectors and the pictures are noise, so only a listing that names its good can be learned.
     texts = [shop.products["test", sample_id]["catalog_content"] or "" for sample_id in priced.sample_id]

@@ -1,9 +1,11 @@
 """Every query that has SQL gives the same columns and rows as DuckDB, by a plan that holds up on a cluster."""
 
+from concurrent.futures import Future
 from importlib import import_module
 from pkgutil import iter_modules
 
 import pytest
+from pyspark.sql import SparkSession
 
 from pricewright import queries
 from tests.compare import assert_matches_sql
@@ -18,52 +20,43 @@ STATED = {
     if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
 }
 
-# The queries with a rule of their own for no rows, or for a single value.
-SUMMARIES = [
-    "binned_frequency",
-    "histogram",
-    "kernel_density",
-    "log_price_profile",
-    "impute_scale_value",
-    "one_hot_unit",
-    "unit_codes",
-    "cleaning_funnel",
-    "embedding_coverage",
-    "catalog_preview",
-    "sparse_features",
+_SUMMARIES = ["binned_frequency", "histogram", "kernel_density", "log_price_profile"]
+_FITTED = ["impute_scale_value", "one_hot_unit", "tabular_text_features", "sparse_features"]
+CASES = [
+    *((tables, name) for tables in ("odd rows", "samples with shuffled joins", "no rows") for name in STATED),
+    *(("a single value", name) for name in _SUMMARIES + _FITTED),
+    *(("nothing to fit on", name) for name in _FITTED),
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(name: str, spark: SparkSession, data_dir: str) -> None:
     query, statement = STATED[name]
     result = query(spark, data_dir)
     assert_scalable(result)
     assert_matches_sql(result, statement, data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, shop_dir, name):
-    check(spark, name, shop_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables_with_shuffled_joins(spark, sample_dir, no_broadcasts, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", [*SUMMARIES, "clean_catalog", "fetch_summary", "stream_unit_counts"])
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, {}))
-
-
-@pytest.mark.parametrize("name", ["impute_scale_value", "one_hot_unit", "tabular_text_features", "sparse_features"])
-def test_when_no_listing_survives_cleaning_or_has_a_word(spark, tmp_path, name):
-    rows = [{"sample_id": 1, "catalog_content": "?"}]
-    check(spark, name, write_tables(tmp_path, {"catalog_train": rows, "catalog_test": rows}))
-
-
-@pytest.mark.parametrize("name", SUMMARIES[:6])
-def test_on_a_single_value(spark, tmp_path, name):
-    listing = {"catalog_content": "Item Name: A\nValue: 0\nUnit: can", "price": 0.1}
-    rows = [listing | {"sample_id": sample_id} for sample_id in range(3)]
-    check(spark, name, write_tables(tmp_path, {"catalog_train": rows, "catalog_test": rows}))
+@pytest.fixture(scope="module")
+def checks(request, spark, pool, shop_dir, sample_dir, tmp_path_factory) -> dict[tuple[str, str], Future]:
+    def catalogs_of(rows: list[dict]) -> str:
+        return write_tables(tmp_path_factory.mktemp("tables"), {"catalog_train": rows, "catalog_test": rows})
+
+    # In this session every table counts as large, so joins take the way that they take on a cluster.
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    listing = {"catalog_content": "Item Name: Tea\nValue: 0\nUnit: can", "price": 0.1}
+    inputs = {
+        "odd rows": (spark, shop_dir),
+        "samples with shuffled joins": (shuffling, sample_dir),
+        "no rows": (spark, catalogs_of([])),
+        "a single value": (spark, catalogs_of([listing | {"sample_id": number} for number in range(3)])),
+        "nothing to fit on": (spark, catalogs_of([{"sample_id": 1, "catalog_content": "?"}])),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["tables"], case["name"]) for case in selected]
+    return {(tables, name): pool.submit(check, name, *inputs[tables]) for tables, name in cases}
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query_matches_its_sql(checks, tables, name):
+    checks[tables, name].result()
