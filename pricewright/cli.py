@@ -19,7 +19,7 @@ from pricewright.operators.encoders import Encoder, TokenMeanEncoder, colour_his
 from pricewright.operators.pretrained import image_network_encoder, onnx_network, text_network_encoder
 from pricewright.operators.terms import stop_word_list
 from pricewright.plans import encoding, multimodal, sparse_text, tabular
-from pricewright.plans.cleaning import clean_catalogs, cleaned_path
+from pricewright.plans.cleaning import clean_catalogs, cleaned_path, write_plot_data
 from pricewright.plans.download import LENIENT, STRICT, download_pictures, download_tallies
 from pricewright.plans.ingest import DeliveryArchive, upsert_catalog
 from pricewright.plans.pricing import price_catalog
@@ -84,6 +84,11 @@ def clean(work: WorkFolder, args: Namespace) -> None:
     clean_catalogs(work.spark, args.train, args.test, work.path, aliases)
 
 
+def profile(work: WorkFolder, args: Namespace) -> None:
+    """Write the histograms and density curves of the cleaned values and prices."""
+    write_plot_data(work.spark, work.path)
+
+
 def ingest(work: WorkFolder, args: Namespace) -> None:
     """Load the new CSV files of a delivery folder, and list the rejected ones."""
     archive = DeliveryArchive(work.spark, join_path(work.path, "deliveries"))
@@ -213,6 +218,7 @@ _OPTIONS = {
 # Each command with its required and its optional options.
 _COMMANDS = (
     (clean, "train test", "aliases"),
+    (profile, "", ""),
     (ingest, "folder", ""),
     (upsert, "train test", ""),
     (fetch, "", "train test pictures responses threads lenient"),

@@ -9,22 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import sound_vector
-from pricewright.operators.products import PRODUCT_KEY, changed_fields
-from pricewright.runtime.joins import prefilter
+from pricewright.operators.products import changed_fields
+from pricewright.runtime.joins import absent_from, prefilter
 from pricewright.runtime.layout import listed
-from pricewright.sources.tables import IMAGE, TEST, TEXT, TRAIN, VECTOR_WIDTHS, model_width, stack_frames
+from pricewright.sources.tables import (
+    IMAGE,
+    PRODUCT_KEY,
+    TEST,
+    TEXT,
+    TRAIN,
+    VECTOR_KEY,
+    VECTOR_WIDTHS,
+    model_width,
+    stack_frames,
+)
 
-VECTOR_KEY = ("split", "model", "sample_id")
 ENCODED_FIELDS = {IMAGE: "image_link", TEXT: "catalog_content"}
 
 
 def attach_embeddings(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
     """One row per product, with ``has_MODEL`` and a sound ``MODEL_embedding`` of fixed width; zeros where missing."""
-    attached = catalogs.dropDuplicates(list(PRODUCT_KEY))
+    attached = catalogs.dropDuplicates(PRODUCT_KEY)
     for model, store in stores.items():
         vectors = prefilter(store.select(*PRODUCT_KEY, "embedding"), catalogs, PRODUCT_KEY)
         # Vectors grow many times over as they leave Parquet, so their file size must not earn them a broadcast.
-        attached = attached.join(vectors.hint("merge"), list(PRODUCT_KEY), "left")
+        attached = attached.join(vectors.hint("merge"), PRODUCT_KEY, "left")
         attached = attached.withColumns(
             {
                 f"has_{model}": F.col("embedding").isNotNull(),
@@ -35,18 +44,18 @@ def attach_embeddings(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> D
 
 
 def _wanted_vectors(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
-    return catalogs.select("split", F.explode(F.lit(list(stores))).alias("model"), "sample_id")
+    return catalogs.select(*PRODUCT_KEY, F.explode(F.lit(list(stores))).alias("model")).distinct()
 
 
 def pending_embeddings(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
     """The ``split``, ``model`` and ``sample_id`` of every vector that has no stored row yet."""
-    stored = stack_frames("model", stores).select(*VECTOR_KEY)
-    return _wanted_vectors(catalogs, stores).distinct().join(stored, list(VECTOR_KEY), "left_anti")
+    pending = absent_from(_wanted_vectors(catalogs, stores), stack_frames("model", stores), VECTOR_KEY)
+    return pending.select("split", "model", "sample_id")
 
 
 def embedding_coverage(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
     """Per split and model, the products by the state of their vector, and the vectors without a product."""
-    wanted = _wanted_vectors(catalogs, stores).distinct().withColumn("wanted", F.lit(True))
+    wanted = _wanted_vectors(catalogs, stores).withColumn("wanted", F.lit(True))
     stored = stack_frames("model", stores).select(
         *VECTOR_KEY,
         F.lit(True).alias("stored"),
@@ -63,7 +72,7 @@ def embedding_coverage(catalogs: DataFrame, stores: Mapping[str, DataFrame]) ->
         "n_orphans": ~is_wanted,
     }
     counts = (
-        wanted.join(stored.where(F.col("split").isin(TRAIN, TEST)), list(VECTOR_KEY), "full")
+        wanted.join(stored.where(F.col("split").isin(TRAIN, TEST)), VECTOR_KEY, "full")
         .groupBy("split", "model")
         .agg(*(F.count_if(condition).alias(name) for name, condition in classes.items()))
     )
@@ -77,7 +86,7 @@ def stale_embeddings(catalogs: DataFrame, records: DataFrame, stores: Mapping[st
     model = F.coalesce(*(F.when(F.col("field") == field, name) for name, field in ENCODED_FIELDS.items()))
     stored = stack_frames("model", stores).select(*VECTOR_KEY, "modified_at")
     return (
-        stored.join(changes.withColumn("model", model), list(VECTOR_KEY))
+        stored.join(changes.withColumn("model", model), VECTOR_KEY)
         .where(F.col("modified_at") < F.col("delivered_at"))
-        .select(*VECTOR_KEY, "modified_at", "delivered_at")
+        .select("split", "model", "sample_id", "modified_at", "delivered_at")
     )

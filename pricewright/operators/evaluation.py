@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.metrics import Metric, price_from_log
 from pricewright.functions.numbers import is_finite
+from pricewright.sources.tables import PREDICTION_KEY
 
 PATIENCE = 100
-PREDICTION_KEY = ("sample_id", "run_name")
 
 
 def finite_predictions(logged: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def finite_predictions(logged: DataFrame) -> DataFrame:
 
 def usable_predictions(logged: DataFrame) -> DataFrame:
     """The ``finite_predictions``, each once."""
-    return finite_predictions(logged).dropDuplicates(list(PREDICTION_KEY))
+    return finite_predictions(logged).dropDuplicates(PREDICTION_KEY)
 
 
 def largest_per_group(frame: DataFrame, group: str, score: str, size: int) -> DataFrame:

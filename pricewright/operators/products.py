@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import null_if_nan
 from pricewright.runtime.layout import distinct_by
+from pricewright.sources.tables import PRODUCT_KEY
 
-PRODUCT_KEY = ("split", "sample_id")
 LISTING_FIELDS = ("catalog_content", "image_link", "price")
 VERSION_ORDER = ("delivered_at", "file_name", "record_no")
 
@@ -26,7 +26,7 @@ def latest_versions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 def stored_listings(catalogs: DataFrame) -> DataFrame:
     """The distinct products of stacked catalogs, with a NaN price as null."""
-    return catalogs.withColumn("price", null_if_nan(F.col("price"))).dropDuplicates(list(PRODUCT_KEY))
+    return catalogs.withColumn("price", null_if_nan(F.col("price"))).dropDuplicates(PRODUCT_KEY)
 
 
 def merge_listings(catalogs: DataFrame, records: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ def merge_listings(catalogs: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        stored.join(delivered, list(PRODUCT_KEY), "full")
+        stored.join(delivered, PRODUCT_KEY, "full")
         .withColumn("current", F.coalesce("delivered", "stored"))
-        .select(*PRODUCT_KEY, "current.*", outcome.alias("outcome"), "delivered_at")
+        .select("split", "sample_id", "current.*", outcome.alias("outcome"), "delivered_at")
     )
 
 
@@ -57,9 +57,9 @@ def changed_fields(catalogs: DataFrame, records: DataFrame, fields: Sequence[str
     Only SHA-256 digests of the texts are shuffled.
     """
     digests = F.struct(*(F.unhex(F.sha2(name, 256)).alias(name) for name in fields))
-    stored = catalogs.select(*PRODUCT_KEY, digests.alias("stored")).distinct()
+    stored = catalogs.select(*PRODUCT_KEY, digests.alias("stored")).dropDuplicates(PRODUCT_KEY)
     versions = records.select(*PRODUCT_KEY, *VERSION_ORDER, digests.alias("delivered"))
     changes = [F.when(~F.col("stored")[name].eqNullSafe(F.col("delivered")[name]), name) for name in fields]
-    return stored.join(latest_versions(versions, PRODUCT_KEY, VERSION_ORDER), list(PRODUCT_KEY)).select(
+    return stored.join(latest_versions(versions, PRODUCT_KEY, VERSION_ORDER), PRODUCT_KEY).select(
         *PRODUCT_KEY, "delivered_at", F.explode(F.array_compact(F.array(*changes))).alias("field")
     )

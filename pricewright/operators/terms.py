@@ -29,10 +29,8 @@ def term_counts(documents: DataFrame) -> DataFrame:
     Each document emits its distinct terms and then all of them. So one aggregation gives both counts, and only the
     terms are shuffled, never the pairs of document and term.
     """
-    listed = documents.select("terms", F.array_distinct("terms").alias("distinct_terms")).select(
-        F.size("distinct_terms").alias("n_distinct"), "distinct_terms", "terms"
-    )
-    occurrences = listed.select("n_distinct", F.posexplode(F.concat("distinct_terms", "terms")).alias("at", "term"))
+    lists = documents.withColumn("distinct", F.array_distinct("terms")).withColumn("n_distinct", F.size("distinct"))
+    occurrences = lists.select("n_distinct", F.posexplode(F.concat("distinct", "terms")).alias("at", "term"))
     is_distinct = F.col("at") < F.col("n_distinct")
     return occurrences.groupBy("term").agg(
         F.count_if(~is_distinct).alias("total_count"), F.count_if(is_distinct).alias("doc_count")

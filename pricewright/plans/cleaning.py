@@ -12,7 +12,7 @@ from pricewright.operators.cleaning import (
     parse_listings,
     with_outcome,
 )
-from pricewright.operators.distributions import binned_frequency, ranked_counts
+from pricewright.operators.distributions import binned_frequency, histogram, kernel_density, ranked_counts
 from pricewright.runtime.layout import listed, side_by_side, spread
 from pricewright.runtime.storage import join_path, materialize, temporary_table
 from pricewright.sources.csv_files import read_catalog, read_cleaned_catalog, write_csv
@@ -70,6 +70,14 @@ def clean_catalogs(
     return cleaned
 
 
+def write_plot_data(spark: SparkSession, output_dir: str) -> None:
+    """Write the ``histogram`` and ``density`` of value and price beside the cleaned catalog, as CSV for plotting."""
+    cleaned = read_cleaned_catalog(spark, cleaned_path(output_dir, TRAIN))
+    with temporary_table(cleaned.select(*MEASURES), "profile") as profiled:
+        write_csv(histogram(profiled, MEASURES), join_path(output_dir, "histogram"))
+        write_csv(kernel_density(profiled, MEASURES), join_path(output_dir, "density"))
+
+
 def audit_cleaning(catalog: DataFrame, aliases: DataFrame, output_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Write the raw rows that cleaning removes to ``removed_rows``, and count rows and products per outcome."""
     judged = with_outcome(spread(catalog).withColumn("raw", F.struct(*catalog.columns)), aliases, limits)

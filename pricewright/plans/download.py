@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewright.functions.links import is_http
-from pricewright.operators.pictures import FILE_KEY, product_links
+from pricewright.operators.pictures import product_links
 from pricewright.runtime.joins import lookup
 from pricewright.runtime.storage import join_path, temporary_table
 from pricewright.sources.stores import ResultStore, write_report
-from pricewright.sources.tables import require_columns
+from pricewright.sources.tables import FILE_KEY, require_columns
 from pricewright.sources.transports import HTTP_OK, Transport
 
 logger = logging.getLogger(__name__)
@@ -92,7 +92,7 @@ def _statuses(products: DataFrame, outcomes: DataFrame, policy: DownloadPolicy)
         .otherwise(F.col("failure"))
     )
     stored_bytes = F.when(stored_it, F.col("n_bytes"))
-    return lookup(lookup(products, winners, FILE_KEY), failures, ["split", "url"]).select(
+    return lookup(lookup(products, winners, FILE_KEY), failures, ["url", "split"]).select(
         "split", "sample_id", "file_name", status.alias("status"), stored_bytes.alias("stored_bytes")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.metrics import has_log_price, smape_of_logs
 from pricewright.ml.boosting import BoostingSettings
 from pricewright.ml.codes import CategoryCodes
-from pricewright.ml.price_model import Target, TrainedModel, train_price_model
+from pricewright.ml.price_model import Target, TrainedModel, TrainingSet
 from pricewright.ml.reduction import DenseAssembler, VectorReducer, fit_reducers
 from pricewright.ml.stage import load_model, save_model
 from pricewright.operators.embeddings import attach_embeddings
@@ -63,7 +63,7 @@ def fit_multimodal(
     assembler = DenseAssembler(list(FIELDS), [f"{reducer.model}_scores" for reducer in reducers])
     width = len(FIELDS) + sum(len(reducer.components) for reducer in reducers)
     stages = [reduced.unit_codes, *reducers, assembler]
-    return train_price_model(assembler.transform(reduced.rows), stages, width, _TARGET, settings)
+    return TrainingSet.store(assembler.transform(reduced.rows), stages, width, _TARGET).fit(settings)
 
 
 def train_multimodal(

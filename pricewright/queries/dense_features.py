@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pricewright.functions.vectors import constant_array
 from pricewright.ml.reduction import VectorReducer, fit_reducers, fit_scalers
 from pricewright.ml.stage import save_model
-from pricewright.operators.products import PRODUCT_KEY
 from pricewright.plans.feature_cache import FIELDS, FeatureTable, cached_features
 from pricewright.plans.multimodal import COMPONENTS, labelled_blocks
 from pricewright.queries import sql_parts as sql
 from pricewright.queries.embeddings import ATTACH_EMBEDDINGS_SQL, attach_embeddings
 from pricewright.runtime.layout import listed
 from pricewright.runtime.storage import join_path, scratch_folder
-from pricewright.sources.tables import TRAIN, VECTOR_WIDTHS, DataFolder, stack_frames
+from pricewright.sources.tables import PRODUCT_KEY, TRAIN, VECTOR_WIDTHS, DataFolder, stack_frames
 
 
 def _feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
@@ -72,7 +71,7 @@ def scale_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vectors of every product, standardised per dimension with the labelled products' statistics."""
     vectors = attach_embeddings(spark, data_dir)
     scalers = _saved(spark, fit_scalers(_labelled(vectors), VECTOR_WIDTHS))
-    return scalers.transform(vectors).select(*PRODUCT_KEY, "image_scaled", "text_scaled")
+    return scalers.transform(vectors).select("split", "sample_id", "image_scaled", "text_scaled")
 
 
 SCALE_EMBEDDINGS_SQL = f"""

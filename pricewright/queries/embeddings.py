@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from pricewright.functions.vectors import sound_vector
 from pricewright.operators import embeddings
 from pricewright.operators.encoders import TokenMeanEncoder, colour_histogram_encoder
-from pricewright.operators.products import PRODUCT_KEY
 from pricewright.plans import encoding
 from pricewright.queries import sql_parts as sql
 from pricewright.runtime.layout import spread
 from pricewright.runtime.storage import join_path, scratch_folder
 from pricewright.sources.deliveries import good_records
 from pricewright.sources.stores import read_failed_ids, vector_store
-from pricewright.sources.tables import TEXT, DataFolder, model_width, stack_frames
+from pricewright.sources.tables import PRODUCT_KEY, TEXT, DataFolder, model_width, stack_frames
 
 
 def _embed_texts(data: DataFolder, folder: str) -> DataFrame:
@@ -24,7 +23,7 @@ def _embed_texts(data: DataFolder, folder: str) -> DataFrame:
 def embed_text_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listing without a stored vector its mean token vector, and return every product's status."""
     statuses = _embed_texts(DataFolder(spark, data_dir), scratch_folder(spark, "encoding"))
-    return statuses.select(*PRODUCT_KEY, "status", F.col("source_length").alias("n_tokens"), "embedding")
+    return statuses.select("split", "sample_id", "status", F.col("source_length").alias("n_tokens"), "embedding")
 
 
 EMBED_TEXT_INCREMENTAL_SQL = f"""
@@ -72,7 +71,7 @@ def embed_images_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = vector_store(spark, join_path(folder, "vectors"), data.vector_stores())
     files, encoder = data.table("image_files"), colour_histogram_encoder()
     statuses = encoding.embed_pictures(data.catalogs(), files, store, encoder, folder)
-    return statuses.select(*PRODUCT_KEY, "status", "embedding")
+    return statuses.select("split", "sample_id", "status", "embedding")
 
 
 def vector_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def resized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = stack_frames("model", DataFolder(spark, data_dir).vector_stores())
     length, width = F.array_size("embedding"), model_width(F.col("model"))
     resized = sound_vector(F.col("embedding"), width).alias("embedding")
-    return vectors.where(length != width).select(*embeddings.VECTOR_KEY, length.alias("source_length"), resized)
+    return vectors.where(length != width).select("split", "model", "sample_id", length.alias("source_length"), resized)
 
 
 RESIZED_VECTORS_SQL = f"""
@@ -118,7 +117,7 @@ def attach_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its image and text vectors at fixed width, and zeros where one is missing."""
     data = DataFolder(spark, data_dir)
     attached = embeddings.attach_embeddings(data.catalogs().select(*PRODUCT_KEY), data.vector_stores())
-    return attached.select(*PRODUCT_KEY, "has_image", "has_text", "image_embedding", "text_embedding")
+    return attached.select("split", "sample_id", "has_image", "has_text", "image_embedding", "text_embedding")
 
 
 ATTACH_EMBEDDINGS_SQL = f"""

@@ -16,17 +16,11 @@ from pricewright.functions.metrics import (
     smape_of_logs,
 )
 from pricewright.operators.cleaning import with_unit
-from pricewright.operators.evaluation import (
-    PREDICTION_KEY,
-    error_curves,
-    largest_per_group,
-    stopping_point,
-    usable_predictions,
-)
+from pricewright.operators.evaluation import error_curves, largest_per_group, stopping_point, usable_predictions
 from pricewright.queries import sql_parts as sql
 from pricewright.runtime.joins import lookup, measured
 from pricewright.runtime.layout import distinct_by, spread
-from pricewright.sources.tables import DataFolder
+from pricewright.sources.tables import PREDICTION_KEY, DataFolder
 
 WORST_PER_RUN = 20
 
@@ -109,7 +103,7 @@ def error_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's errors by the unit in which the product is sold."""
     data, actual, predicted = DataFolder(spark, data_dir), F.col("actual"), F.col("predicted")
     spelling = listing.line_unit(F.col("catalog_content")).alias("spelling")
-    spellings = spread(data.table("catalog_train")).select("sample_id", spelling).distinct()
+    spellings = spread(data.table("catalog_train")).select("sample_id", spelling).dropDuplicates(["sample_id"])
     matched = _floored(spark, data_dir).join(spellings, "sample_id", "left")
     unit = F.coalesce(F.nullif("unit", F.lit("")), F.lit("missing")).alias("unit")
     return with_unit(matched, data.table("unit_aliases")).groupBy("run_name", unit).agg(

@@ -10,7 +10,7 @@ from pricewright.queries import sql_parts as sql
 from pricewright.runtime.layout import spread
 from pricewright.runtime.storage import join_path, scratch_folder
 from pricewright.sources.stores import picture_store
-from pricewright.sources.tables import DataFolder
+from pricewright.sources.tables import FILE_KEY, DataFolder
 from pricewright.sources.transports import RecordedTransport
 
 _NAMED = f"(SELECT split, sample_id, image_link, {sql.DOWNLOAD_NAME} AS file_name FROM {sql.PRODUCTS})"
@@ -118,7 +118,7 @@ def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with the size and digest of its stored picture, both taken once per file before the join."""
     data = DataFolder(spark, data_dir)
     figures = {"n_bytes": F.length("content").cast("long"), "content_md5": F.md5("content")}
-    files = data.table("image_files").withColumns(figures).select(*pictures.FILE_KEY, *figures)
+    files = data.table("image_files").withColumns(figures).select(*FILE_KEY, *figures)
     attached = pictures.attach_pictures(data.catalogs(), files)
     return attached.select("split", "sample_id", "file_name", "has_file", *figures)
 

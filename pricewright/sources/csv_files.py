@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from pricewright.functions.listing import bullets_from_json, bullets_to_json
 from pricewright.functions.numbers import null_if_nan, parse_amount, parse_integer
 from pricewright.functions.text import null_if_marker
-from pricewright.runtime.storage import child_names, exists, join_path, replaceable
+from pricewright.runtime.storage import child_names, exists, join_path, materialize, replaceable
 from pricewright.sources.tables import SCHEMAS, require_columns
 
 CLEANED_SCHEMA = (
@@ -62,12 +62,15 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Load the raw catalog of a split from CSV or Parquet, whichever the path holds."""
+    """Load the raw catalog of a split from CSV or Parquet, whichever the path holds.
+
+    CSV is converted to a scratch table once, so that a job's later passes can split the files and skip columns.
+    """
     schema = SCHEMAS[f"catalog_{split}"]
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no catalog at {path}.")
     if any("csv" in name.lower().split(".")[1:] for name in child_names(spark, path)):
-        return read_csv(spark, path, schema)
+        return materialize(read_csv(spark, path, schema), "catalog")
     declared = StructType.fromDDL(schema)
     return require_columns(spark.read.parquet(path), declared.names, path).to(declared)
 

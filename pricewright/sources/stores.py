@@ -1,7 +1,7 @@
 """Parquet folders that a job can stop writing at any moment and pick up again. Each has one writer at a time."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pricewright.runtime.joins import absent_from
 from pricewright.runtime.storage import child_names, exists, is_complete, join_path, replaceable
-from pricewright.sources.tables import VECTOR_WIDTHS, stack_frames
+from pricewright.sources.tables import FILE_KEY, VECTOR_KEY, VECTOR_WIDTHS, stack_frames
 
 
 @dataclass(frozen=True)
@@ -20,8 +20,8 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: str
-    key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    key: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
@@ -58,8 +58,8 @@ class ResultStore:
         spark: SparkSession,
         path: str,
         schema: str,
-        key: tuple[str, ...],
-        partition_by: tuple[str, ...],
+        key: Sequence[str],
+        partition_by: Sequence[str],
         earlier: DataFrame | None = None,
     ):
         schema += ", error string, run_id string, modified_at timestamp, state string"
@@ -100,7 +100,7 @@ class ResultStore:
 def picture_store(spark: SparkSession, path: str, earlier: DataFrame | None = None) -> ResultStore:
     """Picture files, one per ``split`` and ``file_name``, with the link and product they were fetched for."""
     schema = "split string, file_name string, content binary, n_bytes long, url string, first_sample_id long"
-    return ResultStore(spark, path, f"{schema}, status_code int", ("split", "file_name"), ("split",), earlier)
+    return ResultStore(spark, path, f"{schema}, status_code int", FILE_KEY, ["split"], earlier)
 
 
 def vector_store(spark: SparkSession, path: str, earlier: Mapping[str, DataFrame] | None = None) -> ResultStore:
@@ -114,7 +114,7 @@ def vector_store(spark: SparkSession, path: str, earlier: Mapping[str, DataFrame
         "origin string"
     )
     stacked = stack_frames("model", earlier) if earlier else None
-    return ResultStore(spark, path, schema, ("split", "model", "sample_id"), ("split", "model"), stacked)
+    return ResultStore(spark, path, schema, VECTOR_KEY, ["split", "model"], stacked)
 
 
 def vectors_by_model(store: ResultStore) -> dict[str, DataFrame]:

@@ -13,6 +13,12 @@ TRAIN, TEST = "train", "test"
 IMAGE, TEXT = "image", "text"
 VECTOR_WIDTHS = {IMAGE: 384, TEXT: 1024}
 
+# The most selective column comes first, because Spark's sorts are fast only as far as the first column decides.
+PRODUCT_KEY = ["sample_id", "split"]
+VECTOR_KEY = ["sample_id", "split", "model"]
+FILE_KEY = ["file_name", "split"]
+PREDICTION_KEY = ["sample_id", "run_name"]
+
 _VECTOR_STORE = "sample_id long, split string, embedding array<float>, modified_at timestamp"
 SCHEMAS = {
     "catalog_train": "sample_id long, catalog_content string, image_link string, price double",

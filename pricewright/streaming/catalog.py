@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.operators.cleaning import CLEANED_COLUMNS, Limits, clean_listings
-from pricewright.operators.products import LISTING_FIELDS, PRODUCT_KEY, VERSION_ORDER, latest_versions, stored_listings
+from pricewright.operators.products import LISTING_FIELDS, VERSION_ORDER, latest_versions, stored_listings
 from pricewright.runtime.joins import absent_from, prefilter
 from pricewright.runtime.storage import is_complete, join_path
 from pricewright.sources.deliveries import RECORD_SCHEMA, good_records
 from pricewright.sources.stores import AppendTable, write_report
-from pricewright.sources.tables import TRAIN
+from pricewright.sources.tables import PRODUCT_KEY, TRAIN
 from pricewright.streaming.runner import StreamJob, per_batch
 
 
@@ -37,13 +37,13 @@ def current_catalog(catalogs: DataFrame, deliveries: DataFrame, folder: str) ->
     def merge(batch: DataFrame) -> None:
         newest = latest_versions(good_records(batch), PRODUCT_KEY, VERSION_ORDER)
         stored = prefilter(changes.read(), newest, PRODUCT_KEY).groupBy(*PRODUCT_KEY).agg(F.max(version).alias("held"))
-        compared = newest.join(stored, list(PRODUCT_KEY), "left")
+        compared = newest.join(stored, PRODUCT_KEY, "left")
         changes.append(compared.where(F.col("held").isNull() | (version > F.col("held"))))
 
     def read() -> DataFrame:
         changed = latest_versions(changes.read(), PRODUCT_KEY, VERSION_ORDER)
         untouched = absent_from(spark.read.parquet(base_path), changed, PRODUCT_KEY)
         merged = changed.unionByName(untouched, allowMissingColumns=True)
-        return merged.select(*PRODUCT_KEY, *LISTING_FIELDS, "delivered_at")
+        return merged.select("split", "sample_id", *LISTING_FIELDS, "delivered_at")
 
     return StreamJob(spark, per_batch(deliveries, merge), folder, read)

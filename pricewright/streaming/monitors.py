@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pricewright.functions.metrics import floor_at_zero, smape
 from pricewright.functions.times import utc_date, utc_hour
 from pricewright.operators.cleaning import Limits, clean_listings
-from pricewright.operators.evaluation import PREDICTION_KEY, finite_predictions
+from pricewright.operators.evaluation import finite_predictions
 from pricewright.operators.products import latest_versions
 from pricewright.runtime.storage import join_path
 from pricewright.sources.pictures import has_png_signature
 from pricewright.sources.stores import AppendTable
+from pricewright.sources.tables import PREDICTION_KEY
 from pricewright.streaming.runner import StreamJob, first_copies
 
 

@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # A zone that is not a whole number of hours from UTC exposes any use of local time.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.plans.cleaning import clean_catalogs
+from pricewright.plans.cleaning import audit_cleaning, clean_catalogs
 from pricewright.plans.ingest import DeliveryArchive, upsert_catalog
 from pricewright.queries import ingest
+from pricewright.queries import sql_parts as sql
 from pricewright.sources.csv_files import read_catalog, read_cleaned_catalog, read_csv, write_csv
 from pricewright.sources.deliveries import good_records, read_delivery_folder
 from pricewright.sources.stores import AppendTable, read_snapshot, write_snapshot
 from pricewright.sources.tables import MissingColumnsError
-from tests.compare import assert_rows, rows_of, table_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of, table_rows
 from tests.expected import REQUIRED, csv_lines, delivered_records, merged_catalog
 
 CLEANED_HEADER = "sample_id,item_name,bullet_points,value,unit,image_link,price\n"
@@ -86,6 +87,12 @@ def test_the_cleaning_job_takes_csv_writes_its_reports_and_can_run_again(spark,
     assert len(_standard_rows(tmp_path / "out/frequencies")) == 20
 
 
+def test_the_audit_keeps_exactly_the_raw_rows_that_cleaning_removes(spark, data, tmp_path):
+    audit_cleaning(data.table("catalog_train"), data.table("unit_aliases"), str(tmp_path))
+    removed = f"SELECT * FROM catalog_train ANTI JOIN {sql.CLEANED} USING (sample_id)"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "removed_rows")).drop("outcome"), removed, data.path)
+
+
 @pytest.mark.parametrize("folder", ["shop_dir", "sample_dir"])
 def test_headers_and_records_agree_with_a_standard_reader(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

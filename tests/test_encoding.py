@@ -1,9 +1,11 @@
 """Encoders, and the jobs that fill the vector store."""
 
+import os
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
@@ -81,6 +83,19 @@ def test_a_job_that_dies_keeps_the_work_of_its_finished_tasks(spark, tmp_path):
     assert_rows(store.finished().select("sample_id"), zip(range(n_tasks)))
 
 
+def test_a_worker_that_dies_in_mid_task_loses_and_doubles_nothing(spark, make_frame, tmp_path):
+    def encode(texts):
+        if "250" in texts and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return [([float(text)], TaskContext.get().attemptNumber()) for text in texts]
+
+    catalog = make_frame([("train", number, str(number)) for number in range(300)], TEXTS)
+    store = vector_store(spark, str(tmp_path))
+    encoding.encode_pending_texts(catalog, store, BatchEncoder(lambda: encode))
+    assert_rows(store.finished().select("sample_id", "embedding"), [(n, [float(n)]) for n in range(300)])
+    assert store.finished().where("sample_id = 250").first().source_length == 1
+
+
 def test_a_large_token_table_is_joined_to_the_same_vectors(data, no_broadcasts):
     texts = distinct_products(data.table("catalog_test")).select("sample_id", "catalog_content")
     in_tasks, by_join = (

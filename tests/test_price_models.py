@@ -115,7 +115,8 @@ def test_the_holdout_leaves_tabular_features_untouched(data):
     rows = with_role(trainable_rows(cleaned), 0.2).withColumns(
         {name: F.when(F.col("role") == "holdout", leak).otherwise(F.col(name)) for name, leak in leaks.items()}
     )
-    scaler, units, text, *_, trees, _ = tabular.fit_tabular(rows, [], tabular.LEAFWISE.with_rounds(1)).model.stages
+    trained = tabular.tabular_training_set(rows, [], 20).fit(tabular.LEAFWISE.with_rounds(1))
+    scaler, units, text, *_, trees, _ = trained.model.stages
     assert scaler.mean < 100 and "leaked" not in units.categories + text.terms
     assert all(tree.numNodes < 2 * 32 for tree in trees.trees)
 

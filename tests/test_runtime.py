@@ -10,7 +10,7 @@ from pricewright.operators.cleaning import clean_listings
 from pricewright.queries import evaluation, pictures
 from pricewright.runtime.joins import absent_from, lookup, prefilter
 from pricewright.runtime.layout import collect_bounded, distinct_by, spread
-from pricewright.runtime.storage import CHECKPOINT_SETTING, materialize, shared_folder
+from pricewright.runtime.storage import CHECKPOINT_SETTING, materialize, shared_folder, temporary_table
 from pricewright.sources.csv_files import write_csv
 from tests.compare import assert_rows
 from tests.plans import physical_plan, shuffles
@@ -21,6 +21,14 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_temporary_table_takes_only_its_own_folder_along(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with temporary_table(spark.range(5), "numbers") as numbers:
+        assert numbers.count() == 5 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
