@@ -90,6 +90,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved model, or say which of its pieces is absent."""
     try:
         return PipelineModel.load(path)
     except (AnalysisException, FileNotFoundError) as error:

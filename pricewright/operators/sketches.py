@@ -15,7 +15,9 @@ _REGISTER_BITS = 16
 # A frequent-items sketch that tracks k items is off by at most this share of all occurrences, divided by k.
 _FREQUENT_ITEMS_ERROR = 3.5
 
-# The tasks' frequent-items sketches are merged in this many groups first, so that no task merges them all.
+# Every task makes one sketch, and one task merges them all. So the input is read by a bounded number of tasks, and
+# the far larger frequent-items sketches are merged in groups first.
+_MAX_SKETCHING_TASKS = 10_000
 _MERGE_GROUPS = 256
 
 
@@ -24,7 +26,7 @@ def approximate_quantiles(
 ) -> DataFrame:
     """An ``estimate`` per measure and ``probability``, off by at most ``rank_error * n_rows`` positions."""
     values = frame.unpivot([], list(measures), "measure", "x").where(is_finite(F.col("x")))
-    sketched = values.groupBy("measure").agg(
+    sketched = values.coalesce(_MAX_SKETCHING_TASKS).groupBy("measure").agg(
         F.count("*").alias("n_rows"),
         F.percentile_approx("x", list(probabilities), math.ceil(1 / rank_error)).alias("estimate"),
     )
@@ -40,7 +42,7 @@ def approximate_cardinalities(frame: DataFrame, subjects: Mapping[str, Column])
         return F.transform(values, lambda value: F.when(value.isNotNull(), F.xxhash64(value)))
 
     lists = frame.select(F.posexplode(F.array(*map(hashed, subjects.values()))).alias("subject_no", "hashes"))
-    values = lists.select("subject_no", F.explode("hashes").alias("hash"))
+    values = lists.select("subject_no", F.explode("hashes").alias("hash")).coalesce(_MAX_SKETCHING_TASKS)
     sketches = [
         F.hll_sketch_agg(F.when(F.col("subject_no") == number, F.col("hash")), _REGISTER_BITS)
         for number in range(len(subjects))

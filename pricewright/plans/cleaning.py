@@ -80,11 +80,11 @@ def write_plot_data(spark: SparkSession, output_dir: str) -> None:
 
 def audit_cleaning(catalog: DataFrame, aliases: DataFrame, output_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Write the raw rows that cleaning removes to ``removed_rows``, and count rows and products per outcome."""
-    judged = with_outcome(spread(catalog).withColumn("raw", F.struct(*catalog.columns)), aliases, limits)
+    rows = with_outcome(spread(catalog).withColumn("raw", F.struct(*catalog.columns)), aliases, limits)
     is_removed = F.col("outcome") != KEPT
-    judged = materialize(judged.select("sample_id", "outcome", F.when(is_removed, F.col("raw")).alias("raw")), "audit")
-    write_report(judged.where(is_removed).select("raw.*", "outcome"), join_path(output_dir, "removed_rows"))
-    counts = judged.groupBy("outcome").agg(
+    audited = materialize(rows.select("sample_id", "outcome", F.when(is_removed, F.col("raw")).alias("raw")), "audit")
+    write_report(audited.where(is_removed).select("raw.*", "outcome"), join_path(output_dir, "removed_rows"))
+    counts = audited.groupBy("outcome").agg(
         F.count("*").alias("n_rows"), F.count_distinct("sample_id").alias("n_products")
     )
     outcomes = listed(catalog.sparkSession, outcome=[*cleaning_rules(limits), KEPT])

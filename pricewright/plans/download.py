@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.links import is_http
 from pricewright.operators.pictures import product_links
-from pricewright.runtime.joins import lookup
+from pricewright.runtime.joins import lookup, measured
 from pricewright.runtime.storage import join_path, temporary_table
 from pricewright.sources.stores import ResultStore, write_report
-from pricewright.sources.tables import FILE_KEY, require_columns
+from pricewright.sources.tables import FILE_KEY, PRODUCT_KEY, require_columns
 from pricewright.sources.transports import HTTP_OK, Transport
 
 logger = logging.getLogger(__name__)
@@ -116,7 +116,8 @@ def download_pictures(
 
     Every failed request stays on record in the store, with its link and reason.
     """
-    products = product_links(require_columns(catalogs, ["split", "sample_id", "image_link"], "the catalog"))
+    require_columns(catalogs, [*PRODUCT_KEY, "image_link"], "the catalog")
+    products = measured(product_links(catalogs))
     outcomes = store.outcomes(fetch_missing(products, store, transport, policy))
     tallies = Observation()
     statuses = _statuses(products, outcomes, policy).observe(tallies, *download_tallies())

@@ -60,7 +60,7 @@ CLEAN_UNLABELLED_CATALOG_SQL = f"SELECT * FROM {sql.marked(sql.UNLABELLED)}"
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows and products each cleaning rule removes. The removed rows are written for review."""
+    """How many rows and products each cleaning rule removes. The removed rows are written out as well."""
     data = DataFolder(spark, data_dir)
     return audit_cleaning(data.table("catalog_train"), data.table("unit_aliases"), scratch_folder(spark, "funnel"))
 

@@ -8,7 +8,6 @@ from pricewright.operators import embeddings
 from pricewright.operators.encoders import TokenMeanEncoder, colour_histogram_encoder
 from pricewright.plans import encoding
 from pricewright.queries import sql_parts as sql
-from pricewright.runtime.layout import spread
 from pricewright.runtime.storage import join_path, scratch_folder
 from pricewright.sources.deliveries import good_records
 from pricewright.sources.stores import read_failed_ids, vector_store
@@ -27,13 +26,13 @@ def embed_text_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EMBED_TEXT_INCREMENTAL_SQL = f"""
-WITH judged AS (
+WITH statuses AS (
     SELECT split, sample_id, regexp_extract_all(catalog_content, '[^{sql.SPACES}]+') AS tokens,
         CASE WHEN modified_at IS NOT NULL THEN 'exists' WHEN len(tokens) > 0 THEN 'ok' ELSE 'error' END AS status
     FROM {sql.PRODUCTS} LEFT JOIN text_vectors USING (split, sample_id)
 ),
 counts AS (
-    SELECT *, count(*) AS n FROM (SELECT split, sample_id, unnest(tokens) AS token FROM judged WHERE status = 'ok')
+    SELECT *, count(*) AS n FROM (SELECT split, sample_id, unnest(tokens) AS token FROM statuses WHERE status = 'ok')
     GROUP BY ALL
 ),
 entries AS (
@@ -48,7 +47,7 @@ sums AS (
 SELECT split, sample_id, status, CASE WHEN status = 'ok' THEN len(tokens)::INT END AS n_tokens,
     CASE WHEN status = 'ok' THEN [(coalesce(totals[i], 0) / len(tokens))::FLOAT FOR i IN range(1, 1025)]
     END AS embedding
-FROM judged LEFT JOIN sums USING (split, sample_id)
+FROM statuses LEFT JOIN sums USING (split, sample_id)
 """
 
 
@@ -154,5 +153,5 @@ GROUP BY split, model
 def stale_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vectors whose listing changed after they were made, which the resumable jobs would never redo."""
     data = DataFolder(spark, data_dir)
-    records = good_records(spread(data.table("catalog_deliveries")))
+    records = good_records(data.table("catalog_deliveries"))
     return embeddings.stale_embeddings(data.catalogs(), records, data.vector_stores())

@@ -60,6 +60,7 @@ def line_fields(catalog: str) -> str:
 
 
 def parsed(catalog: str) -> str:
+    """The seven columns of a parsed catalog."""
     return f"""(
     SELECT sample_id, item_name, bullet_points, value, coalesce(unit, spelling) AS unit, image_link, price
     FROM {line_fields(catalog)} LEFT JOIN unit_aliases USING (spelling)
@@ -67,6 +68,7 @@ def parsed(catalog: str) -> str:
 
 
 def marked(catalog: str) -> str:
+    """A parsed catalog with its missing markers as null."""
     nulled = ", ".join(f"{unmarked(name)} AS {name}" for name in ("item_name", "unit", "image_link"))
     return f"(SELECT * REPLACE ({nulled}) FROM {parsed(catalog)})"
 
@@ -78,6 +80,7 @@ CLEANED = f"""(
 
 
 def tabular(cleaned: str) -> str:
+    """A cleaned catalog with name and bullets joined into one ``text``."""
     return f"""(
     SELECT sample_id,
         coalesce(item_name, '') || ' ' || coalesce(list_aggr(bullet_points, 'string_agg', ' '), '') AS text,
@@ -163,6 +166,7 @@ def vocabulary(documents: str, size: int, pairs: bool) -> str:
 
 
 def term_weights(fitted: str, applied: str, size: int, pairs: bool) -> str:
+    """The TF-IDF weights of the ``applied`` documents under the vocabulary of the ``fitted`` ones."""
     return f"""(
     SELECT sample_id, term, column_no, raw / sqrt(sum(raw * raw) OVER (PARTITION BY sample_id)) AS weight
     FROM (

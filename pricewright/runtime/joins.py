@@ -22,9 +22,12 @@ def fits_broadcast(frame: DataFrame, growth: int = 1) -> bool:
     return estimated_bytes(frame) * growth <= limit
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Give a summary of a large table its true size, so that joining it back need not shuffle the large table."""
-    return summary if fits_broadcast(summary) else materialize(summary, "summary")
+def measured(digest: DataFrame) -> DataFrame:
+    """Store something narrow that is derived from a large table, unless that table is small anyway.
+
+    It is then computed once however often it is joined, and its true size can earn it a broadcast.
+    """
+    return digest if fits_broadcast(digest) else materialize(digest, "digest")
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,6 +43,16 @@ def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(prefilter(table.select(*keys), rows, keys), list(keys), "left_anti")
 
 
+def wide_absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``absent_from``, for rows that carry texts or files.
+
+    The keys are compared on their own first. When few are new, as in a daily run, no wide row is shuffled.
+    """
+    if fits_broadcast(table.select(*keys)):
+        return absent_from(rows, table, keys)
+    return rows.join(measured(absent_from(rows.select(*keys).distinct(), table, keys)), list(keys), "left_semi")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK, growth: int = 1
 ) -> DataFrame:

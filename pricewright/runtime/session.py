@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Tree training shuffles large arrays of doubles, which Kryo writes much faster than Java serialisation.
+    # Tree training shuffles large arrays of doubles, which Kryo writes faster than Java serialisation.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "512m",
     # Recording the Python call site of every column expression costs several JVM calls each.

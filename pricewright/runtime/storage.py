@@ -93,9 +93,9 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder below the shared one. It lasts until the application ends."""
     folder = join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    file_system, own_folder = _resolve(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
     return folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewright.runtime.joins import absent_from
+from pricewright.runtime.joins import absent_from, wide_absent_from
 from pricewright.runtime.storage import child_names, exists, is_complete, join_path, replaceable
 from pricewright.sources.tables import FILE_KEY, VECTOR_KEY, VECTOR_WIDTHS, stack_frames
 
@@ -80,6 +80,10 @@ class ResultStore:
         """The rows, at most one per key, that have no result yet."""
         return absent_from(rows, self.finished(), self._table.key)
 
+    def pending_inputs(self, rows: DataFrame) -> DataFrame:
+        """The same for rows that carry their text or file."""
+        return wide_absent_from(rows, self.finished(), self._table.key)
+
     def record(self, outcomes: DataFrame, run_id: str | None = None) -> str:
         """Write outcomes, which count as failed where ``error`` is set, and return the id of their run."""
         run_id = run_id or uuid.uuid4().hex

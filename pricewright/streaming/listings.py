@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pricewright.ml.stage import load_model
 from pricewright.operators.encoders import Encoder
 from pricewright.operators.pictures import product_links
-from pricewright.operators.products import distinct_products
 from pricewright.plans.download import STRICT, DownloadPolicy, fetch_missing
 from pricewright.plans.encoding import encode_pending_texts, failed_ids_path
 from pricewright.plans.multimodal import predict_prices
-from pricewright.runtime.joins import absent_from
 from pricewright.runtime.storage import join_path
 from pricewright.sources.csv_files import PRICES_SCHEMA
 from pricewright.sources.stores import AppendTable, ResultStore, write_failed_ids
@@ -59,6 +57,6 @@ def prices(listings: DataFrame, saved_model: str, stores: Mapping[str, DataFrame
     table = AppendTable(spark, join_path(folder, "prices"), PRICES_SCHEMA, ("sample_id",))
 
     def price(batch: DataFrame) -> None:
-        table.append(predict_prices(model, absent_from(distinct_products(batch), table.read(), table.key), stores))
+        table.insert_missing(predict_prices(model, batch, stores))
 
     return StreamJob(spark, per_batch(listings.select("sample_id", "catalog_content"), price), folder, table.read)

@@ -67,7 +67,7 @@ def test_an_absent_cleaned_catalog_is_explained(spark, tmp_path):
     ],
 )
 def test_a_damaged_cleaned_catalog_fails_loudly(spark, tmp_path, record, complaint):
-    # The records are damaged on purpose.
+    # The damaged records are made up for the test.
     (tmp_path / "a.csv").write_text(CLEANED_HEADER + record)
     with pytest.raises(Exception, match=complaint):
         read_cleaned_catalog(spark, str(tmp_path)).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.cleaning import clean_listings
 from pricewright.queries import evaluation, pictures
-from pricewright.runtime.joins import absent_from, lookup, prefilter
+from pricewright.runtime.joins import absent_from, lookup, prefilter, wide_absent_from
 from pricewright.runtime.layout import collect_bounded, distinct_by, spread
 from pricewright.runtime.storage import CHECKPOINT_SETTING, materialize, shared_folder, temporary_table
 from pricewright.sources.csv_files import write_csv
@@ -66,6 +66,16 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
     assert_rows(absent_from(spark.range(-2, 3), large, ["id"]), [(-2,), (-1,)])
 
 
+def test_wide_rows_are_thinned_before_any_shuffle_when_few_are_new(spark):
+    done = spark.range(3, 3_000_000).withColumn("model", F.lit("text"))
+    with_copies = spark.range(3_000_000).union(spark.range(10))
+    texts = with_copies.withColumn("text", F.col("id").cast("string")).dropDuplicates(["id"])
+    new = wide_absent_from(texts.withColumn("model", F.lit("text")), done, ["id", "model"])
+    plan = physical_plan(new)
+    assert shuffles(new) == 1 and plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert_rows(new.select("id", "text"), [(0, "0"), (1, "1"), (2, "2")])
+
+
 def test_only_small_inputs_are_spread(spark):
     assert shuffles(spread(spark.range(100_000))) == (spark.sparkContext.defaultParallelism > 1)
     assert shuffles(spread(spark.range(10**12))) == 0
