@@ -59,7 +59,8 @@ def approximate_frequent_terms(documents: DataFrame, min_share: float = 1e-4) ->
     """
     error = min_share / 4
     tracked, reported = math.ceil(_FREQUENT_ITEMS_ERROR / error), math.ceil(2 / min_share)
-    # Merging no sketches at all is an error, so one null row always joins the terms.
+    # A merge fails in any task that has no sketch. So one null row always joins the terms, and the groups' sketches
+    # are gathered before they are merged.
     padding = listed(documents.sparkSession).select(F.lit(None).cast("string").alias("term"))
     terms = documents.select(F.explode("terms").alias("term")).union(padding)
     sketches = terms.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
@@ -67,7 +68,7 @@ def approximate_frequent_terms(documents: DataFrame, min_share: float = 1e-4) ->
         F.count("term").alias("n_terms"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    top = sketches.agg(merged.alias("sketch"), F.sum("n_terms").alias("n_total")).select(
+    top = sketches.repartition(1).agg(merged.alias("sketch"), F.sum("n_terms").alias("n_total")).select(
         F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))), "n_total"
     )
     is_frequent = F.col("item").isNotNull() & (F.col("count") >= (min_share - error) * F.col("n_total"))

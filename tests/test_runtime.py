@@ -1,5 +1,6 @@
 """Shared storage, skew-safe joins and the shape of plans."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,6 +36,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder] and Path(folder).parent == tmp_path
+
+
 def test_an_overwrite_refuses_a_folder_with_other_files(spark, tmp_path: Path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):

@@ -102,7 +102,7 @@ def _assert_frequent(reported: list[tuple], counts: Counter, share: float) -> No
         assert abs(estimate - counts[term]) <= share / 2 * n_total
 
 
-def test_frequent_terms_of_the_catalog(spark, shop_dir):
+def test_frequent_terms_of_the_catalog(spark, shop_dir, many_slices):
     _assert_frequent(rows_of(profiling.approx_frequent_terms(spark, shop_dir)), _all_terms(shop_dir), 1e-4)
 
 
