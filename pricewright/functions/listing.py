@@ -14,7 +14,9 @@ _LINE_START = f"(?dm)^{_INDENT}"
 
 
 def _last_labelled_line(listing: Column, label: str) -> Column:
-    lines = F.regexp_extract_all(listing, F.lit(f"{_LINE_START}{label}(.*+)"))
+    # The scan of the whole listing is the same for all three labels, so Spark runs it once for them together.
+    labelled = F.regexp_extract_all(listing, F.lit(f"{_LINE_START}((?:Item Name|Value|Unit):.*+)"))
+    lines = F.regexp_extract_all(F.array_join(labelled, "\n"), F.lit(f"(?dm)^{label}(.*+)"))
     return strip(F.replace(F.try_element_at(lines, F.lit(-1)), F.lit(label)))
 
 

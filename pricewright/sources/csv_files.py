@@ -7,7 +7,9 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from pricewright.functions.listing import bullets_from_json, bullets_to_json
 from pricewright.functions.numbers import null_if_nan, parse_amount, parse_integer
 from pricewright.functions.text import null_if_marker
+from pricewright.runtime.layout import estimated_bytes
 from pricewright.runtime.storage import child_names, exists, join_path, materialize, replaceable
+from pricewright.sources.large_csv import read_large_csv
 from pricewright.sources.tables import SCHEMAS, require_columns
 
 CLEANED_SCHEMA = (
@@ -16,9 +18,13 @@ CLEANED_SCHEMA = (
 )
 PRICES_SCHEMA = "sample_id long, price double"
 
-# A file with line breaks inside fields cannot be split among tasks, so no written file grows beyond this.
+# Spark reads a file with line breaks inside fields in one task, so no written file grows beyond this.
 ROWS_PER_FILE = 200_000
 
+# Splitting such a file among tasks takes about twelve times the work, so it pays only for a large file on many cores.
+_SPLIT_FROM_BYTES = 4 << 30
+_SPLIT_FROM_CORES = 32
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Unless told what escapes the escape character, the parser takes NUL for it and drops NULs from the text.
@@ -49,6 +55,15 @@ def write_csv(frame: DataFrame, path: str) -> None:
     writer.csv(replaceable(frame.sparkSession, path))
 
 
+def _is_worth_splitting(text: DataFrame, path: str) -> bool:
+    """Only plain ``.csv`` files count, since a compressed one cannot be split either way."""
+    spark = text.sparkSession
+    if spark.sparkContext.defaultParallelism < _SPLIT_FROM_CORES or estimated_bytes(text) < _SPLIT_FROM_BYTES:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where((F.col("length") >= _SPLIT_FROM_BYTES) & F.col("path").endswith(".csv")).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Load a CSV file or folder with a declared schema, matching columns by name. Missing markers become null.
 
@@ -58,7 +73,10 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
     declared = StructType.fromDDL(schema)
     text = spark.read.options(**_DIALECT, **_READING).csv(path)
-    return require_columns(text, declared.names, path).select(*(_from_text(f).alias(f.name) for f in declared))
+    require_columns(text, declared.names, path)
+    if _is_worth_splitting(text, path):
+        text = read_large_csv(spark, path, text.columns)
+    return text.select(*(_from_text(field).alias(field.name) for field in declared))
 
 
 def read_catalog(spark: SparkSession, path: str, split: str) -> DataFrame:

@@ -1,0 +1,70 @@
+"""Reading a large CSV file with multi-line fields on many tasks.
+
+Spark's reader gives such a file to one task, since a block does not show whether it starts inside quotes. The number
+of quotes before the block does, as long as every field that holds a quote is itself quoted, as CSV writers ensure.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricewright.functions.csv_text import has_open_quote, raw_fields, unquote
+from pricewright.runtime.joins import measured
+from pricewright.runtime.layout import with_columns_once
+from pricewright.runtime.storage import materialize
+
+_BLOCK = ["block", "file"]
+
+
+def _joined_by(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each block's lines, joined per record. Piece 0 continues a record from an earlier block."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("text"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+    )
+    before_block = F.sum("quotes").over(Window.partitionBy("file").orderBy("block")) - F.col("quotes")
+    blocks = lines.groupBy(_BLOCK).agg(F.sum("quotes").alias("quotes")).select(*_BLOCK, before_block.alias("before"))
+
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_no")
+    starts_record = (F.col("before") + F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 0
+    return (
+        lines.join(measured(blocks), _BLOCK)
+        .withColumn("starts_record", starts_record)
+        .where(~(F.col("starts_record") & F.col("text").isin("", "\r")))
+        .withColumn("piece_no", F.count_if("starts_record").over(in_block))
+        .groupBy(*_BLOCK, "piece_no")
+        .agg(_joined_by("line_no"), (F.sum("quotes") % 2 == 0).alias("is_balanced"))
+    )
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    """Whole records. At most two pieces per block are parts of one, and only those are shuffled again."""
+    has_start = F.col("piece_no") > 0
+    is_whole = has_start & F.col("is_balanced")
+    pieces = pieces.withColumn("is_header", (F.col("block") == 0) & (F.col("piece_no") == 1))
+    record_no = F.count_if(has_start).over(Window.partitionBy("file").orderBy("block", "piece_no"))
+    mended = pieces.where(~is_whole).withColumn("record_no", record_no).groupBy("file", "record_no").agg(
+        F.bool_or("is_header").alias("is_header"), _joined_by("block")
+    )
+    return pieces.where(is_whole).select("file", "is_header", "text").unionByName(mended.drop("record_no"))
+
+
+def read_large_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The records of files with this header, as text columns. Another header or a broken record fails the job."""
+    records = with_columns_once(_records(materialize(_pieces(spark, path), "csv")), raw=raw_fields(F.col("text")))
+    raw, text = F.col("raw"), F.col("text")
+    is_sound = (F.size(raw) == len(header)) & ~has_open_quote(raw)
+    # After a stray quote, several lines pass for one record, and its fields then no longer add up to its text.
+    is_sound &= F.octet_length(F.array_join(raw, ",")) + text.endswith("\r").cast("int") == F.octet_length(text)
+    is_sound &= ~F.col("is_header") | (F.transform(raw, unquote) == F.lit(list(header)))
+    complaint = F.concat(F.lit("Malformed CSV record in "), "file", F.lit(": "), "text")
+    wanted = F.when(is_sound, ~F.col("is_header")).otherwise(F.raise_error(complaint))
+    return records.where(wanted).select(*(unquote(raw[position]).alias(name) for position, name in enumerate(header)))

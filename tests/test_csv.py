@@ -12,12 +12,16 @@ from pricewright.plans.cleaning import audit_cleaning, clean_catalogs
 from pricewright.plans.ingest import DeliveryArchive, upsert_catalog
 from pricewright.queries import ingest
 from pricewright.queries import sql_parts as sql
+from pricewright.sources import csv_files
 from pricewright.sources.csv_files import read_catalog, read_cleaned_catalog, read_csv, write_csv
 from pricewright.sources.deliveries import good_records, read_delivery_folder
+from pricewright.sources.large_csv import read_large_csv
 from pricewright.sources.stores import AppendTable, read_snapshot, write_snapshot
 from pricewright.sources.tables import MissingColumnsError
 from tests.compare import assert_matches_sql, assert_rows, rows_of, table_rows
 from tests.expected import REQUIRED, csv_lines, delivered_records, merged_catalog
+from tests.plans import physical_plan
+from tests.shop import awkward_text
 
 CLEANED_HEADER = "sample_id,item_name,bullet_points,value,unit,image_link,price\n"
 
@@ -41,6 +45,39 @@ def test_any_text_survives_the_trip_and_suits_a_standard_reader(spark, make_fram
     assert sorted(standard) == rows
 
 
+@pytest.fixture
+def tiny_blocks(spark, monkeypatch):
+    """Make a few kilobytes count as a large file of many blocks."""
+    monkeypatch.setattr(csv_files, "_SPLIT_FROM_BYTES", 1_000)
+    monkeypatch.setattr(csv_files, "_SPLIT_FROM_CORES", 1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_large_files_are_read_in_blocks_whatever_a_block_starts_with(spark, tiny_blocks, tmp_path):
+    chance = random.Random(11)
+    texts = ["." + awkward_text(chance) for _ in range(400)] + ['a "long"\n\n' * 500, "one line " * 500]
+    rows = list(enumerate(chance.sample(texts, len(texts))))
+    for half, (ending, quoting) in enumerate([("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)]):
+        with (tmp_path / f"{half}.csv").open("w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=quoting)
+            writer.writerows([("sample_id", "text"), (), *rows[half::2], ()])
+    result = read_csv(spark, str(tmp_path), "sample_id long, text string")
+    assert "FileScan csv" not in physical_plan(result)
+    assert_rows(result, rows)
+
+
+@pytest.mark.parametrize(
+    "content", ['id,text\n1,12" pan\nmore"\n', 'id,text\n1,"open\n', "id,text\n1,a,b\n", "text,id\na,1\n"]
+)
+def test_a_damaged_large_file_fails_loudly(spark, tmp_path, content):
+    # The damaged files are made up for the test.
+    (tmp_path / "a.csv").write_text(content)
+    with pytest.raises(Exception, match="Malformed CSV record"):
+        read_large_csv(spark, str(tmp_path), ["id", "text"]).collect()
+
+
 def test_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('price,shelf,image_link,catalog_content,sample_id\nN/A,3,NULL,"a\n""b""",7\n')
     assert_rows(read_catalog(spark, str(tmp_path / "a.csv"), "train"), [(7, 'a\n"b"', None, None)])
