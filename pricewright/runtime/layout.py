@@ -48,6 +48,15 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.withColumn("_once", values).select("*", F.inline(F.array("_once"))).drop("_once")
 
 
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the frame's columns has."""
+    taken = {name.lower() for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def listed(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """Every combination of some labels, built in the JVM; it gives a report its rows for empty groups too."""
     frame = spark.range(0, 1, 1, 1).drop("id")

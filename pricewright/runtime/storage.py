@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITE_MARKERS = ("_SUCCESS", "_temporary", ".spark-staging")
 
 
@@ -123,3 +124,18 @@ def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     finally:
         file_system.delete(own_folder, True)
         file_system.cancelDeleteOnExit(own_folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each action's shuffle files when the action ends.
+
+    A job that stores its steps as tables then needs local disk for its largest shuffle, not for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
