@@ -1,17 +1,36 @@
 """Each operator applied to a whole table of a data folder, with production settings. All take (spark, data_dir)."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.llm.decontamination import find_benchmark_leaks
+from pricewright.llm.fitting import is_held_out
+from pricewright.llm.html_text import extract_main_text
+from pricewright.llm.mixing import mix_sources, repeating_weights, word_count
+from pricewright.llm.near_dedup import MinHash, near_duplicate_groups
+from pricewright.llm.neighbours import nearest_neighbours
+from pricewright.llm.quality import fit_quality_model
 from pricewright.llm.substring_dedup import remove_seen_passages
 from pricewright.llm.suffix_dedup import remove_repeated_passages
-from pricewright.runtime.storage import join_path
+from pricewright.llm.token_counts import count_tokens
+from pricewright.llm.toxicity import fit_toxicity_model
+from pricewright.runtime.storage import join_path, materialize
+
+SOURCE_WEIGHTS = (5, 2, 1)
+CONTEXT_TOKENS = 1024
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -34,3 +53,66 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its offending spans. The labels of held-out documents are not read."""
+    docs = _texts(spark, data_dir)
+    scored = fit_toxicity_model(docs, training_labels(spark, data_dir)).transform(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted, "spans")
+
+
+def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20).pairs
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document, in at most three passes over a source."""
+    docs = read_table(spark, data_dir, "documents")
+    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    mixed = mix_sources(sizes, repeating_weights(sizes, SOURCE_WEIGHTS), max_passes=3, size=F.col("size"))
+    shares = mixed.withColumns({"target": F.col("targets")[0], "taken": F.col("copies")[0] * F.col("size")})
+    return shares.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's length in tokens of ``byte_bpe_50k.json``, which lies in ``$TOKENIZER_DIR`` by default."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = count_tokens(_texts(spark, data_dir), path)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by 80% shared 4-word shingles, and whether it is the group's first."""
+    return near_duplicate_groups(_texts(spark, data_dir), MinHash(shingle_words=4, min_percent=80))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fit each document is for training: 0 is junk, 1 well formed but toxic, 2 well formed and harmless.
+
+    ``kept`` selects those that are more likely well formed than not. The labels of held-out documents are not read.
+    """
+    docs = _texts(spark, data_dir)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    model = fit_quality_model(docs, training_labels(spark, data_dir).select("doc_id", grade.alias("grade")))
+    return model.transform(docs, min_grade=1).select(
+        "doc_id",
+        "expected_grade",
+        "tail_probability",
+        (F.col("tail_probability") >= 0.5).alias("kept"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with up to a fifth of its words edited, and where."""
+    leaks = find_benchmark_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "contaminated", "matches")
