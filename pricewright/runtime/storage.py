@@ -5,7 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import Any
+from datetime import UTC, datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,15 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _WRITE_MARKERS = ("_SUCCESS", "_temporary", ".spark-staging")
 
 
+class StoredFile(NamedTuple):
+    path: str
+    modified_at: datetime
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -41,6 +51,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def find_files(spark: SparkSession, pattern: str) -> list[StoredFile]:
+    """The files that match a Hadoop glob pattern, each once."""
+    file_system, location = _resolve(spark, pattern)
+    matches = (status for status in file_system.globStatus(location) or () if status.isFile())
+    times = {status.getPath().toString(): status.getModificationTime() / 1000 for status in matches}
+    return [StoredFile(path, datetime.fromtimestamp(time, UTC)) for path, time in times.items()]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file, such as fitted statistics."""
     file_system, location = _resolve(spark, path)
@@ -56,6 +74,17 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return stream.readAllBytes()
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    file_system, location = _resolve(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    with closing(file_system.open(location)) as stream:
+        if codec is None:
+            return stream.readNBytes(size)
+        with closing(codec.createInputStream(stream)) as unpacked:
+            return unpacked.readNBytes(size)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value).encode())
 

@@ -1,5 +1,10 @@
 """Raw and cleaned catalogs as standard CSV: a header, quoted multi-line fields and doubled quotes."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -7,9 +12,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from pricewright.functions.listing import bullets_from_json, bullets_to_json
 from pricewright.functions.numbers import null_if_nan, parse_amount, parse_integer
 from pricewright.functions.text import null_if_marker
-from pricewright.runtime.layout import estimated_bytes
-from pricewright.runtime.storage import child_names, exists, join_path, materialize, replaceable
-from pricewright.sources.large_csv import read_large_csv
+from pricewright.runtime.storage import child_names, exists, find_files, join_path, materialize, read_head, replaceable
+from pricewright.sources.folders import HIDDEN_NAMES
 from pricewright.sources.tables import SCHEMAS, require_columns
 
 CLEANED_SCHEMA = (
@@ -21,9 +25,8 @@ PRICES_SCHEMA = "sample_id long, price double"
 # Spark reads a file with line breaks inside fields in one task, so no written file grows beyond this.
 ROWS_PER_FILE = 200_000
 
-# Splitting such a file among tasks takes about twelve times the work, so it pays only for a large file on many cores.
-_SPLIT_FROM_BYTES = 4 << 30
-_SPLIT_FROM_CORES = 32
+_HEADER_BYTES = 1 << 16
+_HEADERS_AT_ONCE = 32
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -55,28 +58,41 @@ def write_csv(frame: DataFrame, path: str) -> None:
     writer.csv(replaceable(frame.sparkSession, path))
 
 
-def _is_worth_splitting(text: DataFrame, path: str) -> bool:
-    """Only plain ``.csv`` files count, since a compressed one cannot be split either way."""
-    spark = text.sparkSession
-    if spark.sparkContext.defaultParallelism < _SPLIT_FROM_CORES or estimated_bytes(text) < _SPLIT_FROM_BYTES:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where((F.col("length") >= _SPLIT_FROM_BYTES) & F.col("path").endswith(".csv")).isEmpty()
+def _line_ending(spark: SparkSession, file: str) -> str:
+    first = re.search(rb"\r\n?|\n", read_head(spark, file, _HEADER_BYTES))
+    return first[0].decode() if first else "\n"
+
+
+def _paths_by_line_ending(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The parser must be told how each file ends its lines. Left to guess, it also rewrites them within fields."""
+    files = [unquote(link) for link in spark.read.format("binaryFile").load(path).inputFiles()]
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        endings = dict(zip(files, pool.map(partial(_line_ending, spark), files)))
+    grouped = {ending: [file for file in files if endings[file] == ending] for ending in set(endings.values())}
+    return grouped if len(grouped) > 1 else {next(iter(grouped), "\n"): [path]}
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Load a CSV file or folder with a declared schema, matching columns by name. Missing markers become null.
 
-    A missing column, a broken record or a bad id fails the job; ``deliveries`` sets such input aside instead.
+    Text is kept exactly, and a file's records end as its header does. A missing column, a broken record, a bad id or
+    a file that Spark would pass over fails the job; ``deliveries`` sets such input aside instead.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
-    declared = StructType.fromDDL(schema)
-    text = spark.read.options(**_DIALECT, **_READING).csv(path)
-    require_columns(text, declared.names, path)
-    if _is_worth_splitting(text, path):
-        text = read_large_csv(spark, path, text.columns)
-    return text.select(*(_from_text(field).alias(field.name) for field in declared))
+    hidden = [file.name for file in find_files(spark, join_path(path, HIDDEN_NAMES)) if _is_csv(file.name)]
+    if hidden:
+        raise ValueError(f"Spark does not read files named like {hidden[0]!r}. Rename it, or take it out of {path}.")
+    declared, parts = StructType.fromDDL(schema), []
+    for ending, paths in _paths_by_line_ending(spark, path).items():
+        text = spark.read.options(**_DIALECT, **_READING, lineSep=ending).csv(paths)
+        require_columns(text, declared.names, path)
+        parts.append(text.select(*(_from_text(field).alias(field.name) for field in declared)))
+    return reduce(DataFrame.union, parts)
+
+
+def _is_csv(name: str) -> bool:
+    return "csv" in name.lower().split(".")[1:] and not name.endswith(".crc")
 
 
 def read_catalog(spark: SparkSession, path: str, split: str) -> DataFrame:
@@ -87,7 +103,7 @@ def read_catalog(spark: SparkSession, path: str, split: str) -> DataFrame:
     schema = SCHEMAS[f"catalog_{split}"]
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no catalog at {path}.")
-    if any("csv" in name.lower().split(".")[1:] for name in child_names(spark, path)):
+    if any(map(_is_csv, child_names(spark, path))):
         return materialize(read_csv(spark, path, schema), "catalog")
     declared = StructType.fromDDL(schema)
     return require_columns(spark.read.parquet(path), declared.names, path).to(declared)

@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import resize
-from pricewright.runtime.storage import join_path
+from pricewright.sources.folders import read_whole_files
 from pricewright.sources.tables import TEST, TRAIN, VECTOR_WIDTHS, model_width
 
 _PATH = rf"\A({TRAIN}|{TEST})/({'|'.join(VECTOR_WIDTHS)})/(0|-?[1-9][0-9]*+)\.npy\z"
 
 
 def read_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` and ``content`` of the files two levels below a folder. Spark lists no empty files."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npy").load(join_path(folder, "*", "*"))
-    return files.select(F.substring_index("path", "/", -3).alias("file_path"), "content")
+    """The ``file_path`` and ``content`` of the vector files below a folder."""
+    return read_whole_files(spark, folder, 3, ".npy").drop("modified_at")
 
 
 def keyed_files(files: DataFrame) -> DataFrame:

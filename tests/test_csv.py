@@ -1,8 +1,10 @@
 """Reading and writing catalogs as CSV, loading deliveries and merging them."""
 
 import csv
+import gzip
 import json
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,15 +14,12 @@ from pricewright.plans.cleaning import audit_cleaning, clean_catalogs
 from pricewright.plans.ingest import DeliveryArchive, upsert_catalog
 from pricewright.queries import ingest
 from pricewright.queries import sql_parts as sql
-from pricewright.sources import csv_files
 from pricewright.sources.csv_files import read_catalog, read_cleaned_catalog, read_csv, write_csv
 from pricewright.sources.deliveries import good_records, read_delivery_folder
-from pricewright.sources.large_csv import read_large_csv
 from pricewright.sources.stores import AppendTable, read_snapshot, write_snapshot
 from pricewright.sources.tables import MissingColumnsError
 from tests.compare import assert_matches_sql, assert_rows, rows_of, table_rows
 from tests.expected import REQUIRED, csv_lines, delivered_records, merged_catalog
-from tests.plans import physical_plan
 from tests.shop import awkward_text
 
 CLEANED_HEADER = "sample_id,item_name,bullet_points,value,unit,image_link,price\n"
@@ -45,37 +44,45 @@ def test_any_text_survives_the_trip_and_suits_a_standard_reader(spark, make_fram
     assert sorted(standard) == rows
 
 
-@pytest.fixture
-def tiny_blocks(spark, monkeypatch):
-    """Make a few kilobytes count as a large file of many blocks."""
-    monkeypatch.setattr(csv_files, "_SPLIT_FROM_BYTES", 1_000)
-    monkeypatch.setattr(csv_files, "_SPLIT_FROM_CORES", 1)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-def test_large_files_are_read_in_blocks_whatever_a_block_starts_with(spark, tiny_blocks, tmp_path):
+def test_files_with_any_line_ending_keep_their_text(spark, tmp_path):
     chance = random.Random(11)
     texts = ["." + awkward_text(chance) for _ in range(400)] + ['a "long"\n\n' * 500, "one line " * 500]
-    rows = list(enumerate(chance.sample(texts, len(texts))))
-    for half, (ending, quoting) in enumerate([("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)]):
-        with (tmp_path / f"{half}.csv").open("w", newline="", encoding="utf-8-sig") as file:
+    rows = list(enumerate(chance.sample(texts, len(texts)) + ["a\r\nb", "a\nb", "ends\r"] * 4))
+    dialects = product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    for part, (ending, quoting) in enumerate(dialects):
+        opener, name = (gzip.open, "packed.csv.gz") if part == 2 else (open, f"part {part}.csv")
+        with opener(tmp_path / name, "wt", newline="", encoding="utf-8-sig") as file:
             writer = csv.writer(file, lineterminator=ending, quoting=quoting)
-            writer.writerows([("sample_id", "text"), (), *rows[half::2], ()])
-    result = read_csv(spark, str(tmp_path), "sample_id long, text string")
-    assert "FileScan csv" not in physical_plan(result)
-    assert_rows(result, rows)
+            writer.writerows([("sample_id", "text"), (), *rows[part::4], ()])
+    assert_rows(read_csv(spark, str(tmp_path), "sample_id long, text string"), rows)
 
 
-@pytest.mark.parametrize(
-    "content", ['id,text\n1,12" pan\nmore"\n', 'id,text\n1,"open\n', "id,text\n1,a,b\n", "text,id\na,1\n"]
-)
-def test_a_damaged_large_file_fails_loudly(spark, tmp_path, content):
-    # The damaged files are made up for the test.
-    (tmp_path / "a.csv").write_text(content)
-    with pytest.raises(Exception, match="Malformed CSV record"):
-        read_large_csv(spark, str(tmp_path), ["id", "text"]).collect()
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_inner_line_breaks_and_stray_quotes_read_as_in_a_standard_reader(spark, tmp_path, ending):
+    lines = ["sample_id,catalog_content,image_link", '1,"a\r\nb",x', '2,12" pizza,14" pie', '3,c,"d\r\n"', ""]
+    (tmp_path / "a.csv").write_bytes(ending.join(lines).encode())
+    standard = [(int(sample_id), *texts) for sample_id, *texts in map(dict.values, _standard_rows(tmp_path))]
+    assert standard[:2] == [(1, "a\r\nb", "x"), (2, '12" pizza', '14" pie')]
+    assert_rows(read_catalog(spark, str(tmp_path / "a.csv"), "test"), standard)
+
+
+def test_a_catalog_file_that_spark_would_pass_over_is_refused(spark, tmp_path):
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text("sample_id,catalog_content,image_link\n1,a,b\n")
+    with pytest.raises(ValueError, match="_b.csv"):
+        read_catalog(spark, str(tmp_path), "test")
+
+
+def test_empty_and_hidden_deliveries_are_loaded_or_rejected(spark, tmp_path):
+    inbox, content = tmp_path / "inbox", "sample_id,catalog_content,image_link\n1,a,b\n"
+    loaded, rejected = ["a+b %41.csv", "_b.csv", ".c.csv", "_d=1.csv"], ["empty + %41.csv", "_empty.csv"]
+    inbox.mkdir()
+    for name in [*loaded, *rejected, "_SUCCESS"]:
+        (inbox / name).write_text(content if name in loaded else "")
+    archive = DeliveryArchive(spark, str(tmp_path / "archive"))
+    archive.load(read_delivery_folder(spark, str(inbox)))
+    assert_rows(archive.records().where(F.col("delivered_at").isNotNull()).select("file_name"), zip(loaded))
+    assert_rows(archive.rejected_files().select("file_name", "columns_found"), [(name, []) for name in rejected])
 
 
 def test_columns_are_matched_by_name(spark, tmp_path):
