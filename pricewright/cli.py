@@ -1,6 +1,7 @@
 """The command line: one sub-command per job, all sharing a working folder."""
 
 import argparse
+import inspect
 import json
 import logging
 from argparse import Namespace
@@ -188,7 +189,11 @@ def run(work: WorkFolder, args: Namespace) -> None:
 
 def query(work: WorkFolder, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables, and write its result below "reports"."""
-    result = resolve_name(f"pricewright.queries.{args.name}")(work.spark, args.data or work.path)
+    function = resolve_name(f"pricewright.queries.{args.name}")
+    options = {} if args.rounds is None else {"rounds": args.rounds}
+    if not options.keys() <= inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} trains no model, so it takes no --rounds.")
+    result = function(work.spark, args.data or work.path, **options)
     write_report(result, join_path(work.reports, args.name)).show()
 
 
@@ -232,7 +237,7 @@ _COMMANDS = (
     (train_text, "train", "stop-words rounds brand"),
     (score_text, "test", ""),
     (run, "train test", "pictures responses threads token-vectors text-network tokenizer image-network rounds"),
-    (query, "name", "data"),
+    (query, "name", "data rounds"),
 )
 
 

@@ -1,26 +1,26 @@
 """Gradient-boosted trees with early stopping on any metric, on top of Spark's ``GBTRegressor``."""
 
 import math
-import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.metrics import Metric
-from pricewright.functions.vectors import constant_array
 from pricewright.operators.evaluation import PATIENCE, error_curves, stopping_point
 from pricewright.operators.sampling import SEED
-from pricewright.runtime.storage import shared_folder
+from pricewright.runtime.storage import materialize, shared_folder
 
 # The learner holds four bytes per row and column, however sparse the input. A task gets at most the larger number of
 # such cells, and spare cores are used for no fewer than the smaller, since every task adds a set of histograms.
 _MIN_CELLS_PER_TASK = 1 << 18
 _MAX_CELLS_PER_TASK = 1 << 26
 
-_BUDGET_GROWTH = 4
+TREES_PER_PLAN = 50
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,10 @@ class BoostingSettings:
 
     Early stopping watches the holdout, which flatters its score a little. A ``validation_fraction`` sets other
     products aside for that.
+
+    ``estimator`` builds another learner from these settings, such as one that keeps sparse features sparse. It gets
+    ``features`` and ``label``, and must predict into ``output``. Where a model stops early, it also gets the watched
+    rows, marked by ``is_validation``, and decides itself when to stop.
     """
 
     rounds: int
@@ -42,6 +46,7 @@ class BoostingSettings:
     patience: int = PATIENCE
     validation_fraction: float = 0.0
     seed: int = SEED
+    estimator: Callable[["BoostingSettings"], Estimator] | None = None
 
     def with_rounds(self, rounds: int | None) -> "BoostingSettings":
         """These settings with another round limit, if one is given."""
@@ -67,27 +72,39 @@ class BoostingSettings:
 class BoostedTrees:
     """``model`` ends at the best round, while ``grown`` has all trees. ``scores`` holds one per evaluated round."""
 
-    model: GBTRegressionModel
-    grown: GBTRegressionModel
+    model: Model
+    grown: Model
     scores: list[float]
+    rounds: int
 
     @property
-    def rounds(self) -> int:
-        return self.model.getNumTrees
+    def has_tree_outputs(self) -> bool:
+        return isinstance(self.grown, GBTRegressionModel)
+
 
+def with_tree_outputs(rows: DataFrame, model: GBTRegressionModel, trees_per_plan: int = TREES_PER_PLAN) -> DataFrame:
+    """Add ``tree_outputs``, what each round adds to a row's output. Rows are told apart by ``sample_id``.
 
-def with_tree_outputs(rows: DataFrame, model: GBTRegressionModel) -> DataFrame:
-    """Add ``tree_outputs``, what each round adds to a row's output, from one pass that finds the row's leaves."""
-    # The model's description lists each tree's leaves in the order of their numbers.
-    trees = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
-    leaf_outputs = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, model.treeWeights, strict=True)
+    Trees are scored a few at a time and the parts stored, so that no plan or task holds a long model whole.
+    """
+    weighted = list(zip(model.trees, model.treeWeights, strict=True))
+
+    def scored_from(first: int) -> DataFrame:
+        scored, outputs = rows, []
+        for number, (tree, weight) in enumerate(weighted[first : first + trees_per_plan]):
+            scored = tree.setPredictionCol(f"_tree_{number}").transform(scored)
+            outputs.append(F.col(f"_tree_{number}") * weight)
+        return scored.select(*rows.columns, F.array(outputs).alias("tree_outputs"))
+
+    if len(weighted) <= trees_per_plan:
+        return scored_from(0)
+    parts = [
+        materialize(scored_from(first).select("sample_id", F.lit(first).alias("first"), "tree_outputs"), "outputs")
+        for first in range(0, len(weighted), trees_per_plan)
     ]
-    table = constant_array(leaf_outputs, "array<double>")
-    located = model.transform(rows, {model.leafCol: "_leaves", model.predictionCol: ""})
-    outputs = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, tree: table[tree][leaf.cast("int")])
-    return located.withColumn("tree_outputs", outputs).drop("_leaves")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("first", "tree_outputs")))["tree_outputs"])
+    outputs = reduce(DataFrame.union, parts).groupBy("sample_id").agg(in_order.alias("tree_outputs"))
+    return rows.join(outputs, "sample_id")
 
 
 def first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
@@ -101,16 +118,18 @@ def first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) ->
     return GBTRegressionModel(cut).setPredictionCol(model.getPredictionCol())
 
 
-def round_budgets(settings: BoostingSettings) -> list[int]:
-    """Growing round limits that end at the full one.
+def next_round_limit(settings: BoostingSettings, grown: int, best_round: int) -> int:
+    """How many trees to grow next, after a fit of ``grown`` that did not run out of patience.
 
-    Spark can neither pause a fit nor continue one. Trying smaller limits first saves most of the rounds when the score
-    levels off early, and adds at most a third when it never does.
+    Spark can neither pause a fit nor continue one, so every try starts afresh. Limits grow fast while the last round
+    is still the best. Once it is not, the score is levelling off, and they go only a few patiences further.
     """
-    budgets = [settings.rounds]
-    while budgets[0] // _BUDGET_GROWTH > 2 * settings.patience:
-        budgets.insert(0, budgets[0] // _BUDGET_GROWTH)
-    return budgets
+    if 0 < grown == best_round:
+        limit = 4 * grown
+    else:
+        limit = max(best_round + 3 * settings.patience, 5 * grown // 4, grown + 1)
+    # A try just short of the full limit would save little and might have to be repeated.
+    return settings.rounds if 5 * limit > 4 * settings.rounds else limit
 
 
 def _in_even_tasks(rows: DataFrame, n_cells: int) -> DataFrame:
@@ -132,21 +151,28 @@ def fit_trees(
     With a ``stop_metric``, training ends ``settings.patience`` rounds after its best value on the validation rows,
     and the model is cut at that best round.
     """
+    if settings.estimator is not None:
+        marked = training.withColumn("is_validation", F.lit(False))
+        rows = marked.unionByName(validation.withColumn("is_validation", F.lit(True))) if stop_metric else marked
+        model = settings.estimator(settings).fit(rows)
+        return BoostedTrees(model, model, [], getattr(model, "getNumTrees", settings.rounds))
+
     spark = training.sparkSession
     # With a checkpoint folder in place, the learner cuts its lineage every ten rounds.
     shared_folder(spark)
     training = _in_even_tasks(training, n_cells)
     if stop_metric is None:
         model = settings.regressor(settings.rounds).fit(training)
-        return BoostedTrees(model, model, [])
-    for budget in round_budgets(settings):
-        grown = settings.regressor(budget).fit(training)
+        return BoostedTrees(model, model, [], settings.rounds)
+    limit = next_round_limit(settings, 0, 0)
+    while True:
+        grown = settings.regressor(limit).fit(training)
         staged = with_tree_outputs(validation, grown)
         curve = error_curves(staged, "role", {"score": (stop_metric, F.col("label"), F.col("output"))})
         stop, points = curve.agg(
             stopping_point(F.col("score"), settings.patience), F.collect_list(F.struct("round_no", "score"))
         ).first()
-        if stop.stopped:
-            break
-    scores = [score for _, score in sorted(points)[: stop.last_round]]
-    return BoostedTrees(first_trees(spark, grown, stop.best_round), grown, scores)
+        if stop.stopped or limit == settings.rounds:
+            scores = [score for _, score in sorted(points)[: stop.last_round]]
+            return BoostedTrees(first_trees(spark, grown, stop.best_round), grown, scores, stop.best_round)
+        limit = next_round_limit(settings, limit, stop.best_round)

@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.numbers import LARGEST_FLOAT, null_if_nan
 from pricewright.functions.vectors import constant_array, stored_entries
 from pricewright.ml.stage import Learner, Stage
 from pricewright.operators.terms import top_terms, with_terms
@@ -17,6 +18,9 @@ from pricewright.runtime.layout import collect_bounded
 
 MISSING_CATEGORY = "missing"
 
+# Stands for a missing number, below every pack quantity, weight and code.
+MISSING_NUMBER = -2.0
+
 
 def _with_empty_vector(dataset: DataFrame, name: str) -> DataFrame:
     """Spark's transformers reject a width of zero, which is what fitting to no rows gives."""
@@ -106,6 +110,18 @@ class OneHot(Learner):
         return OneHotModel(self.column, sorted(row[0] for row in rows))
 
 
+@dataclass(eq=False)
+class FiniteNumbers(Stage):
+    """Makes number columns fit for trees, which reject missing and infinite values. Their order is kept."""
+
+    columns: list[str]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        filled = {name: F.coalesce(null_if_nan(F.col(name)), F.lit(MISSING_NUMBER)) for name in self.columns}
+        largest = F.lit(LARGEST_FLOAT)
+        return dataset.withColumns({name: F.greatest(F.least(own, largest), -largest) for name, own in filled.items()})
+
+
 @dataclass(eq=False)
 class SparseAssembler(Stage):
     """Concatenates vector and number columns into ``features``. A null number becomes NaN, distinct from zero."""

@@ -7,7 +7,7 @@ from pricewright.operators.encoders import TokenMeanEncoder
 from pricewright.plans.multimodal import model_path
 from pricewright.queries import sql_parts as sql
 from pricewright.queries.embeddings import EMBED_TEXT_INCREMENTAL_SQL
-from pricewright.queries.training import QUICK_ROUNDS, train_main_model
+from pricewright.queries.training import train_main_model
 from pricewright.runtime.storage import join_path, scratch_folder
 from pricewright.sources.stores import picture_store, vector_store
 from pricewright.sources.tables import TEST, TRAIN, DataFolder
@@ -88,7 +88,7 @@ SELECT sample_id, n_tokens, embedding FROM ({EMBED_TEXT_INCREMENTAL_SQL}) WHERE
 """
 
 
-def stream_score_unlabelled(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def stream_score_unlabelled(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Train and save the main model once, then price unlabelled listings as they stream in."""
     data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
     train_main_model(data, folder, rounds)

@@ -1,8 +1,11 @@
 """Training, comparing and applying the price models.
 
-These queries train for ``QUICK_ROUNDS`` unless told otherwise; ``rounds=None`` gives each model its full limit.
+Each model trains up to its own full limit of rounds. For a trial run, lower it with ``rounds``, or for all of these
+queries at once with the environment variable ``PRICEWRIGHT_ROUNDS``.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,28 +23,33 @@ from pricewright.runtime.storage import scratch_folder
 from pricewright.sources.tables import TRAIN, DataFolder
 from pricewright.sources.transports import RecordedTransport
 
-QUICK_ROUNDS = 10
+ROUNDS_VARIABLE = "PRICEWRIGHT_ROUNDS"
+
+
+def round_limit(rounds: int | None) -> int | None:
+    """The limit that the caller or else the environment asks for; None leaves each model its own."""
+    return int(os.environ[ROUNDS_VARIABLE]) if rounds is None and ROUNDS_VARIABLE in os.environ else rounds
 
 
 def train_main_model(data: DataFolder, work_dir: str, rounds: int | None) -> TrainedModel:
     """Train the main model on a data folder and save it in ``work_dir``."""
     catalog, stores = data.table("catalog_train"), data.vector_stores()
-    return multimodal.train_multimodal(catalog, stores, work_dir, MULTIMODAL.with_rounds(rounds))
+    return multimodal.train_multimodal(catalog, stores, work_dir, MULTIMODAL.with_rounds(round_limit(rounds)))
 
 
-def train_multimodal(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def train_multimodal(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Train and save the main model, and return its predictions with the holdout's percentage error."""
     trained = train_main_model(DataFolder(spark, data_dir), scratch_folder(spark, "training"), rounds)
     return trained.report(holdout_smape=smape)
 
 
-def boosting_history(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def boosting_history(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The main model's training and holdout error after each round, for choosing its number of rounds."""
     trained = train_main_model(DataFolder(spark, data_dir), scratch_folder(spark, "training"), rounds)
     return trained.history().withColumnRenamed("score", "holdout_smape")
 
 
-def reloaded_predictions(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def reloaded_predictions(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Each training prediction beside the one that the saved model makes from the raw listing; the two must agree."""
     data, work_dir = DataFolder(spark, data_dir), scratch_folder(spark, "training")
     predictions = train_main_model(data, work_dir, rounds).predictions()
@@ -50,7 +58,7 @@ def reloaded_predictions(spark: SparkSession, data_dir: str, rounds: int | None
     return predictions.join(reloaded.select("sample_id", F.col("price").alias("reloaded_prediction")), "sample_id")
 
 
-def score_unlabelled(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def score_unlabelled(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Train and save the main model, load it afresh, and write a price for every unlabelled product."""
     data, work_dir = DataFolder(spark, data_dir), scratch_folder(spark, "scoring")
     train_main_model(data, work_dir, rounds)
@@ -68,20 +76,20 @@ def _report_tabular(spark: SparkSession, data_dir: str, settings: BoostingSettin
     return trained.report(holdout_mae=mae, holdout_rmse=rmse)
 
 
-def train_tabular_text_leafwise(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def train_tabular_text_leafwise(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Train and save the tabular baseline with at most 32 leaves per tree, and return its predictions and errors."""
-    return _report_tabular(spark, data_dir, tabular.LEAFWISE.with_rounds(rounds))
+    return _report_tabular(spark, data_dir, tabular.LEAFWISE.with_rounds(round_limit(rounds)))
 
 
-def train_tabular_text_depthwise(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def train_tabular_text_depthwise(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Train and save the tabular baseline with trees of depth 6, and return its predictions and errors."""
-    return _report_tabular(spark, data_dir, tabular.DEPTHWISE.with_rounds(rounds))
+    return _report_tabular(spark, data_dir, tabular.DEPTHWISE.with_rounds(round_limit(rounds)))
 
 
-def score_unlabelled_baseline(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def score_unlabelled_baseline(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Price the unfiltered unlabelled catalog with the saved and reloaded tabular baseline."""
     data, work_dir = DataFolder(spark, data_dir), scratch_folder(spark, "scoring")
-    _train_tabular(data, work_dir, tabular.LEAFWISE.with_rounds(rounds))
+    _train_tabular(data, work_dir, tabular.LEAFWISE.with_rounds(round_limit(rounds)))
     cleaned_csv = write_cleaned_unlabelled(data.table("catalog_test"), data.table("unit_aliases"), work_dir)
     return tabular.score_cleaned_catalog(spark, model_path(work_dir), cleaned_csv, work_dir)
 
@@ -93,17 +101,17 @@ def _report_text_model(spark: SparkSession, data_dir: str, recipe: sparse_text.T
     return trained.report(holdout_smape=smape_additive)
 
 
-def train_sparse_text(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def train_sparse_text(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Train the baseline on words, pack quantity and ounces, and return its predictions and holdout error."""
-    return _report_text_model(spark, data_dir, sparse_text.WORDS.with_rounds(rounds))
+    return _report_text_model(spark, data_dir, sparse_text.WORDS.with_rounds(round_limit(rounds)))
 
 
-def train_sparse_text_brand(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def train_sparse_text_brand(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The same with word pairs and the brand code added, at a slower rate."""
-    return _report_text_model(spark, data_dir, sparse_text.WORDS_AND_BRAND.with_rounds(rounds))
+    return _report_text_model(spark, data_dir, sparse_text.WORDS_AND_BRAND.with_rounds(round_limit(rounds)))
 
 
-def compare_models(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The errors of the five price models and of a constant on one common holdout."""
     data = DataFolder(spark, data_dir)
     return comparison.compare_models(
@@ -112,18 +120,18 @@ def compare_models(spark: SparkSession, data_dir: str, rounds: int | None = QUIC
         data.table("unit_aliases"),
         stop_word_list(data.table("stop_words")),
         scratch_folder(spark, "features"),
-        rounds,
+        round_limit(rounds),
     )
 
 
-def modality_ablation(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def modality_ablation(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The main model's holdout error with and without each kind of vector."""
     data, cache_dir = DataFolder(spark, data_dir), scratch_folder(spark, "features")
     catalog, stores = data.table("catalog_train"), data.vector_stores()
-    return comparison.ablate_modalities(catalog, stores, cache_dir, MULTIMODAL.with_rounds(rounds))
+    return comparison.ablate_modalities(catalog, stores, cache_dir, MULTIMODAL.with_rounds(round_limit(rounds)))
 
 
-def catalog_to_prices(spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def catalog_to_prices(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Run the whole chain from empty vector stores: download, encode, train and price the unlabelled catalog."""
     data = DataFolder(spark, data_dir)
     return price_catalog(
@@ -133,6 +141,6 @@ def catalog_to_prices(spark: SparkSession, data_dir: str, rounds: int | None = Q
         RecordedTransport(data.table("image_responses")),
         TokenMeanEncoder(data.table("token_vectors")),
         colour_histogram_encoder(),
-        MULTIMODAL.with_rounds(rounds),
+        MULTIMODAL.with_rounds(round_limit(rounds)),
         data.table("image_files"),
     )

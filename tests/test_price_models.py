@@ -8,14 +8,17 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
+from pricewright.ml.boosting import BoostingSettings
 from pricewright.ml.stage import load_model
 from pricewright.operators.cleaning import clean_listings, trainable_rows
 from pricewright.operators.products import distinct_products
 from pricewright.operators.sampling import with_role
+from pricewright.operators.terms import stop_word_list
 from pricewright.plans import multimodal, sparse_text, tabular
-from pricewright.queries import pictures, training
+from pricewright.queries import pictures, text_features, training
 from pricewright.queries import sql_parts as sql
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.expected import smape, sound, stored_vectors
@@ -115,12 +118,65 @@ def test_the_holdout_leaves_tabular_features_untouched(data):
     rows = with_role(trainable_rows(cleaned), 0.2).withColumns(
         {name: F.when(F.col("role") == "holdout", leak).otherwise(F.col(name)) for name, leak in leaks.items()}
     )
-    trained = tabular.tabular_training_set(rows, [], 20).fit(tabular.LEAFWISE.with_rounds(1))
+    trained = tabular.tabular_training_set(rows, []).fit(tabular.LEAFWISE.with_rounds(1))
     scaler, units, text, *_, trees, _ = trained.model.stages
     assert scaler.mean < 100 and "leaked" not in units.categories + text.terms
     assert all(tree.numNodes < 2 * 32 for tree in trees.trees)
 
 
+def test_the_learner_gets_the_real_weights_of_every_term(spark, data):
+    received = []
+
+    class Watched(LinearRegression):
+        def _fit(self, dataset):
+            received.extend(dataset.collect())
+            return super()._fit(dataset)
+
+    boosting = replace(sparse_text.WORDS.boosting, estimator=lambda _: Watched(maxIter=2, predictionCol="output"))
+    recipe, stop_words = replace(sparse_text.WORDS, boosting=boosting), stop_word_list(data.table("stop_words"))
+    trained = sparse_text.train_text_model(data.table("catalog_train"), stop_words, recipe)
+    terms, ids = trained.model.stages[1].terms, [row.sample_id for row in received]
+    cells = [
+        (row.sample_id, terms[column], float(row.features[int(column)]))
+        for row in received
+        for column in np.flatnonzero(row.features.toArray()[: len(terms)])
+    ]
+    assert {row.features.size for row in received} == {len(terms) + 2}
+    assert_rows(text_features.tfidf_unigram(spark, data.path).where(F.col("sample_id").isin(ids)), cells)
+    assert {(row.role, row.is_validation) for row in received} == {("train", False), ("holdout", True)}
+    assert trained.holdout_log("linear").first().tree_outputs is None
+
+
+def test_the_depthwise_model_can_split_on_a_term_in_five_rows(make_frame):
+    goods = [("saffron", 90.0)] * 5 + [(f"plain{number % 7}", 3.0) for number in range(195)]
+    rows = [(number, text, 1.0, "jar", price, "train") for number, (text, price) in enumerate(goods)]
+    products = make_frame(rows, "sample_id long, text string, value double, unit string, price double, role string")
+    trained = tabular.tabular_training_set(products, []).fit(replace(tabular.DEPTHWISE, rounds=1, depth=1))
+    assert_rows(trained.predictions().select("sample_id", "prediction"), [(row[0], row[4]) for row in rows])
+
+
+def test_the_main_job_stops_on_patience_and_grows_few_spare_trees(data, tmp_path):
+    limits = []
+
+    class Counted(BoostingSettings):
+        def regressor(self, rounds: int) -> GBTRegressor:
+            limits.append(rounds)
+            return super().regressor(rounds)
+
+    catalog, settings = data.table("catalog_train"), Counted(rounds=5_000, rate=1.0, depth=3, patience=2)
+    trees = multimodal.train_multimodal(catalog, data.vector_stores(), str(tmp_path), settings).trees
+    assert trees.rounds == np.argmin(trees.scores) + 1 == len(trees.scores) - settings.patience
+    assert sum(limits) <= 5 * len(trees.scores)
+
+
+def test_models_keep_their_full_round_limit_unless_it_is_lowered(monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.delenv(training.ROUNDS_VARIABLE, raising=False)
+        assert multimodal.MULTIMODAL.with_rounds(training.round_limit(None)).rounds == 5_000
+        patched.setenv(training.ROUNDS_VARIABLE, "12")
+        assert (training.round_limit(None), training.round_limit(30)) == (12, 30)
+
+
 def test_early_stopping_can_watch_other_products_than_the_holdout(data):
     boosting = replace(sparse_text.WORDS.boosting, rounds=ROUNDS, validation_fraction=0.1)
     recipe = replace(sparse_text.WORDS, boosting=boosting)
