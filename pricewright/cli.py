@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import zlib
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -30,8 +31,8 @@ from pricewright.runtime.storage import join_path
 from pricewright.sources.csv_files import read_catalog
 from pricewright.sources.deliveries import read_delivery_folder
 from pricewright.sources.pictures import read_picture_folder
-from pricewright.sources.stores import vectors_by_model, write_report
-from pricewright.sources.tables import TEST, TRAIN, stack_frames
+from pricewright.sources.stores import chosen_encoders, vectors_by_model, write_report
+from pricewright.sources.tables import IMAGE, TEST, TEXT, TRAIN, stack_frames
 from pricewright.sources.transports import NetworkTransport, RecordedTransport, Transport
 from pricewright.sources.vector_files import read_vector_folder
 
@@ -51,16 +52,30 @@ def _earlier_pictures(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return read_picture_folder(spark, args.pictures) if args.pictures else None
 
 
+def _encoder_name(weights_path: str) -> str:
+    """The file's name with a digest of its path, since many networks are called ``model.onnx``."""
+    return f"{Path(weights_path).stem}-{zlib.crc32(weights_path.encode()):08x}"
+
+
 def _text_encoder(spark: SparkSession, args: Namespace) -> Encoder:
     if args.text_network and args.tokenizer:
-        return text_network_encoder(onnx_network(args.text_network), Path(args.tokenizer).read_text("utf-8"))
+        name = args.text_encoder or _encoder_name(args.text_network)
+        return text_network_encoder(name, onnx_network(args.text_network), Path(args.tokenizer).read_text("utf-8"))
     if args.token_vectors:
-        return TokenMeanEncoder(spark.read.parquet(args.token_vectors))
+        name = args.text_encoder or _encoder_name(args.token_vectors)
+        return TokenMeanEncoder(spark.read.parquet(args.token_vectors), name)
     raise SystemExit("Name a text encoder with --token-vectors, or with --text-network and --tokenizer.")
 
 
 def _image_encoder(args: Namespace) -> Encoder:
-    return image_network_encoder(onnx_network(args.image_network)) if args.image_network else colour_histogram_encoder()
+    if args.image_network:
+        name = args.image_encoder or _encoder_name(args.image_network)
+        return image_network_encoder(name, onnx_network(args.image_network))
+    return colour_histogram_encoder(args.image_encoder) if args.image_encoder else colour_histogram_encoder()
+
+
+def _named_encoders(args: Namespace) -> dict[str, str]:
+    return {model: name for model, name in ((TEXT, args.text_encoder), (IMAGE, args.image_encoder)) if name}
 
 
 def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
@@ -126,20 +141,23 @@ def embed_images(work: WorkFolder, args: Namespace) -> None:
 
 def import_vectors(work: WorkFolder, args: Namespace) -> None:
     """Add the vectors at SPLIT/MODEL/ID.npy below a folder to the store."""
-    _show_statuses(encoding.import_vector_files(read_vector_folder(work.spark, args.folder), work.vectors()))
+    files = read_vector_folder(work.spark, args.folder)
+    _show_statuses(encoding.import_vector_files(files, work.vectors(), _named_encoders(args)))
 
 
 def train(work: WorkFolder, args: Namespace) -> None:
     """Train and save the main model on listing fields and the stored vectors."""
     catalog, settings = read_catalog(work.spark, args.train, TRAIN), multimodal.MULTIMODAL.with_rounds(args.rounds)
-    stores = vectors_by_model(work.vectors())
+    encoders = chosen_encoders(work.vectors(), _named_encoders(args))
+    stores = vectors_by_model(work.vectors(), encoders)
     trained = multimodal.train_multimodal(catalog, stores, work.path, settings, args.sample_size)
+    work.note_model_encoders(encoders)
     _log_run(work, "multimodal", trained, smape=smape)
 
 
 def score(work: WorkFolder, args: Namespace) -> None:
     """Price an unlabelled catalog with the saved main model."""
-    catalog, stores = read_catalog(work.spark, args.test, TEST), vectors_by_model(work.vectors())
+    catalog, stores = read_catalog(work.spark, args.test, TEST), vectors_by_model(work.vectors(), work.model_encoders())
     multimodal.score_catalog(multimodal.model_path(work.path), catalog, stores, work.path)
 
 
@@ -214,6 +232,8 @@ _OPTIONS = {
     "text-network": {"help": "ONNX language model, at a path that every executor can read"},
     "tokenizer": {"help": "the language model's tokenizer.json"},
     "image-network": {"help": "ONNX vision model, likewise (default: colour histograms)"},
+    "text-encoder": {"help": "name under which text vectors are stored (default: from the weights, or the only one)"},
+    "image-encoder": {"help": "name under which image vectors are stored, likewise"},
     "rounds": {"help": "limit of boosting rounds (default: the model's own)", "type": int},
     "sample-size": {"help": "train on a seeded sample of this many products", "type": int},
     "depthwise": {"help": "limit trees to depth 6 instead of 32 leaves", "action": "store_true"},
@@ -227,16 +247,21 @@ _COMMANDS = (
     (ingest, "folder", ""),
     (upsert, "train test", ""),
     (fetch, "", "train test pictures responses threads lenient"),
-    (embed_text, "", "train test token-vectors text-network tokenizer"),
-    (embed_images, "", "train test pictures image-network"),
-    (import_vectors, "folder", ""),
-    (train, "train", "rounds sample-size"),
+    (embed_text, "", "train test token-vectors text-network tokenizer text-encoder"),
+    (embed_images, "", "train test pictures image-network image-encoder"),
+    (import_vectors, "folder", "text-encoder image-encoder"),
+    (train, "train", "rounds sample-size text-encoder image-encoder"),
     (score, "test", ""),
     (train_tabular, "", "stop-words rounds depthwise"),
     (score_tabular, "", ""),
     (train_text, "train", "stop-words rounds brand"),
     (score_text, "test", ""),
-    (run, "train test", "pictures responses threads token-vectors text-network tokenizer image-network rounds"),
+    (
+        run,
+        "train test",
+        "pictures responses threads token-vectors text-network tokenizer image-network rounds "
+        "text-encoder image-encoder",
+    ),
     (query, "name", "data rounds"),
 )
 

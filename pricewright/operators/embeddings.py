@@ -3,7 +3,7 @@
 ``stores`` maps a model, ``image`` or ``text``, to a table with one ``embedding`` per ``split`` and ``sample_id``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,19 +43,20 @@ def attach_embeddings(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> D
     return attached
 
 
-def _wanted_vectors(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
-    return catalogs.select(*PRODUCT_KEY, F.explode(F.lit(list(stores))).alias("model")).distinct()
+def wanted_vectors(catalogs: DataFrame, models: Iterable[str]) -> DataFrame:
+    """One row per product and ``model``."""
+    return catalogs.select(*PRODUCT_KEY, F.explode(F.lit(list(models))).alias("model")).distinct()
 
 
 def pending_embeddings(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
     """The ``split``, ``model`` and ``sample_id`` of every vector that has no stored row yet."""
-    pending = absent_from(_wanted_vectors(catalogs, stores), stack_frames("model", stores), VECTOR_KEY)
+    pending = absent_from(wanted_vectors(catalogs, stores), stack_frames("model", stores), VECTOR_KEY)
     return pending.select("split", "model", "sample_id")
 
 
 def embedding_coverage(catalogs: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
     """Per split and model, the products by the state of their vector, and the vectors without a product."""
-    wanted = _wanted_vectors(catalogs, stores).withColumn("wanted", F.lit(True))
+    wanted = wanted_vectors(catalogs, stores).withColumn("wanted", F.lit(True))
     stored = stack_frames("model", stores).select(
         *VECTOR_KEY,
         F.lit(True).alias("stored"),

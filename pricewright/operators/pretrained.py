@@ -48,7 +48,7 @@ def _summed_states(session, windows: Sequence[Sequence[int]]) -> list[np.ndarray
 
 
 def text_network_encoder(
-    network: Network, tokenizer_json: str, max_tokens: int = 32_768, tokens_per_call: int = 2_048
+    name: str, network: Network, tokenizer_json: str, max_tokens: int = 32_768, tokens_per_call: int = 2_048
 ) -> Encoder:
     """The mean of a language model's ``last_hidden_state`` over all of a text's tokens, not scaled to unit length.
 
@@ -87,7 +87,7 @@ def text_network_encoder(
 
         return encode
 
-    return BatchEncoder(load, batch_size=256)
+    return BatchEncoder(name, load, batch_size=256)
 
 
 def _resampling_weights(source: int, target: int) -> np.ndarray:
@@ -98,6 +98,7 @@ def _resampling_weights(source: int, target: int) -> np.ndarray:
 
 
 def image_network_encoder(
+    name: str,
     network: Network,
     side: int = 224,
     means: Sequence[float] = IMAGENET_MEANS,
@@ -119,4 +120,4 @@ def image_network_encoder(
 
         return encode
 
-    return BatchEncoder(load, batch_size=16)
+    return BatchEncoder(name, load, batch_size=16)

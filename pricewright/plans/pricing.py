@@ -11,7 +11,7 @@ from pricewright.plans.multimodal import MULTIMODAL, model_path, score_catalog,
 from pricewright.plans.work_folder import WorkFolder
 from pricewright.sources.deliveries import REQUIRED_COLUMNS
 from pricewright.sources.stores import vectors_by_model
-from pricewright.sources.tables import TEST, require_columns, stack_splits
+from pricewright.sources.tables import IMAGE, TEST, TEXT, require_columns, stack_splits
 from pricewright.sources.transports import Transport
 
 
@@ -38,8 +38,10 @@ def price_catalog(
     downloads = download_pictures(catalogs, pictures, transport, reports)
     texts = embed_texts(catalogs, vectors, text_encoder, reports)
     images = embed_pictures(catalogs, pictures.finished(), vectors, image_encoder, reports)
-    stores = vectors_by_model(vectors)
+    encoders = {TEXT: text_encoder.name, IMAGE: image_encoder.name}
+    stores = vectors_by_model(vectors, encoders)
     train_multimodal(labelled, stores, work_dir, settings)
+    work.note_model_encoders(encoders)
     prices = score_catalog(model_path(work_dir), unlabelled, stores, work_dir)
 
     is_encoded = F.col("status") != "error"

@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import sound_vector
 from pricewright.operators import embeddings
-from pricewright.operators.encoders import TokenMeanEncoder, colour_histogram_encoder
+from pricewright.operators.encoders import Encoder, TokenMeanEncoder, colour_histogram_encoder
 from pricewright.plans import encoding
 from pricewright.queries import sql_parts as sql
 from pricewright.runtime.storage import join_path, scratch_folder
 from pricewright.sources.deliveries import good_records
-from pricewright.sources.stores import read_failed_ids, vector_store
-from pricewright.sources.tables import PRODUCT_KEY, TEXT, DataFolder, model_width, stack_frames
+from pricewright.sources.stores import ResultStore, read_failed_ids, vector_store
+from pricewright.sources.tables import IMAGE, PRODUCT_KEY, TEXT, DataFolder, model_width, stack_frames
+
+
+def continued_store(data: DataFolder, folder: str) -> tuple[ResultStore, dict[str, Encoder]]:
+    """A writable copy of the folder's vector stores, and the two built-in encoders, which count as their own."""
+    encoders = {TEXT: TokenMeanEncoder(data.table("token_vectors")), IMAGE: colour_histogram_encoder()}
+    names = {model: encoder.name for model, encoder in encoders.items()}
+    return vector_store(data.spark, join_path(folder, "vectors"), data.vector_stores(), names), encoders
 
 
 def _embed_texts(data: DataFolder, folder: str) -> DataFrame:
-    store = vector_store(data.spark, join_path(folder, "vectors"), data.vector_stores())
-    return encoding.embed_texts(data.catalogs(), store, TokenMeanEncoder(data.table("token_vectors")), folder)
+    store, encoders = continued_store(data, folder)
+    return encoding.embed_texts(data.catalogs(), store, encoders[TEXT], folder)
 
 
 def embed_text_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def failed_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the text encoding job, and return its written list of failed ids: the pending products with blank text."""
     folder = scratch_folder(spark, "encoding")
     _embed_texts(DataFolder(spark, data_dir), folder)
-    return read_failed_ids(spark, encoding.failed_ids_path(folder, TEXT))
+    return read_failed_ids(spark, encoding.failed_ids_path(folder, TEXT, TokenMeanEncoder.name))
 
 
 FAILED_TEXT_IDS_SQL = f"""
@@ -67,12 +74,29 @@ WHERE {sql.blank("catalog_content")}
 def embed_images_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product without a stored vector its picture's colour histogram, and return every product's status."""
     data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "encoding")
-    store = vector_store(spark, join_path(folder, "vectors"), data.vector_stores())
-    files, encoder = data.table("image_files"), colour_histogram_encoder()
-    statuses = encoding.embed_pictures(data.catalogs(), files, store, encoder, folder)
+    store, encoders = continued_store(data, folder)
+    statuses = encoding.embed_pictures(data.catalogs(), data.table("image_files"), store, encoders[IMAGE], folder)
     return statuses.select("split", "sample_id", "status", "embedding")
 
 
+def switch_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every product afresh with second encoders, and return the store with both generations side by side."""
+    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "encoding")
+    first_names = {model: f"{model}_v1" for model in (TEXT, IMAGE)}
+    store = vector_store(spark, join_path(folder, "vectors"), data.vector_stores(), first_names)
+    catalogs, files = data.catalogs(), data.table("image_files")
+    encoding.embed_texts(catalogs, store, TokenMeanEncoder(data.table("token_vectors"), "text_v2"), folder)
+    encoding.embed_pictures(catalogs, files, store, colour_histogram_encoder("image_v2"), folder)
+    return store.finished().select("split", "model", "encoder", "sample_id", "embedding")
+
+
+def refresh_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the vectors after the deliveries, and return each product's vectors with what happened to them."""
+    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "encoding")
+    records, files = good_records(data.table("catalog_deliveries")), data.table("image_files")
+    return encoding.refresh_vectors(data.catalogs(), records, files, *continued_store(data, folder), folder)
+
+
 def vector_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the loose vector files into a store of fixed width, and return each with how it had to be fitted."""
     store = vector_store(spark, scratch_folder(spark, "vectors"))

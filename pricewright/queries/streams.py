@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.encoders import TokenMeanEncoder
 from pricewright.plans.multimodal import model_path
 from pricewright.queries import sql_parts as sql
-from pricewright.queries.embeddings import EMBED_TEXT_INCREMENTAL_SQL
+from pricewright.queries.embeddings import EMBED_TEXT_INCREMENTAL_SQL, continued_store
 from pricewright.queries.training import train_main_model
 from pricewright.runtime.storage import join_path, scratch_folder
-from pricewright.sources.stores import picture_store, vector_store
+from pricewright.sources.stores import picture_store
 from pricewright.sources.tables import TEST, TRAIN, DataFolder
 from pricewright.sources.transports import RecordedTransport
 from pricewright.streaming import catalog, listings, monitors
@@ -77,9 +76,8 @@ def stream_fetch_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode unlabelled listings as they stream in, and return the vectors that were new."""
     data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
-    store = vector_store(spark, join_path(folder, "vectors"), data.vector_stores())
-    encoder = TokenMeanEncoder(data.table("token_vectors"))
-    added = listings.text_vectors(data.stream("catalog_test"), TEST, store, encoder, folder).drain()
+    store, encoders = continued_store(data, folder)
+    added = listings.text_vectors(data.stream("catalog_test"), TEST, store, encoders[TEXT], folder).drain()
     return added.select("sample_id", F.col("source_length").alias("n_tokens"), "embedding")
 
 

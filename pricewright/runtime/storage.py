@@ -4,7 +4,8 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
@@ -14,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITE_MARKERS = ("_SUCCESS", "_temporary", ".spark-staging")
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class StoredFile(NamedTuple):
     path: str
@@ -120,15 +123,30 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder below the shared one. It lasts until the application ends."""
+def _new_folder(spark: SparkSession, purpose: str, owner: ExitStack | None) -> str:
     folder = join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
     file_system, own_folder = _resolve(spark, folder)
     file_system.mkdirs(own_folder)
     file_system.deleteOnExit(own_folder)
+    if owner:
+        owner.callback(file_system.cancelDeleteOnExit, own_folder)
+        owner.callback(file_system.delete, own_folder, True)
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder below the shared one. It lasts until its ``scratch_scope`` or the application ends."""
+    return _new_folder(spark, purpose, _open_scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """The scratch folders that this thread makes within the block go when it ends, so that a stream leaves none."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     path = join_path(folder, "rows")
     frame.write.parquet(path)
@@ -145,14 +163,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """As ``materialize``, but the new scratch folder goes when the block ends, so that a long stream leaves none."""
-    folder = scratch_folder(frame.sparkSession, purpose)
-    file_system, own_folder = _resolve(frame.sparkSession, folder)
-    try:
-        yield _write_and_read(frame, folder)
-    finally:
-        file_system.delete(own_folder, True)
-        file_system.cancelDeleteOnExit(own_folder)
+    """As ``materialize``, but the new scratch folder goes when the block ends."""
+    with ExitStack() as block:
+        yield _write_and_read(frame, _new_folder(frame.sparkSession, purpose, block))
 
 
 @contextmanager

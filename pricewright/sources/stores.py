@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,9 @@ from pricewright.runtime.joins import absent_from, wide_absent_from
 from pricewright.runtime.storage import child_names, exists, is_complete, join_path, replaceable
 from pricewright.sources.tables import FILE_KEY, VECTOR_KEY, VECTOR_WIDTHS, stack_frames
 
+# The encoder's name for vectors that come from elsewhere, unless the caller knows a better one.
+UNKNOWN_ENCODER = "unknown"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -50,7 +53,7 @@ class ResultStore:
 
     A run writes successes and failures in one pass, below ``state=done`` and ``state=failed``. Reports then read what
     was written instead of doing the work again. ``earlier`` holds read-only results: the store acts as a writable
-    copy of them without moving their bytes.
+    copy of them without moving their bytes. A result is withdrawn by a row below ``state=retired``, never deleted.
     """
 
     def __init__(
@@ -68,13 +71,13 @@ class ResultStore:
 
     def added(self) -> DataFrame:
         """The successful results that runs have written here."""
-        return self._table.read().where(F.col("state") == "done").drop("state", "error")
+        return self._in_use(self._in_state("done").drop("error"))
 
     def finished(self) -> DataFrame:
         """All results, the earlier ones included."""
         if self._earlier is None:
             return self.added()
-        return self.added().unionByName(self._earlier, allowMissingColumns=True)
+        return self._in_use(self._in_state("done").drop("error").unionByName(self._earlier, allowMissingColumns=True))
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """The rows, at most one per key, that have no result yet."""
@@ -98,7 +101,24 @@ class ResultStore:
 
     def unresolved_failures(self) -> DataFrame:
         """The keys that failed in some run and have not succeeded since."""
-        return self.pending(self._table.read().where(F.col("state") == "failed").select(*self._table.key).distinct())
+        return self.pending(self._in_state("failed").select(*self._table.key).distinct())
+
+    def retire(self, results: DataFrame) -> None:
+        """Withdraw results, each named by its key and ``modified_at``. Their keys are pending again."""
+        self._table.append(results.withColumns({"state": F.lit("retired"), "run_id": F.lit(None).cast("string")}))
+
+    def retired(self) -> DataFrame:
+        """The withdrawn results, with the columns that they were given to ``retire`` with."""
+        return self._in_state("retired")
+
+    def _in_state(self, state: str) -> DataFrame:
+        return self._table.read().where(F.col("state") == state).drop("state")
+
+    def _in_use(self, results: DataFrame) -> DataFrame:
+        if not exists(self._table.spark, join_path(self._table.path, "state=retired")):
+            return results
+        version = F.struct(*self._table.key, "modified_at")
+        return results.join(self.retired().select(version.alias("retired")), version == F.col("retired"), "left_anti")
 
 
 def picture_store(spark: SparkSession, path: str, earlier: DataFrame | None = None) -> ResultStore:
@@ -107,24 +127,52 @@ def picture_store(spark: SparkSession, path: str, earlier: DataFrame | None = No
     return ResultStore(spark, path, f"{schema}, status_code int", FILE_KEY, ["split"], earlier)
 
 
-def vector_store(spark: SparkSession, path: str, earlier: Mapping[str, DataFrame] | None = None) -> ResultStore:
-    """Vectors, one per ``split``, ``model`` and ``sample_id``. ``earlier`` maps a model to its existing vectors.
+def encoder_of_model(encoders: Mapping[str, str] | None) -> Column:
+    """The encoder's name for each row's ``model``, from a mapping of models to names."""
+    named = (F.when(F.col("model") == model, name) for model, name in (encoders or {}).items())
+    return F.coalesce(*named, F.lit(UNKNOWN_ENCODER))
 
-    ``source_length`` counts the tokens, pixels or values that a vector was made from, ``file_name`` names its picture,
-    and ``origin`` says whether it came from an ``encoder``, a loose ``file`` or another ``store``.
+
+def vector_store(
+    spark: SparkSession,
+    path: str,
+    earlier: Mapping[str, DataFrame] | None = None,
+    earlier_encoders: Mapping[str, str] | None = None,
+) -> ResultStore:
+    """Vectors, one per ``split``, ``model``, ``encoder`` and ``sample_id``.
+
+    ``earlier`` maps a model to its existing vectors, and ``earlier_encoders`` to the name of the encoder that made
+    them. ``source_length`` counts the tokens, pixels or values that a vector was made from, ``file_name`` names its
+    picture, and ``origin`` says whether it came from an ``encoder``, a loose ``file`` or another ``store``.
     """
     schema = (
-        "split string, model string, sample_id long, embedding array<float>, source_length int, file_name string, "
-        "origin string"
+        "split string, model string, encoder string, sample_id long, embedding array<float>, source_length int, "
+        "file_name string, origin string"
     )
-    stacked = stack_frames("model", earlier) if earlier else None
-    return ResultStore(spark, path, schema, VECTOR_KEY, ["split", "model"], stacked)
+    encoder = encoder_of_model(earlier_encoders)
+    named = stack_frames("model", earlier).withColumn("encoder", encoder) if earlier else None
+    return ResultStore(spark, path, schema, [*VECTOR_KEY, "encoder"], ["split", "model", "encoder"], named)
+
+
+def chosen_encoders(store: ResultStore, named: Mapping[str, str] | None = None) -> dict[str, str]:
+    """One encoder per model: the named one, or else the only one that has vectors. Anything else is an error."""
+    stored, chosen = store.finished().select("model", "encoder").distinct().collect(), dict(named or {})
+    for model in VECTOR_WIDTHS:
+        names = sorted(row.encoder for row in stored if row.model == model)
+        is_clear = chosen[model] in names if model in chosen else len(names) <= 1
+        if not is_clear:
+            raise ValueError(f"The store has {model} vectors of the encoders {names}; name one of them.")
+        chosen.setdefault(model, names[0] if names else UNKNOWN_ENCODER)
+    return chosen
 
 
-def vectors_by_model(store: ResultStore) -> dict[str, DataFrame]:
-    """A vector store's contents in the form that training and scoring take."""
+def vectors_by_model(store: ResultStore, encoders: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The vectors of one encoder per model, in the form that training and scoring take."""
     vectors = store.finished()
-    return {model: vectors.where(F.col("model") == model).drop("model") for model in VECTOR_WIDTHS}
+    return {
+        model: vectors.where((F.col("model") == model) & (F.col("encoder") == encoders[model])).drop("model")
+        for model in VECTOR_WIDTHS
+    }
 
 
 def write_failed_ids(failures: DataFrame, path: str) -> None:

@@ -16,8 +16,8 @@ from pricewright.plans.encoding import encode_pending_texts, failed_ids_path
 from pricewright.plans.multimodal import predict_prices
 from pricewright.runtime.storage import join_path
 from pricewright.sources.csv_files import PRICES_SCHEMA
-from pricewright.sources.stores import AppendTable, ResultStore, write_failed_ids
-from pricewright.sources.tables import TEXT
+from pricewright.sources.stores import AppendTable, ResultStore, read_failed_ids, write_failed_ids
+from pricewright.sources.tables import PRODUCT_KEY, TEXT
 from pricewright.sources.transports import Transport
 from pricewright.streaming.runner import StreamJob, per_batch
 
@@ -40,15 +40,30 @@ def picture_downloads(
 
 
 def text_vectors(listings: DataFrame, split: str, store: ResultStore, encoder: Encoder, folder: str) -> StreamJob:
-    """Encode the listings without a vector and keep the list of failed ids. The results are the added vectors."""
-    is_text = F.col("model") == TEXT
+    """Encode the listings without a vector and keep the list of failed ids. The results are the added vectors.
+
+    The list is drawn up from the store after every start, since a stop may have come between a batch and its entry.
+    After that it is rewritten only by a batch that adds an id to it or takes one off.
+    """
+    spark, list_path = listings.sparkSession, failed_ids_path(folder, TEXT, encoder.name)
+    is_own = (F.col("model") == TEXT) & (F.col("encoder") == encoder.name)
+    list_is_current = False
+
+    def changes_list(outcomes: DataFrame) -> bool:
+        listed = read_failed_ids(spark, list_path).withColumn("is_listed", F.lit(True))
+        compared = outcomes.select(*PRODUCT_KEY, "error").join(listed, PRODUCT_KEY, "left")
+        return not compared.where(F.col("error").isNull() != F.col("is_listed").isNull()).isEmpty()
 
     def encode(batch: DataFrame) -> None:
-        encode_pending_texts(batch, store, encoder)
-        write_failed_ids(store.unresolved_failures().where(is_text), failed_ids_path(folder, TEXT))
+        nonlocal list_is_current
+        was_current, list_is_current = list_is_current, False
+        outcomes = store.outcomes(encode_pending_texts(batch, store, encoder))
+        if not was_current or changes_list(outcomes):
+            write_failed_ids(store.unresolved_failures().where(is_own), list_path)
+        list_is_current = True
 
     texts = listings.select(F.lit(split).alias("split"), "sample_id", "catalog_content")
-    return StreamJob(listings.sparkSession, per_batch(texts, encode), folder, lambda: store.added().where(is_text))
+    return StreamJob(spark, per_batch(texts, encode), folder, lambda: store.added().where(is_own))
 
 
 def prices(listings: DataFrame, saved_model: str, stores: Mapping[str, DataFrame], folder: str) -> StreamJob:

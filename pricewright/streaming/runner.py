@@ -1,13 +1,14 @@
 """Starting streams, and the pieces that several of them share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pricewright.runtime.storage import join_path
+from pricewright.runtime.storage import join_path, scratch_scope
 
 # State is never expired, since repeats and late rows count however late they come. So it lives on disk rather than
 # on the heap, unless the session has made its own choice.
@@ -54,14 +55,25 @@ class StreamJob:
 
 def per_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Run a batch job on every micro-batch. The job must change nothing when a batch is replayed after a stop."""
-    return stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+
+    def run(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
+    return stream.writeStream.foreachBatch(run)
 
 
 def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one row per key for the stream's whole life.
 
-    A stream's de-duplication combines nothing before its shuffle. So copies are first dropped per input task, which
-    spreads a much-repeated key over many tasks.
+    A stream's de-duplication combines nothing before its shuffle. So each task first drops the copies within its own
+    Arrow batches, without any state, and a much-repeated key reaches the state store only once per batch.
     """
-    thinned = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([*key, "_task"])
-    return thinned.drop("_task").dropDuplicates(list(key))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({name: batch[name] for name in key}).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))

@@ -1,6 +1,7 @@
 """Encoders, and the jobs that fill the vector store."""
 
 import os
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,17 +10,19 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from pricewright.operators.encoders import BatchEncoder, TokenMeanEncoder, colour_histogram_encoder
+from pricewright.operators.encoders import BatchEncoder, TokenMeanEncoder
 from pricewright.operators.pretrained import image_network_encoder, text_network_encoder
 from pricewright.operators.products import distinct_products
 from pricewright.plans import encoding
 from pricewright.queries import embeddings
-from pricewright.sources.stores import read_failed_ids, vector_store
-from pricewright.sources.tables import VECTOR_WIDTHS
+from pricewright.sources.deliveries import RECORD_SCHEMA
+from pricewright.sources.stores import chosen_encoders, read_failed_ids, vector_store, vectors_by_model
+from pricewright.sources.tables import SCHEMAS, VECTOR_WIDTHS
 from pricewright.sources.vector_files import read_vector_folder
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, table_rows
 from tests.expected import fitted, merged_catalog, sound, stored_vectors
 from tests.files import npy_bytes, random_png
+from tests.shop import write_tables
 
 TEXTS = "split string, sample_id long, catalog_content string"
 
@@ -45,22 +48,23 @@ def test_pictures_become_colour_histograms(spark, shop, shop_dir):
 
 
 def test_a_second_picture_run_retries_only_the_errors(spark, shop, data, tmp_path, no_broadcasts):
-    store, expected = vector_store(spark, str(tmp_path / "store"), data.vector_stores()), _picture_outcomes(shop)
-    job = data.catalogs(), data.table("image_files"), store, colour_histogram_encoder(), str(tmp_path)
+    (store, encoders), expected = embeddings.continued_store(data, str(tmp_path)), _picture_outcomes(shop)
+    job = data.catalogs(), data.table("image_files"), store, encoders["image"], str(tmp_path)
     assert_rows(encoding.embed_pictures(*job).select("split", "sample_id", "status", "embedding"), expected)
     again = encoding.embed_pictures(*job).select("split", "sample_id", "status")
     assert_rows(again, [(*row[:2], "error" if row[2] == "error" else "exists") for row in expected])
     assert_rows(store.added().select("split", "sample_id"), [row[:2] for row in expected if row[2] == "ok"])
-    failed = read_failed_ids(spark, encoding.failed_ids_path(str(tmp_path), "image"))
+    failed = read_failed_ids(spark, encoding.failed_ids_path(str(tmp_path), "image", encoders["image"].name))
     assert_rows(failed, [row[:2] for row in expected if row[2] == "error"])
 
 
 def test_a_bad_text_fails_alone_and_is_retried(spark, make_frame, tmp_path):
     catalog = make_frame([("train", n, text) for n, text in enumerate(["4", "5", "six", None, "7", " "])], TEXTS)
-    store, failed_ids = vector_store(spark, str(tmp_path / "store")), encoding.failed_ids_path(str(tmp_path), "text")
+    store = vector_store(spark, str(tmp_path / "store"))
+    failed_ids = encoding.failed_ids_path(str(tmp_path), "text", "numbers")
 
     def run(read_number) -> list[str]:
-        encoder = BatchEncoder(lambda: lambda texts: [([read_number(text)], 1) for text in texts])
+        encoder = BatchEncoder("numbers", lambda: lambda texts: [([read_number(text)], 1) for text in texts])
         return [row.status for row in sorted(encoding.embed_texts(catalog, store, encoder, str(tmp_path)).collect())]
 
     assert run(float) == ["ok", "ok", "error", "error", "ok", "error"]
@@ -70,12 +74,75 @@ def test_a_bad_text_fails_alone_and_is_retried(spark, make_frame, tmp_path):
     assert_rows(store.finished().select("sample_id", "embedding"), [(0, [4.0]), (1, [5.0]), (2, [3.0]), (4, [7.0])])
 
 
+def _lengths(name: str, factor: float = 1.0) -> BatchEncoder:
+    return BatchEncoder(name, lambda: lambda inputs: [([factor * len(value)], 1) for value in inputs])
+
+
+def test_a_second_encoder_neither_reuses_nor_mixes_with_the_first(spark, make_frame, tmp_path):
+    catalog = make_frame([("train", 1, "a"), ("train", 2, "bb")], TEXTS)
+    store = vector_store(spark, str(tmp_path / "store"))
+    encoding.embed_texts(catalog, store, _lengths("small"), str(tmp_path))
+    assert chosen_encoders(store)["text"] == "small"
+
+    statuses = encoding.embed_texts(catalog.where("sample_id = 1"), store, _lengths("lab/large", 10), str(tmp_path))
+    assert [row.status for row in statuses.collect()] == ["ok"]
+    for named in ({}, {"text": "medium"}):
+        with pytest.raises(ValueError, match="lab/large.*small"):
+            chosen_encoders(store, named)
+    for name, expected in {"small": [(1, [1.0]), (2, [2.0])], "lab/large": [(1, [10.0])]}.items():
+        vectors = vectors_by_model(store, chosen_encoders(store, {"text": name}))
+        assert_rows(vectors["text"].select("sample_id", "embedding"), expected)
+
+
+def test_switching_encoders_keeps_the_old_vectors_and_makes_all_anew(spark, shop, shop_dir, tmp_path):
+    expected = [
+        (split, model, f"{model}_v1", sample_id, embedding)
+        for model in VECTOR_WIDTHS
+        for sample_id, split, embedding, _ in map(dict.values, table_rows(shop_dir, f"{model}_vectors"))
+    ]
+    empty_stores = write_tables(tmp_path, shop.tables | {"text_vectors": [], "image_vectors": []})
+    for model, job in {"text": embeddings.embed_text_incremental, "image": embeddings.embed_images_incremental}.items():
+        made = job(spark, empty_stores).where("status = 'ok'").collect()
+        expected += [(row.split, model, f"{model}_v2", row.sample_id, row.embedding) for row in made]
+    assert sorted(map(repr, rows_of(embeddings.switch_encoders(spark, shop_dir)))) == sorted(map(repr, expected))
+
+
+def test_a_refresh_touches_only_changed_and_missing_vectors(spark, make_frame, tmp_path):
+    made, delivered = datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 3, 2, tzinfo=UTC)
+    listings = [("test", n, "old", "x/a", None) for n in (1, 2, 3)]
+    catalog = make_frame(listings, f"{TEXTS}, image_link string, price double")
+    changes = [(2, "newer", "x/gone"), (3, " ", "x/b"), (4, "new one", None)]
+    records = make_frame([("a.csv", n, delivered, "test", n, *fields, None) for n, *fields in changes], RECORD_SCHEMA)
+    files = make_frame([("test", "a", b"1"), ("test", "b", b"22")], "split string, file_name string, content binary")
+    vectors = make_frame([(n, "test", None if n == 1 else [9.0], made) for n in (1, 2, 3, 8)], SCHEMAS["text_vectors"])
+    store = vector_store(
+        spark, str(tmp_path / "store"), dict.fromkeys(VECTOR_WIDTHS, vectors), dict.fromkeys(VECTOR_WIDTHS, "own")
+    )
+    job = catalog, records, files, store, dict.fromkeys(VECTOR_WIDTHS, _lengths("own")), str(tmp_path)
+    expected = [("text", 1, "kept", None), ("text", 2, "replaced", [5.0]), ("text", 3, "removed", None)]
+    expected += [("text", 4, "added", [7.0]), ("image", 1, "kept", None), ("image", 2, "removed", None)]
+    expected += [("image", 3, "replaced", [2.0]), ("image", 4, "failed", None)]
+    assert_rows(encoding.refresh_vectors(*job).drop("split"), expected)
+
+    again = [(*row[:2], "failed" if row[2] in ("removed", "failed") else "kept", row[3]) for row in expected]
+    assert_rows(encoding.refresh_vectors(*job).drop("split"), again)
+    stored = [*(row[:2] for row in again if row[2] == "kept"), ("text", 8), ("image", 8)]
+    assert_rows(store.finished().select("model", "sample_id"), stored)
+
+
+def test_the_refresh_query_renews_exactly_the_stale_vectors(spark, shop, shop_dir):
+    refreshed = embeddings.refresh_embeddings(spark, shop_dir)
+    assert refreshed.count() == len(VECTOR_WIDTHS) * len(merged_catalog(shop))
+    renewed = refreshed.where(F.col("outcome").isin("replaced", "removed")).select("split", "model", "sample_id")
+    assert_rows(renewed, [row[:3] for row in rows_of(embeddings.stale_embeddings(spark, shop_dir))])
+
+
 def test_a_job_that_dies_keeps_the_work_of_its_finished_tasks(spark, tmp_path):
     # With more tasks than cores, some have finished by the time that the last one starts and fails.
     n_tasks = 3 * spark.sparkContext.defaultParallelism
     store = vector_store(spark, str(tmp_path))
     labels = {"split": F.lit("train"), "model": F.lit("text"), "error": F.lit(None).cast("string")}
-    rows = spark.range(0, n_tasks, 1, n_tasks).toDF("sample_id").withColumns(labels)
+    rows = spark.range(0, n_tasks, 1, n_tasks).toDF("sample_id").withColumns({**labels, "encoder": F.lit("any")})
     with pytest.raises(Exception, match="executor lost"):
         store.record(rows.where(F.assert_true(F.col("sample_id") < n_tasks - 1, "executor lost").isNull()))
     assert 0 < store.finished().count() < n_tasks
@@ -91,7 +158,7 @@ def test_a_worker_that_dies_in_mid_task_loses_and_doubles_nothing(spark, make_fr
 
     catalog = make_frame([("train", number, str(number)) for number in range(300)], TEXTS)
     store = vector_store(spark, str(tmp_path))
-    encoding.encode_pending_texts(catalog, store, BatchEncoder(lambda: encode))
+    encoding.encode_pending_texts(catalog, store, BatchEncoder("numbers", lambda: encode))
     assert_rows(store.finished().select("sample_id", "embedding"), [(n, [float(n)]) for n in range(300)])
     assert store.finished().where("sample_id = 250").first().source_length == 1
 
@@ -117,7 +184,8 @@ def test_a_language_network_pools_whole_texts_without_padding(make_frame):
         return [np.stack([ids + 10.0, feed["attention_mask"]], axis=-1)]
 
     ports = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
-    encoder = text_network_encoder(lambda: SimpleNamespace(run=run, get_inputs=lambda: ports), tokenizer.to_str(), 4)
+    session = SimpleNamespace(run=run, get_inputs=lambda: ports)
+    encoder = text_network_encoder("sums", lambda: session, tokenizer.to_str(), 4)
     texts = make_frame([(1, "b"), (2, "a a a a a a b"), (3, " ")], "id int, text string").coalesce(1)
     assert_rows(
         encoder(texts, "text"),
@@ -130,7 +198,7 @@ def test_a_vision_network_gets_normalised_squares(make_frame):
         assert feed["pixel_values"].shape[1:] == (3, 220, 220)
         return [feed["pixel_values"].mean(axis=(2, 3))]
 
-    encoder = image_network_encoder(lambda: SimpleNamespace(run=run), 220, means=[0.5] * 3, deviations=[0.25] * 3)
+    encoder = image_network_encoder("means", lambda: SimpleNamespace(run=run), 220, [0.5] * 3, [0.25] * 3)
     pictures = [random_png(np.random.default_rng(seed)) for seed in range(5)]
     files = make_frame(enumerate([*(content for content, _ in pictures), b"no picture"]), "id int, content binary")
     *encoded, broken = sorted(encoder(files.coalesce(1), "content").collect())

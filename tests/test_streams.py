@@ -15,12 +15,13 @@ from pricewright.plans.encoding import failed_ids_path
 from pricewright.plans.multimodal import predict_prices
 from pricewright.queries import embeddings, streams
 from pricewright.queries import sql_parts as sql
+from pricewright.runtime.storage import shared_folder
 from pricewright.sources.deliveries import RECORD_SCHEMA
-from pricewright.sources.stores import picture_store, read_failed_ids, vector_store
+from pricewright.sources.stores import picture_store, read_failed_ids, vector_store, write_failed_ids
 from pricewright.sources.tables import DataFolder
 from pricewright.sources.transports import RecordedTransport
 from pricewright.streaming import catalog, listings, monitors
-from pricewright.streaming.runner import StreamJob
+from pricewright.streaming.runner import StreamJob, first_copies
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.expected import delivered_records, merged_catalog
 from tests.shop import ROUNDS, write_table
@@ -97,15 +98,41 @@ def test_picture_downloads(spark, interrupted, data, tmp_path):
 
 
 def test_text_vectors(spark, interrupted, data, tmp_path):
-    store = vector_store(spark, str(tmp_path / "store"), data.vector_stores())
-    encoder = TokenMeanEncoder(data.table("token_vectors"))
+    store, encoders = embeddings.continued_store(data, str(tmp_path))
+    encoder = encoders["text"]
     added = interrupted("catalog_test", lambda rows, to: listings.text_vectors(rows, "test", store, encoder, to))
     expected = sql_rows(streams.STREAM_EMBED_TEXT_SQL, data.path)
     assert_rows(added.select("sample_id", "source_length", "embedding"), expected)
-    failed = read_failed_ids(spark, failed_ids_path(str(tmp_path / "job"), "text"))
+    failed = read_failed_ids(spark, failed_ids_path(str(tmp_path / "job"), "text", encoder.name))
     assert_matches_sql(failed, f"{embeddings.FAILED_TEXT_IDS_SQL} AND split = 'test'", data.path)
 
 
+def test_text_batches_leave_no_scratch_and_rewrite_the_list_only_on_change(
+    spark, data, tmp_path, no_broadcasts, monkeypatch
+):
+    inbox, rewrites = tmp_path / "catalog_test.parquet", []
+    inbox.mkdir()
+    monkeypatch.setattr(listings, "write_failed_ids", lambda *given: rewrites.append(write_failed_ids(*given)))
+    store, encoder = vector_store(spark, str(tmp_path / "store")), TokenMeanEncoder(data.table("token_vectors"))
+    stream = DataFolder(spark, str(tmp_path)).stream("catalog_test")
+    job = listings.text_vectors(stream, "test", store, encoder, str(tmp_path))
+    scratch, history = set(Path(shared_folder(spark)).iterdir()), []
+    for number, (sample_id, text) in enumerate([(1, "tea"), (2, "rice"), (3, " "), (3, " "), (3, "oil")]):
+        write_table(inbox / f"{number}.parquet", "catalog_test", [{"sample_id": sample_id, "catalog_content": text}])
+        job.drain()
+        history.append((len(rewrites), read_failed_ids(spark, failed_ids_path(tmp_path, "text", encoder.name)).count()))
+    assert history == [(1, 0), (1, 0), (2, 1), (2, 1), (3, 0)]
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+def test_first_copies_keep_one_state_store(spark, data, shop, tmp_path):
+    products = first_copies(data.stream("catalog_test").select("sample_id"), ["sample_id"])
+    query = StreamJob(spark, products.writeStream.format("noop"), str(tmp_path), None).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == sum(split == "test" for split, _ in shop.products)
+
+
 def test_prices(spark, interrupted, data, saved_main_model):
     stores = data.vector_stores()
     expected = rows_of(predict_prices(load_model(saved_main_model), data.table("catalog_test"), stores))
