@@ -67,8 +67,10 @@ def with_outcome(catalog: DataFrame, aliases: DataFrame, limits: Limits = Limits
 
 def clean_listings(catalog: DataFrame, aliases: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Parse labelled listings and keep the complete rows within the limits."""
-    rows = mark_missing(parse_listings(catalog, aliases))
-    for rule in cleaning_rules(limits).values():
+    rules = cleaning_rules(limits)
+    # The price needs no parsing, so its rule comes first and can reach the scan.
+    rows = mark_missing(parse_listings(catalog.where(rules.pop("price_range")), aliases))
+    for rule in rules.values():
         rows = rows.where(rule)
     return rows
 

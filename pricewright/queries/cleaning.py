@@ -176,8 +176,8 @@ BASELINE_TRAINING_ROWS_SQL = f"SELECT * FROM {sql.TRAINABLE}"
 def baseline_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same inputs for every distinct unlabelled product, gaps and all."""
     data = DataFolder(spark, data_dir)
-    parsed = cleaning.parse_listings(distinct_products(data.table("catalog_test")), data.table("unit_aliases"))
-    return cleaning.tabular_rows(cleaning.mark_missing(parsed)).drop("price")
+    parsed = cleaning.parse_listings(data.table("catalog_test"), data.table("unit_aliases"))
+    return distinct_products(cleaning.tabular_rows(cleaning.mark_missing(parsed)).drop("price"))
 
 
 BASELINE_SCORING_ROWS_SQL = f"SELECT DISTINCT * EXCLUDE (price) FROM {sql.tabular(sql.marked(sql.UNLABELLED))}"

@@ -9,12 +9,12 @@ from pricewright.functions.vectors import constant_array, stored_entries
 from pricewright.ml.scaling import MedianScaler
 from pricewright.ml.sparse import OneHot
 from pricewright.ml.stage import load_model, save_model
-from pricewright.operators.cleaning import clean_listings, trainable_rows
-from pricewright.operators.products import distinct_products
+from pricewright.operators.cleaning import clean_listings, mark_missing, parse_listings, trainable_rows
 from pricewright.operators.terms import stop_word_list, with_terms
 from pricewright.plans.tabular import feature_names, fit_tabular_features, text_weights
 from pricewright.queries import sql_parts as sql
 from pricewright.queries.cleaning import BASELINE_SCORING_ROWS_SQL, baseline_scoring_rows
+from pricewright.runtime.layout import spread
 from pricewright.runtime.storage import join_path, materialize, scratch_folder
 from pricewright.sources.tables import DataFolder, stack_splits
 
@@ -24,14 +24,24 @@ _UNITS = f"""(
 )"""
 
 
-def _cleaned_products(data: DataFolder) -> DataFrame:
-    return clean_listings(distinct_products(data.table("catalog_train")), data.table("unit_aliases"))
+def _trainable_products(data: DataFolder, *columns: str) -> DataFrame:
+    """Rows are parsed, filtered and narrowed first, so that dropping their copies shuffles no raw listing."""
+    catalog = data.table("catalog_train")
+    cleaned = clean_listings(spread(catalog), data.table("unit_aliases"))
+    return spread(trainable_rows(cleaned).select("sample_id", *columns).distinct(), part_of=catalog)
+
+
+def _field_of_products(data: DataFolder, field: str) -> tuple[DataFrame, DataFrame]:
+    """One parsed field of the distinct cleaned labelled products, and of all distinct unlabelled ones."""
+    labelled = clean_listings(data.table("catalog_train"), data.table("unit_aliases"))
+    unlabelled = mark_missing(parse_listings(data.table("catalog_test"), data.table("unit_aliases")))
+    return labelled.select("sample_id", field).distinct(), unlabelled.select("sample_id", field).distinct()
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word and word pair occurs in each training product's name and bullets."""
     data = DataFolder(spark, data_dir)
-    products, stop_words = trainable_rows(_cleaned_products(data)), stop_word_list(data.table("stop_words"))
+    products, stop_words = _trainable_products(data, "text"), stop_word_list(data.table("stop_words"))
     documents = with_terms(products, F.col("text"), stop_words, pairs=True)
     counts = documents.select("sample_id", F.explode("terms").alias("term")).groupBy("sample_id", "term").count()
     n_words = words_in_term(F.col("term")).alias("n_words")
@@ -47,7 +57,7 @@ FROM {sql.occurrences(_FITTED, pairs=True)} GROUP BY ALL
 def tfidf_bigram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weights of the training products' names and bullets, over 5,000 words and word pairs."""
     data = DataFolder(spark, data_dir)
-    products = materialize(trainable_rows(_cleaned_products(data)).select("sample_id", "text"), "products")
+    products = materialize(_trainable_products(data, "text"), "products")
     return text_weights(stop_word_list(data.table("stop_words"))).fit(products).weight_rows(products).drop("column_no")
 
 
@@ -58,8 +68,9 @@ WITH fitted AS {_FITTED} SELECT sample_id, term, weight FROM {sql.term_weights("
 
 def impute_scale_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled product's value, filled with the training median and standardised."""
-    scaler = MedianScaler("value").fit(_cleaned_products(DataFolder(spark, data_dir)))
-    scaled = scaler.transform(baseline_scoring_rows(spark, data_dir)).where(F.lit(scaler.is_fitted))
+    labelled, unlabelled = _field_of_products(DataFolder(spark, data_dir), "value")
+    scaler = MedianScaler("value").fit(labelled)
+    scaled = scaler.transform(unlabelled).where(F.lit(scaler.is_fitted))
     return scaled.select("sample_id", "was_missing", "filled_value", "scaled_value")
 
 
@@ -87,8 +98,8 @@ FROM {_scaled_values_sql(sql.products(sql.CLEANED), f"({BASELINE_SCORING_ROWS_SQ
 
 def one_hot_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled product's unit as indicators over the training units; an unseen unit sets none."""
-    encoder = OneHot("unit").fit(_cleaned_products(DataFolder(spark, data_dir)))
-    return encoder.transform(baseline_scoring_rows(spark, data_dir)).select(
+    labelled, unlabelled = _field_of_products(DataFolder(spark, data_dir), "unit")
+    return OneHot("unit").fit(labelled).transform(unlabelled).select(
         "sample_id",
         "unit",
         F.get(stored_entries(F.col("indicators")), 0)["column_no"].alias("category_no"),
@@ -109,7 +120,7 @@ FROM (
 def tabular_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named, non-zero cells of both catalogs under the saved and reloaded features; the value always has one."""
     data, path = DataFolder(spark, data_dir), join_path(scratch_folder(spark, "tabular"), "features")
-    fitted = materialize(trainable_rows(_cleaned_products(data)), "products")
+    fitted = materialize(_trainable_products(data, "text", "value", "unit"), "products")
     save_model(spark, fit_tabular_features(fitted, stop_word_list(data.table("stop_words"))), path)
     features = load_model(path)
     featured = features.transform(stack_splits(fitted, baseline_scoring_rows(spark, data_dir)))

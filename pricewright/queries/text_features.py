@@ -11,7 +11,7 @@ from pricewright.operators.terms import stop_word_list
 from pricewright.plans import sparse_text
 from pricewright.plans.sparse_text import WORDS, WORDS_AND_BRAND, TextRecipe
 from pricewright.queries import sql_parts as sql
-from pricewright.runtime.storage import join_path, scratch_folder
+from pricewright.runtime.storage import join_path, materialize, scratch_folder
 from pricewright.sources.tables import DataFolder
 
 _LABELLED_TEXTS = sql.cleaned_texts(sql.products("catalog_train"))
@@ -37,7 +37,7 @@ TOP_TERMS_SQL = f"SELECT * FROM {sql.vocabulary(_LABELLED_TEXTS, 10_000, pairs=T
 def tfidf_unigram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weights of each labelled product's words, over a vocabulary of 5,000."""
     data = DataFolder(spark, data_dir)
-    documents = _documents(data, "catalog_train")
+    documents = materialize(_documents(data, "catalog_train"), "texts")
     return _learner(data, WORDS).fit(documents).weight_rows(documents).drop("column_no")
 
 

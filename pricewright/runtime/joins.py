@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import constant_array
-from pricewright.runtime.layout import estimated_bytes
+from pricewright.runtime.layout import estimated_bytes, unused_name
 from pricewright.runtime.storage import materialize
 
 ROWS_PER_TASK = 500_000
@@ -71,10 +71,12 @@ def lookup(
     if not salt_counts:
         return rows.join(table, keys, "left")
     n_salts = _salts_of_key(keys, salt_counts)
-    # A retried task has the same partition number, so each of its rows gets the same salt again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    # A retried task has the same number and rows, so each row gets the same salt again. Maps cannot be hashed.
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
+    salt = unused_name(rows, "salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_salts).cast("int"))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, salt], "left").drop(salt)
 
 
 def _salt_counts(rows: DataFrame, keys: list[str], rows_per_task: int) -> dict[int, int]:

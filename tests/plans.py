@@ -1,8 +1,12 @@
 """Looking at physical plans."""
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def physical_plan(frame: DataFrame) -> str:
@@ -13,6 +17,37 @@ def shuffles(frame: DataFrame) -> int:
     return len(re.findall(r"(?<!Broadcast)Exchange ", physical_plan(frame)))
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", frame._jdf.queryExecution().explainString(mode))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@contextmanager
+def watching_actions(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` every frame that is written or collected. A job's result alone may be a mere file scan."""
+
+    def watched(action: Callable) -> Callable:
+        def run(frame: DataFrame):
+            watch(frame)
+            return action(frame)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(watched(ClassicDataFrame.write.fget)))
+        for name in ("collect", "toArrow"):
+            patch.setattr(ClassicDataFrame, name, watched(getattr(ClassicDataFrame, name)))
+        yield
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[DataFrame]]:
+    frames = []
+    with watching_actions(frames.append):
+        yield frames
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """No pairing of all rows, no row-at-a-time Python and no window over a single partition."""
     plan = physical_plan(frame)

@@ -1,5 +1,6 @@
-"""Every query that has SQL gives the same columns and rows as DuckDB, by a plan that holds up on a cluster."""
+"""Every query that has SQL gives the same columns and rows as DuckDB, by plans that hold up on a cluster."""
 
+from collections.abc import Iterator
 from concurrent.futures import Future
 from importlib import import_module
 from pkgutil import iter_modules
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from pricewright import queries
 from tests.compare import assert_matches_sql
-from tests.plans import assert_scalable
+from tests.plans import assert_scalable, watching_actions
 from tests.shop import write_tables
 
 _MODULES = [import_module(f"{queries.__name__}.{module.name}") for module in iter_modules(queries.__path__)]
@@ -31,13 +32,11 @@ CASES = [
 
 def check(name: str, spark: SparkSession, data_dir: str) -> None:
     query, statement = STATED[name]
-    result = query(spark, data_dir)
-    assert_scalable(result)
-    assert_matches_sql(result, statement, data_dir)
+    assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, pool, shop_dir, sample_dir, tmp_path_factory) -> dict[tuple[str, str], Future]:
+def checks(request, spark, pool, shop_dir, sample_dir, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
     def catalogs_of(rows: list[dict]) -> str:
         return write_tables(tmp_path_factory.mktemp("tables"), {"catalog_train": rows, "catalog_test": rows})
 
@@ -54,7 +53,8 @@ def checks(request, spark, pool, shop_dir, sample_dir, tmp_path_factory) -> dict
     }
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["tables"], case["name"]) for case in selected]
-    return {(tables, name): pool.submit(check, name, *inputs[tables]) for tables, name in cases}
+    with watching_actions(assert_scalable):
+        yield {(tables, name): pool.submit(check, name, *inputs[tables]) for tables, name in cases}
 
 
 @pytest.mark.parametrize("tables, name", CASES)

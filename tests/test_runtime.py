@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.operators.cleaning import clean_listings
-from pricewright.queries import evaluation, pictures
+from pricewright.queries import evaluation, pictures, tabular_features
 from pricewright.runtime.joins import absent_from, lookup, prefilter, wide_absent_from
 from pricewright.runtime.layout import collect_bounded, distinct_by, spread
 from pricewright.runtime.storage import CHECKPOINT_SETTING, materialize, shared_folder, temporary_table
 from pricewright.sources.csv_files import write_csv
 from tests.compare import assert_rows
-from tests.plans import physical_plan, shuffles
+from tests.plans import physical_plan, recorded_plans, shuffled_columns, shuffles
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
@@ -51,9 +51,10 @@ def test_an_overwrite_refuses_a_folder_with_other_files(spark, tmp_path: Path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_lookup_splits_hot_and_null_keys_and_loses_no_row(spark, no_broadcasts):
+@pytest.mark.parametrize("n_partitions", [1, 30])
+def test_lookup_splits_hot_and_null_keys_and_loses_no_row(spark, no_broadcasts, n_partitions):
     kind = F.col("id") % 3
-    rows = spark.range(0, 9_000, 1, 30).withColumn("key", F.when(kind == 0, 0).when(kind == 1, F.col("id")))
+    rows = spark.range(0, 9_000, 1, n_partitions).withColumn("key", F.when(kind == 0, 0).when(kind == 1, F.col("id")))
     table = spark.range(0, 5_000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("found"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -110,6 +111,16 @@ def test_cleaning_parses_once_in_the_jvm_without_a_shuffle(data):
     assert not any(unwanted in plan for unwanted in ("Python", "Bullet Point", "image_link"))
 
 
+@pytest.mark.parametrize("query", [tabular_features.one_hot_unit, tabular_features.impute_scale_value])
+def test_one_field_is_parsed_and_filtered_before_any_shuffle(spark, shop_dir, query):
+    with recorded_plans() as frames:
+        query(spark, shop_dir).collect()
+    assert "catalog_content" not in set().union(*map(shuffled_columns, frames))
+    assert any("sample_id" in shuffled_columns(frame) for frame in frames)
+    scans = [line for frame in frames for line in physical_plan(frame).splitlines() if "price:double" in line]
+    assert scans and all("GreaterThanOrEqual(price,0.0)" in line for line in scans)
+
+
 def test_link_jobs_read_neither_text_nor_picture_bytes(spark, shop_dir):
     assert "content" not in physical_plan(pictures.pending_downloads(spark, shop_dir))
 
