@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -161,6 +161,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
+def materialize_steps(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``steps`` returns, and free the scratch tables and shuffle files that led to it."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope(), releasing_shuffles(spark):
+        return _write_and_read(steps(), folder)
+
+
 @contextmanager
 def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """As ``materialize``, but the new scratch folder goes when the block ends."""
