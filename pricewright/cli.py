@@ -19,10 +19,11 @@ from pricewright.ml.price_model import TrainedModel
 from pricewright.ml.stage import save_model
 from pricewright.operators.encoders import Encoder, TokenMeanEncoder, colour_histogram_encoder
 from pricewright.operators.pretrained import image_network_encoder, onnx_network, text_network_encoder
+from pricewright.operators.sampling import SEED
 from pricewright.operators.terms import stop_word_list
-from pricewright.plans import encoding, multimodal, sparse_text, tabular
+from pricewright.plans import comparison, encoding, multimodal, sparse_text, tabular
 from pricewright.plans.cleaning import clean_catalogs, cleaned_path, write_plot_data
-from pricewright.plans.download import LENIENT, STRICT, download_pictures, download_tallies
+from pricewright.plans.download import LENIENT, STRICT, download_pictures, download_tallies, repair_pictures
 from pricewright.plans.ingest import DeliveryArchive, upsert_catalog
 from pricewright.plans.pricing import price_catalog
 from pricewright.plans.work_folder import WorkFolder
@@ -127,6 +128,14 @@ def fetch(work: WorkFolder, args: Namespace) -> None:
     statuses.groupBy("split").agg(*download_tallies()).show()
 
 
+def repair(work: WorkFolder, args: Namespace) -> None:
+    """Set broken pictures aside and download them again."""
+    spark = work.spark
+    store = work.pictures(_earlier_pictures(spark, args))
+    report = repair_pictures(_catalogs(spark, args), store, _transport(spark, args))
+    write_report(report, join_path(work.reports, "repairs")).groupBy("finding", "outcome").count().show()
+
+
 def embed_text(work: WorkFolder, args: Namespace) -> None:
     """Encode the listings that have no text vector yet."""
     catalogs, encoder = _catalogs(work.spark, args), _text_encoder(work.spark, args)
@@ -139,6 +148,16 @@ def embed_images(work: WorkFolder, args: Namespace) -> None:
     _show_statuses(encoding.embed_pictures(catalogs, files, work.vectors(), _image_encoder(args), work.reports))
 
 
+def refresh(work: WorkFolder, args: Namespace) -> None:
+    """Encode again the listings and pictures that the loaded deliveries changed, and encode the new ones."""
+    spark = work.spark
+    records = DeliveryArchive(spark, join_path(work.path, "deliveries")).records()
+    files = work.pictures(_earlier_pictures(spark, args)).finished()
+    encoders = {TEXT: _text_encoder(spark, args), IMAGE: _image_encoder(args)}
+    refreshed = encoding.refresh_vectors(_catalogs(spark, args), records, files, work.vectors(), encoders, work.reports)
+    _show_statuses(refreshed.withColumnRenamed("outcome", "status"))
+
+
 def import_vectors(work: WorkFolder, args: Namespace) -> None:
     """Add the vectors at SPLIT/MODEL/ID.npy below a folder to the store."""
     files = read_vector_folder(work.spark, args.folder)
@@ -155,6 +174,15 @@ def train(work: WorkFolder, args: Namespace) -> None:
     _log_run(work, "multimodal", trained, smape=smape)
 
 
+def cross_validate(work: WorkFolder, args: Namespace) -> None:
+    """Train the main model once per fold, and price each labelled product with the model that never saw it."""
+    catalog, settings = read_catalog(work.spark, args.train, TRAIN), multimodal.MULTIMODAL.with_rounds(args.rounds)
+    stores = vectors_by_model(work.vectors(), chosen_encoders(work.vectors(), _named_encoders(args)))
+    prices = comparison.cross_validate(catalog, stores, join_path(work.path, "folds"), settings, args.folds, args.seed)
+    written = write_report(prices, join_path(work.reports, "cross_validation"))
+    written.groupBy("fold", "fold_smape", "overall_smape").count().orderBy("fold").show()
+
+
 def score(work: WorkFolder, args: Namespace) -> None:
     """Price an unlabelled catalog with the saved main model."""
     catalog, stores = read_catalog(work.spark, args.test, TEST), vectors_by_model(work.vectors(), work.model_encoders())
@@ -235,6 +263,8 @@ _OPTIONS = {
     "text-encoder": {"help": "name under which text vectors are stored (default: from the weights, or the only one)"},
     "image-encoder": {"help": "name under which image vectors are stored, likewise"},
     "rounds": {"help": "limit of boosting rounds (default: the model's own)", "type": int},
+    "folds": {"help": "number of folds (default: 5)", "type": int, "default": 5},
+    "seed": {"help": f"seed of the folds (default: {SEED})", "type": int, "default": SEED},
     "sample-size": {"help": "train on a seeded sample of this many products", "type": int},
     "depthwise": {"help": "limit trees to depth 6 instead of 32 leaves", "action": "store_true"},
     "brand": {"help": "add word pairs and the brand code", "action": "store_true"},
@@ -247,10 +277,13 @@ _COMMANDS = (
     (ingest, "folder", ""),
     (upsert, "train test", ""),
     (fetch, "", "train test pictures responses threads lenient"),
+    (repair, "", "train test pictures responses threads"),
     (embed_text, "", "train test token-vectors text-network tokenizer text-encoder"),
     (embed_images, "", "train test pictures image-network image-encoder"),
+    (refresh, "train test", "pictures token-vectors text-network tokenizer text-encoder image-network image-encoder"),
     (import_vectors, "folder", "text-encoder image-encoder"),
     (train, "train", "rounds sample-size text-encoder image-encoder"),
+    (cross_validate, "train", "rounds folds seed text-encoder image-encoder"),
     (score, "test", ""),
     (train_tabular, "", "stop-words rounds depthwise"),
     (score_tabular, "", ""),

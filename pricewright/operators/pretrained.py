@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 
 from pricewright.operators.encoders import NO_TOKENS, BatchEncoder, BatchModel, Encoder
-from pricewright.sources.pictures import rgb_pixels
+from pricewright.sources.pictures import PictureReader
 
 # The channel means and deviations of ImageNet, with which most vision models were trained.
 IMAGENET_MEANS = (0.485, 0.456, 0.406)
@@ -111,10 +111,10 @@ def image_network_encoder(
         return _resampling_weights(pixels.shape[0], side) @ planes @ _resampling_weights(pixels.shape[1], side).T
 
     def load() -> BatchModel:
-        session = network()
+        session, reader = network(), PictureReader()
 
         def encode(contents: Sequence[bytes]) -> list[tuple[np.ndarray, int]]:
-            pictures = [rgb_pixels(content) for content in contents]
+            pictures = [reader.rgb_pixels(content) for content in contents]
             (pooled,) = session.run(["pooler_output"], {"pixel_values": np.stack(list(map(prepare, pictures)))})
             return [(vector, pixels.size // 3) for vector, pixels in zip(pooled, pictures)]
 

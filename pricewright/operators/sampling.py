@@ -74,6 +74,18 @@ def role_of(products: DataFrame, fraction: float, seed: int = SEED, validation_f
     return role.otherwise(TRAINING)
 
 
+def fold_of(products: DataFrame, n_folds: int, seed: int = SEED) -> Column:
+    """A column that deals the products into folds from 1, whose sizes differ by at most one.
+
+    Its lots are independent of those of ``role_of``, so a holdout drawn from some folds is spread evenly over them.
+    """
+    if n_folds < 2:
+        raise ValueError(f"There must be at least two folds, got {n_folds}.")
+    draw = _Draw(products, ~seed)
+    in_earlier_folds = (draw.is_among_first(fold * draw.n_products // n_folds) for fold in range(1, n_folds))
+    return n_folds - sum(is_early.cast("int") for is_early in in_earlier_folds)
+
+
 def with_role(products: DataFrame, fraction: float, seed: int = SEED, validation_fraction: float = 0.0) -> DataFrame:
     return products.withColumn("role", role_of(products, fraction, seed, validation_fraction))
 

@@ -7,23 +7,31 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewright.functions.links import is_http
-from pricewright.operators.pictures import product_links
+from pricewright.operators.pictures import BROKEN, NO_DECODER, examined, product_links
+from pricewright.operators.ranking import number_rows
 from pricewright.runtime.joins import lookup, measured
-from pricewright.runtime.storage import join_path, temporary_table
+from pricewright.runtime.layout import spread
+from pricewright.runtime.storage import join_path, materialize, scratch_scope
 from pricewright.sources.stores import ResultStore, write_report
 from pricewright.sources.tables import FILE_KEY, PRODUCT_KEY, require_columns
 from pricewright.sources.transports import HTTP_OK, Transport
 
 logger = logging.getLogger(__name__)
 
+_WAVE_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class DownloadPolicy:
-    """Which links are tried, how long an answer may take, and whether all failures are mere warnings."""
+    """Which links are tried, how long an answer may take, and whether all failures are mere warnings.
+
+    With ``check_bodies``, an answer that is a broken picture counts as a failure too.
+    """
 
     http_only: bool = True
     timeout_seconds: float | None = 10
     only_warn: bool = False
+    check_bodies: bool = False
 
     def accepts(self, url: Column, file_name: Column) -> Column:
         return is_http(url) if self.http_only else file_name.isNotNull()
@@ -42,6 +50,8 @@ def _attempt(links: DataFrame, transport: Transport, policy: DownloadPolicy) ->
     code = F.col("status_code")
     content = F.when(code == HTTP_OK, F.coalesce("body", F.lit(b"")))
     refusal = F.when(code != HTTP_OK, F.concat(F.lit("status "), code.cast("string")))
+    if policy.check_bodies:
+        refusal = refusal.when(examined(content).finding == BROKEN, "the body is a broken picture")
     return transport(links, policy.timeout_seconds).select(
         *links.columns,
         "status_code",
@@ -60,22 +70,41 @@ def _one_success_per_name(attempts: DataFrame) -> DataFrame:
 def fetch_missing(products: DataFrame, store: ResultStore, transport: Transport, policy: DownloadPolicy) -> str:
     """Store the files of ``product_links`` that the store lacks, and return the id of the run.
 
-    Each name is first requested from its earliest product's link. Only if that fails are the name's other links
-    tried, and the earliest success is kept. No link is requested twice for one split.
+    Each name is first requested from its earliest product's link. If that fails, its other links are tried in the
+    order of their products, in growing waves, until one succeeds. Every wave is published before the next begins,
+    and no link is requested twice for one split.
     """
     accepted = products.where(policy.accepts(F.col("url"), F.col("file_name")))
     links = accepted.groupBy(*FILE_KEY, "url").agg(F.min("sample_id").alias("first_sample_id"))
-    stored = store.finished().select(*FILE_KEY, F.lit(True).alias("stored"))
-    unstored = lookup(links, stored, FILE_KEY).where(F.col("stored").isNull()).drop("stored")
-    with temporary_table(unstored, "links") as missing:
+    with scratch_scope():
+        missing = materialize(_without_names(links, store.finished()), "links")
         first_links = missing.groupBy(*FILE_KEY).agg(
             F.min_by("url", "first_sample_id").alias("url"), F.min("first_sample_id").alias("first_sample_id")
         )
         run_id = store.record(_attempt(first_links, transport, policy))
 
         failed = store.outcomes(run_id).where(F.col("error").isNotNull()).select(*FILE_KEY, F.col("url").alias("tried"))
-        other_links = lookup(missing, failed, FILE_KEY).where(F.col("url") != F.col("tried")).drop("tried")
-        return store.record(_one_success_per_name(_attempt(other_links, transport, policy)), run_id)
+        others = lookup(missing, failed, FILE_KEY).where(F.col("url") != F.col("tried")).drop("tried")
+        waiting, wave_end = _in_turn(materialize(others, "links")), _WAVE_GROWTH
+        while not waiting.isEmpty():
+            wave = waiting.where(F.col("turn") < wave_end).drop("turn")
+            store.record(_one_success_per_name(_attempt(wave, transport, policy)), run_id)
+            fetched = store.outcomes(run_id).where(F.col("error").isNull())
+            waiting = materialize(_without_names(waiting.where(F.col("turn") >= wave_end), fetched), "links")
+            wave_end *= _WAVE_GROWTH
+    return run_id
+
+
+def _without_names(links: DataFrame, files: DataFrame) -> DataFrame:
+    stored = files.select(*FILE_KEY, F.lit(True).alias("stored"))
+    return lookup(links, stored, FILE_KEY).where(F.col("stored").isNull()).drop("stored")
+
+
+def _in_turn(links: DataFrame) -> DataFrame:
+    """Number each name's links from 1 as ``turn``. A window would sort all links of a common name in one task."""
+    numbered = number_rows(links, [*FILE_KEY, "first_sample_id"], "turn")
+    firsts = materialize(numbered.groupBy(*FILE_KEY).agg(F.min("turn").alias("first")), "names")
+    return lookup(numbered, firsts, FILE_KEY).withColumn("turn", F.col("turn") - F.col("first") + 1).drop("first")
 
 
 def _statuses(products: DataFrame, outcomes: DataFrame, policy: DownloadPolicy) -> DataFrame:
@@ -124,3 +153,31 @@ def download_pictures(
     written = write_report(statuses, join_path(report_dir, "download_statuses"))
     logger.info("Download finished: %s", tallies.get)
     return written
+
+
+def repair_pictures(catalogs: DataFrame, store: ResultStore, transport: Transport) -> DataFrame:
+    """Retire the store's broken files with their bytes, and fetch them again from links that give no broken body.
+
+    Returns each file's ``finding`` and ``outcome`` (``kept``, ``replaced`` or ``removed``), with the ``source_link``
+    of a replacement and the ``content_md5`` as now stored. A file that merely lacks a decoder is kept.
+    """
+    require_columns(catalogs, [*PRODUCT_KEY, "image_link"], "the catalog")
+    picture, digest = examined(F.col("content")), F.md5("content").alias("content_md5")
+    findings = {"finding": picture.finding, "problem": picture.problem}
+    files = materialize(spread(store.finished()).withColumns(findings).select(*FILE_KEY, *findings, digest), "findings")
+    for problem, n_files in files.where(F.col("finding") == NO_DECODER).groupBy("problem").count().collect():
+        logger.warning("%d files were not checked: %s", n_files, problem)
+    is_broken = F.col("finding") == BROKEN
+    store.retire(store.finished().join(measured(files.where(is_broken).select(*FILE_KEY)), FILE_KEY, "left_semi"))
+
+    # A file that an earlier run retired stays broken until a sound one has taken its place.
+    kept = files.where(~is_broken).withColumn("outcome", F.lit("kept"))
+    broken = materialize(store.retired().select(*FILE_KEY).distinct().join(kept, FILE_KEY, "left_anti"), "broken")
+    products = product_links(catalogs).join(broken, FILE_KEY, "left_semi")
+    outcomes = store.outcomes(fetch_missing(products, store, transport, DownloadPolicy(check_bodies=True)))
+    fetched = outcomes.where(F.col("error").isNull()).select(*FILE_KEY, F.col("url").alias("source_link"), digest)
+    repaired = broken.join(fetched, FILE_KEY, "left").withColumns(
+        {"finding": F.lit(BROKEN), "outcome": F.when(F.col("source_link").isNull(), "removed").otherwise("replaced")}
+    )
+    report = kept.unionByName(repaired, allowMissingColumns=True)
+    return report.select("split", "file_name", "finding", "outcome", "source_link", "content_md5")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.links import download_name, is_http, last_segment
 from pricewright.operators import pictures
+from pricewright.plans import download
 from pricewright.plans.download import LENIENT, STRICT, DownloadPolicy, download_pictures, download_tallies
 from pricewright.queries import sql_parts as sql
 from pricewright.runtime.layout import spread
@@ -100,6 +101,13 @@ FROM ({FETCH_IMAGES_SQL}) GROUP BY split
 """
 
 
+def repair_picture_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the broken stored files aside and fetch them again; return every file with what was found and done."""
+    data = DataFolder(spark, data_dir)
+    store = picture_store(spark, scratch_folder(spark, "pictures"), data.table("image_files"))
+    return download.repair_pictures(data.catalogs(), store, RecordedTransport(data.table("image_responses")))
+
+
 def file_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different links that would be saved under one name, so that products get another product's picture."""
     data = DataFolder(spark, data_dir)

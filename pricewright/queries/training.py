@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.metrics import mae, rmse, smape, smape_additive
 from pricewright.ml.boosting import BoostingSettings
 from pricewright.ml.price_model import TrainedModel
-from pricewright.ml.stage import load_model
+from pricewright.ml.stage import load_model, save_model
 from pricewright.operators.encoders import TokenMeanEncoder, colour_histogram_encoder
 from pricewright.operators.terms import stop_word_list
 from pricewright.plans import comparison, multimodal, sparse_text, tabular
@@ -94,11 +94,12 @@ def score_unlabelled_baseline(spark: SparkSession, data_dir: str, rounds: int |
     return tabular.score_cleaned_catalog(spark, model_path(work_dir), cleaned_csv, work_dir)
 
 
+def _train_text_model(data: DataFolder, recipe: sparse_text.TextRecipe) -> TrainedModel:
+    return sparse_text.train_text_model(data.table("catalog_train"), stop_word_list(data.table("stop_words")), recipe)
+
+
 def _report_text_model(spark: SparkSession, data_dir: str, recipe: sparse_text.TextRecipe) -> DataFrame:
-    data = DataFolder(spark, data_dir)
-    stop_words = stop_word_list(data.table("stop_words"))
-    trained = sparse_text.train_text_model(data.table("catalog_train"), stop_words, recipe)
-    return trained.report(holdout_smape=smape_additive)
+    return _train_text_model(DataFolder(spark, data_dir), recipe).report(holdout_smape=smape_additive)
 
 
 def train_sparse_text(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
@@ -111,6 +112,21 @@ def train_sparse_text_brand(spark: SparkSession, data_dir: str, rounds: int | No
     return _report_text_model(spark, data_dir, sparse_text.WORDS_AND_BRAND.with_rounds(round_limit(rounds)))
 
 
+def score_unlabelled_text(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
+    """Price the unlabelled catalog from its raw text alone, with the saved and reloaded baseline on words and brand."""
+    data, work_dir = DataFolder(spark, data_dir), scratch_folder(spark, "scoring")
+    trained = _train_text_model(data, sparse_text.WORDS_AND_BRAND.with_rounds(round_limit(rounds)))
+    save_model(spark, trained.model, model_path(work_dir))
+    return sparse_text.score_raw_catalog(model_path(work_dir), data.table("catalog_test"), work_dir)
+
+
+def cross_validate_prices(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
+    """Each labelled product's price from the main model of the other four folds, with its fold's and all errors."""
+    data, work_dir = DataFolder(spark, data_dir), scratch_folder(spark, "folds")
+    settings = MULTIMODAL.with_rounds(round_limit(rounds))
+    return comparison.cross_validate(data.table("catalog_train"), data.vector_stores(), work_dir, settings)
+
+
 def compare_models(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The errors of the five price models and of a constant on one common holdout."""
     data = DataFolder(spark, data_dir)

@@ -28,10 +28,10 @@ def _filtered_rows(samples: np.ndarray, random: np.random.Generator) -> bytes:
     return b"".join(bytes([method]) + differences[method, row].tobytes() for row, method in enumerate(methods))
 
 
-def random_png(random: np.random.Generator) -> tuple[bytes, np.ndarray]:
+def random_png(random: np.random.Generator, size: tuple[int, int] | None = None) -> tuple[bytes, np.ndarray]:
     """A PNG of random size, colour type, row filters and interlacing, and the RGB pixels that it shows."""
     colour_type, channels = ((0, 1), (2, 3), (3, 1), (4, 2), (6, 4))[random.integers(5)]
-    (height, width), interlaced = random.integers(1, 12, size=2), random.random() < 0.3
+    (height, width), interlaced = size or random.integers(1, 12, size=2), random.random() < 0.3
     samples = random.integers(256, size=(height, width, channels), dtype=np.uint8)
     palette = random.integers(256, size=(256, 3), dtype=np.uint8)
     parts = [samples[y::dy, x::dx] for x, y, dx, dy in _ADAM7] if interlaced else [samples]

@@ -39,6 +39,8 @@ QUERIES = (
     training.score_unlabelled,
     training.score_unlabelled_baseline,
     training.modality_ablation,
+    training.score_unlabelled_text,
+    training.cross_validate_prices,
 )
 
 
@@ -218,6 +220,24 @@ def test_every_unlabelled_product_gets_a_fitting_price(results, shop, query):
     assert _fit_to_usual_prices(prices, shop) > 0.7
 
 
+def test_the_text_baseline_prices_every_unlabelled_product(results, shop):
+    prices = results[training.score_unlabelled_text].result()
+    _assert_all_are_priced(prices, shop)
+    assert _fit_to_usual_prices(prices, shop) > 0.6
+
+
+def test_cross_validation_prices_every_product_in_even_folds(results, shop_dir):
+    report = results[training.cross_validate_prices].result()
+    expected = sql_rows(f"SELECT DISTINCT sample_id, price FROM {PRICED}", shop_dir)
+    assert sorted(zip(report.sample_id, report.price)) == sorted(expected)
+    sizes = report.fold.value_counts()
+    assert sorted(sizes.index) == [1, 2, 3, 4, 5] and sizes.max() - sizes.min() <= 1
+    for _, fold in report.groupby("fold"):
+        assert list(fold.fold_smape.unique()) == [pytest.approx(smape(fold.price, fold.prediction))]
+    assert list(report.overall_smape.unique()) == [pytest.approx(smape(report.price, report.prediction))]
+    assert np.corrcoef(np.log1p(report.price), np.log1p(report.prediction))[0, 1] > 0.65
+
+
 def test_all_models_beat_the_median_on_one_holdout(results, shop_dir):
     scores = results[training.compare_models].result().set_index("model")
     ((n_products,),) = sql_rows(f"SELECT count(DISTINCT sample_id) FROM {sql.CLEANED}", shop_dir)
