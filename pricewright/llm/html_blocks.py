@@ -72,6 +72,7 @@ class TagPath:
     tag: str
     names: frozenset[str]
     landmark: Landmark
+    n_elements: int = 0
 
     @property
     def is_heading(self) -> bool:
@@ -115,7 +116,7 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
 
 class _Reader:
     def __init__(self):
-        root = TagPath(None, "", frozenset(), Landmark.NONE)
+        root = TagPath(None, "", frozenset(), Landmark.NONE, 1)
         self.paths, self.blocks = {None: root}, []
         self._stack, self._n_open = [_Element("", root, 0, Zone.OPEN, False)], Counter()
         self._texts, self._link_length = [], 0
@@ -171,6 +172,7 @@ class _Reader:
         if key not in self.paths:
             own = {"article": Landmark.ARTICLE, "main": Landmark.MAIN}.get(tag, Landmark.NONE)
             self.paths[key] = TagPath(parent, tag, names, max(own, parent.landmark))
+        self.paths[key].n_elements += 1
         return self.paths[key]
 
 

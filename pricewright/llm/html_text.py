@@ -6,6 +6,7 @@ Smoothing is what keeps a headline or a short list beside the paragraphs that it
 """
 
 import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pricewright.runtime.layout import spread
 _PUNCTUATION = re.compile("[.,;:!?…،؛؟।。、，；：！？]")
 _MAX_LINK_SHARE = 0.7
 _OUTSIDE_LANDMARK = 0.05
+_HEADLINE_BONUS = 3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -40,24 +42,42 @@ def main_text(page: str, threshold: float = 0.4) -> str:
     paths, blocks = read_blocks(page)
     number = {path: place for place, path in enumerate(paths)}
     ratios, is_link_list = _path_ratios(number, blocks)
-    smoothed = _smoothed(number, ratios)
-    fused = (smoothed / np.maximum(smoothed.max(axis=0), 1e-9)).sum(axis=1)
-    is_content = (fused >= threshold * fused.max()) & ~is_link_list
-    return "\n".join(block.text for block in blocks if is_content[number[block.path]])
+    is_headline = np.array([path.tag == "h1" for path in paths]) & (ratios[:, 0] > 0)
+    scores = _fused(_smoothed(number, np.column_stack((ratios, is_headline))))
+    is_content = (scores >= threshold) & ~is_link_list
+    kept = [place for place, block in enumerate(blocks) if is_content[number[block.path]]]
+    if kept and not any(blocks[place].path.tag == "h1" for place in kept):
+        # A headline often stands a box or two above its text.
+        earlier = (place for place in reversed(range(kept[0])) if blocks[place].path.tag == "h1")
+        kept[:0] = [place for place in islice(earlier, 1) if scores[number[blocks[place].path]] >= threshold / 4]
+    return "\n".join(blocks[place].text for place in kept)
 
 
 def _path_ratios(number: dict[TagPath, int], blocks: list[Block]) -> tuple[np.ndarray, np.ndarray]:
-    """Per path: its unlinked length and its punctuation, in all and per block; and whether it is mostly links."""
-    totals = np.zeros((len(number), 4))
+    """Per path: its length and punctuation in all, per block and per box; and whether it is mostly links.
+
+    An article's paragraphs share one box, while each teaser or reader's comment has a box of its own.
+    """
+    totals, n_boxes = np.zeros((len(number), 4)), []
     for path, text, link_length in blocks:
-        totals[number[path]] += (1, len(text), link_length, len(_PUNCTUATION.findall(text)))
+        totals[number[path]] += (1, len(text), link_length * (not path.is_heading), len(_PUNCTUATION.findall(text)))
+    for path in number:
+        n_boxes.append(n_boxes[number[path.parent]] if path.is_prose else path.n_elements)
     n_blocks, length, linked, punctuation = totals.T
-    is_link_list = (linked > _MAX_LINK_SHARE * length) & [not path.is_heading for path in number]
-    sums = np.column_stack((length - linked, punctuation)) * ~is_link_list[:, None]
+    is_link_list = linked > _MAX_LINK_SHARE * length
+    sums = np.stack((length - linked, punctuation)) * ~is_link_list
     # Where a page marks its article, text outside it has to be far weightier to count.
     landmarks = np.array([path.landmark for path in number])
-    sums[landmarks < landmarks[sums[:, 0] > 0].max(initial=0)] *= _OUTSIDE_LANDMARK
-    return np.hstack((sums, sums / np.maximum(n_blocks, 1)[:, None])), is_link_list
+    sums[:, landmarks < landmarks[sums[0] > 0].max(initial=0)] *= _OUTSIDE_LANDMARK
+    return np.vstack((sums, sums / np.maximum(n_blocks, 1), sums / n_boxes)).T, is_link_list
+
+
+def _fused(features: np.ndarray) -> np.ndarray:
+    """The geometric mean of the three ratios, raised near a headline, as a share of the best path's."""
+    shares = features / np.maximum(features.max(axis=0), 1e-9)
+    lengths, punctuation, near_headline = shares[:, 0:6:2], shares[:, 1:6:2], shares[:, 6]
+    scores = np.cbrt((lengths + np.sqrt(lengths * punctuation)).prod(axis=1)) * (1 + _HEADLINE_BONUS * near_headline)
+    return scores / max(scores.max(), 1e-9)
 
 
 def _smoothed(number: dict[TagPath, int], ratios: np.ndarray) -> np.ndarray:
@@ -67,7 +87,7 @@ def _smoothed(number: dict[TagPath, int], ratios: np.ndarray) -> np.ndarray:
     for child, parent, coupling in reversed(steps):
         smoothed[parent] += coupling * smoothed[child]
     for child, parent, coupling in steps:
-        smoothed[child] += coupling * (smoothed[parent] - coupling * smoothed[child])
+        smoothed[child] = coupling * smoothed[parent] + (1 - coupling**2) * smoothed[child]
     return smoothed
 
 
