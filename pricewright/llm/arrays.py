@@ -1,5 +1,7 @@
 """NumPy helpers for many short sequences that lie end to end in one array."""
 
+from functools import cached_property
+
 import numpy as np
 
 GOLDEN = 0x9E3779B97F4A7C15
@@ -87,10 +89,14 @@ class HashIndex:
     def __init__(self, hashes: np.ndarray):
         self._order = np.argsort(hashes, kind="stable")
         self._sorted = hashes[self._order]
-        bits = min(len(hashes).bit_length() + 6, 25)
-        self._shift = 64 - bits
-        self._leads = np.zeros(1 << bits, bool)
-        self._leads[hashes >> self._shift] = True
+        self._shift = 64 - min(len(hashes).bit_length() + 6, 23)
+
+    @cached_property
+    def _leads(self) -> np.ndarray:
+        """Built on first use, so that it does not travel to the tasks."""
+        leads = np.zeros(1 << (64 - self._shift), bool)
+        leads[self._sorted >> self._shift] = True
+        return leads
 
     def __len__(self) -> int:
         return len(self._order)

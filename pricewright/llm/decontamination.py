@@ -6,24 +6,25 @@ Items are sorted into classes of similar length. For each class, every window of
 2. is embedded and hashed (see ``cgk``), which names the items that it may be a copy of;
 3. is compared with those items by exact edit distance.
 
-The documents are never shuffled. The benchmark goes to them instead, in blocks of a bounded size.
+No window is ever shuffled. The benchmark goes to the documents instead, in blocks of a bounded size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import HashIndex, gram_hashes, merge_spans, owners_of, ranges
 from pricewright.llm.batches import Columns, per_text, records_by_owner
 from pricewright.llm.cgk import WalkHash
 from pricewright.llm.tokens import Words
-from pricewright.runtime.layout import spread
+from pricewright.runtime.joins import lookup
+from pricewright.runtime.layout import spread, unused_name
 from pricewright.runtime.storage import materialize
 
 _MATCHES = "array<struct<item_id: long, passage: int, start: int, end: int, edits: int>>"
@@ -60,15 +61,21 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSear
     """
     if not 0 <= search.max_edit_share <= 0.5:
         raise ValueError("The share of edits must lie between 0 and 0.5.")
-    text = F.make_valid_utf8("text")
-    result = spread(docs).withColumn("matches", F.array().cast(_MATCHES))
-    for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
-        classes = list(_length_classes(items, search))
-        found = per_text(partial(_find_matches, classes), f"matches {_MATCHES}", text, batch_bytes=_BATCH_BYTES)
-        # Each block gets a pass of its own, so that a task never holds two.
-        earlier = materialize(result, "leaks") if number else result
-        result = earlier.withColumn("matches", F.sort_array(F.concat("matches", found["matches"])))
-    return result.withColumn("contaminated", F.size("matches") > 0)
+    finders = (_matches_column(items, search) for items in _blocks(benchmark, search.block_bytes))
+    result = spread(docs).withColumn("matches", next(finders, F.array().cast(_MATCHES)))
+    # Each further block gets a pass of its own that stores only its matches, so that a task never holds two blocks.
+    key, more, digest = unused_name(docs, "key"), unused_name(docs, "more"), F.md5("text")
+    passes = [materialize(spread(docs).select(digest.alias(key), F.explode(found)), "leaks") for found in finders]
+    if passes:
+        stored = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("col").alias(more))
+        result = lookup(result.withColumn(key, digest), materialize(stored, "leaks"), [key])
+        result = result.withColumn("matches", F.coalesce(F.concat("matches", more), "matches")).drop(key, more)
+    return result.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
+
+
+def _matches_column(items: list[Row], search: LeakSearch) -> Column:
+    find = partial(_find_matches, list(_length_classes(items, search)))
+    return per_text(find, f"matches {_MATCHES}", F.make_valid_utf8("text"), batch_bytes=_BATCH_BYTES)["matches"]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
