@@ -1,6 +1,7 @@
 """Each operator applied to a whole table of a data folder, with production settings. All take (spark, data_dir)."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pricewright.llm.quality import fit_quality_model
 from pricewright.llm.substring_dedup import remove_seen_passages
 from pricewright.llm.suffix_dedup import remove_repeated_passages
 from pricewright.llm.token_counts import count_tokens
+from pricewright.llm.tokens import WORD_PATTERN
 from pricewright.llm.toxicity import fit_toxicity_model
 from pricewright.runtime.storage import join_path, materialize
 
@@ -44,6 +46,21 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}') AS words FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+runs AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM places
+),
+judged AS (SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS seen FROM runs),
+covered AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in 400-byte strings that occur twice in the corpus, and a digest of the rest."""
     return remove_repeated_passages(_texts(spark, data_dir), min_tokens=400, unit="bytes").select(
@@ -96,6 +113,32 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir), MinHash(shingle_words=4, min_percent=80))
 
 
+MINHASH_NEAR_DEDUP_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD_PATTERN}') AS w
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[i + 1:i + 4], ' ') FOR i IN range(greatest(len(w) - 3, 1))]) AS s
+    FROM texts WHERE len(w) > 0
+),
+sizes AS (SELECT doc_id, count(s) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL
+    ) p
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * p.n >= 80 * (a.n + b.n - p.n)
+),
+reachable(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reachable JOIN links USING (one)
+)
+SELECT doc_id, n AS n_shingles, min(one) AS component_id, doc_id = min(one) AS kept
+FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fit each document is for training: 0 is junk, 1 well formed but toxic, 2 well formed and harmless.
 

@@ -20,7 +20,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 def search(make_frame, matrix, k, settings):
-    """The recall against brute force for every twentieth row, and the reach; scores and order are checked on the way."""
+    """The recall against brute force for every twentieth row, and the reach; checks scores and order too."""
     matrix = matrix.astype(np.float32).astype(float)
     vectors = make_frame(enumerate(matrix.tolist()), VECTORS)
     result = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k, settings)
@@ -54,9 +54,10 @@ def test_vectors_without_structure_of_any_norm_and_with_many_copies(make_frame,
 
 
 def test_odd_rows_and_ties(make_frame):
-    rows = [(0, [1, 0]), (0, [1, 0]), (5, [2, 1]), (3, [2, -1]), (7, [-1, 0]), (7, [9, 9]), (None, [5, 5]), (8, [1, 1, 1])]
+    rows = [(0, [1, 0]), (0, [1, 0]), (5, [2, 1]), (3, [2, -1]), (7, [-1, 0]), (7, [9, 9])]
+    rows += [(None, [5, 5]), (8, [1, 1, 1])]
     rows += [(20, None), (40, [0, 0]), (60, [1, None]), (80, [1, float("nan")]), (100, [float("inf"), 1]), (120, [])]
-    vectors = make_frame(rows, VECTORS).withColumns({name: F.lit("mine") for name in ("score", "rank", "draw", "curve")})
+    vectors = make_frame(rows, VECTORS).withColumns(dict.fromkeys(["score", "rank", "draw", "curve"], F.lit("mine")))
     found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20).pairs
     assert sorted(map(tuple, found.collect())) == [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 7, -1.0)]
 
