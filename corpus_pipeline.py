@@ -5,6 +5,8 @@ table; it drops any others. An empty table stays empty, texts of any length are
 ``n_chars`` never affect a decision.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pricewright.llm.near_dedup import MinHash, drop_near_duplicates
 from pricewright.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, read_table, training_labels
 from pricewright.llm.suffix_dedup import remove_repeated_passages
 from pricewright.llm.toxicity import fit_toxicity_model
+from pricewright.runtime.session import build_session
 from pricewright.runtime.storage import materialize, releasing_shuffles
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
