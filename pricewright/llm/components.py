@@ -47,21 +47,25 @@ def link_groups(members: DataFrame, matcher: Matcher, tile_bytes: int) -> DataFr
     ``tile_bytes`` of payload is dealt into tiles, and a few envoys visit every tile to tie them together. Rows that
     are then still outside their group's largest component meet every tile, which keeps the result exact.
     """
-    with temporary_table(members.withColumn("size", F.length("payload")), "members") as members:
-        totals = members.groupBy("group").agg(F.count("*").alias("n_rows"), F.sum("size").alias("total"))
-        large = materialize(totals.where(F.col("total") > tile_bytes), "groups")
-        draw = F.xxhash64("group", "node", "payload")
-        n_tiles = F.coalesce(F.ceil(F.col("total") / tile_bytes), F.lit(1))
-        is_envoy = F.pmod(F.xxhash64(draw), "n_rows") < F.least(F.lit(_ENVOYS), F.col("n_rows") / n_tiles)
-        tiles = F.when(is_envoy, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(F.pmod(draw, n_tiles)))
-        tiled = members.join(large, "group", "left").withColumn("tile", F.explode(tiles))
-        blocks = tiled.withColumns({"block": F.xxhash64("group", "tile"), "settled": F.lit(False)})
-        components = connected_components(_spanning_links(blocks, matcher))
-        if large.isEmpty():
-            return components
-        with temporary_table(with_roots(members.join(large, "group", "left_semi"), components), "members") as rooted:
-            late_links = _spanning_links(_stray_blocks(rooted.withColumn("draw", draw), tile_bytes), matcher)
-            return connected_components(components.union(late_links))
+    measures = {"size": F.length("payload"), "draw": F.xxhash64("group", "node", "payload")}
+    members = materialize(members.withColumns(measures), "members")
+    totals = members.groupBy("group").agg(
+        F.count("*").alias("n_rows"),
+        F.least(F.ceil(F.sum("size") / tile_bytes), F.count("*")).alias("n_tiles"),
+        F.array(F.min("draw"), F.max("draw")).alias("sure_envoys"),
+    )
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    large = materialize(totals.where(n_tiles > 1), "groups")
+    is_drawn = F.pmod(F.xxhash64("draw"), "n_rows") < F.least(F.lit(_ENVOYS), F.col("n_rows") / n_tiles)
+    is_envoy = is_drawn | F.array_contains("sure_envoys", F.col("draw"))
+    tiles = F.when(is_envoy, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(F.pmod("draw", n_tiles)))
+    tiled = members.join(large, "group", "left").withColumn("tile", F.explode(tiles))
+    blocks = tiled.withColumns({"block": F.xxhash64("group", "tile"), "settled": F.lit(False)})
+    components = connected_components(_spanning_links(blocks, matcher))
+    if large.isEmpty():
+        return components
+    rooted = materialize(with_roots(members.join(large, "group", "left_semi"), components), "members")
+    return connected_components(components.union(_spanning_links(_stray_blocks(rooted, tile_bytes), matcher)))
 
 
 def _stray_blocks(members: DataFrame, tile_bytes: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pricewright.llm.batches import Columns, matrix_rows, per_text
 from pricewright.llm.components import connected_components, link_groups, with_roots
 from pricewright.llm.tokens import Words
 from pricewright.runtime.layout import spread, unused_name
-from pricewright.runtime.storage import materialize, releasing_shuffles, temporary_table
+from pricewright.runtime.storage import materialize, materialize_steps
 
 _SKETCH = "n_shingles long, digest struct<high: long, low: long>, bands array<long>, signature binary"
 
@@ -134,19 +134,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     part: it is kept, with a null component.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("payload"))
-    sketched = spread(texts).withColumns(per_text(settings.sketch, _SKETCH, F.col("payload"))).drop("payload")
-    with releasing_shuffles(docs.sparkSession), temporary_table(sketched, "sketches") as sketches:
-        usable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
-        originals = usable.groupBy("digest").agg(F.min("node").alias("root"))
-        copies = materialize(usable.select("digest", "node").join(originals, "digest").where("node > root"), "copies")
-        distinct = usable.join(copies, ["digest", "node"], "left_anti").dropDuplicates(["digest", "node"])
-        with temporary_table(distinct, "sketches") as distinct:
-            buckets = _shared_buckets(distinct)
-            candidates = link_groups(buckets, settings.by_signatures, settings.signature_tile_bytes)
-        groups = candidates.union(candidates.select("root", "root").distinct()).withColumnRenamed("root", "group")
-        confirmed = link_groups(texts.join(groups, "node"), settings.by_full_sets, settings.text_tile_bytes)
-        components = connected_components(confirmed.union(copies.select("node", "root")))
-        rooted = materialize(with_roots(sketches.select("node", "n_shingles"), components), "groups")
+    rooted = materialize_steps(docs.sparkSession, "groups", lambda: _rooted(texts, settings))
     is_root = F.col("node").eqNullSafe(F.col("root"))
     return rooted.select("node", "n_shingles", "root", is_root).toDF("doc_id", "n_shingles", "component_id", "kept")
 
@@ -158,6 +146,23 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     return docs.join(dropped, F.col("doc_id") == F.col(dropped_id), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
+def _rooted(texts: DataFrame, settings: MinHash) -> DataFrame:
+    sketched = spread(texts).withColumns(per_text(settings.sketch, _SKETCH, F.col("payload")))
+    sketches = materialize(sketched.drop("payload"), "sketches")
+    usable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
+    same_for_copies = (F.first(name).alias(name) for name in ("bands", "signature"))
+    distinct = materialize(usable.groupBy("digest").agg(F.min("node").alias("node"), *same_for_copies), "sketches")
+    originals = distinct.select("digest", F.col("node").alias("root"))
+    copies = usable.join(originals.hint("merge"), "digest").where("node > root").select("node", "root")
+
+    candidates = link_groups(_shared_buckets(distinct), settings.by_signatures, settings.signature_tile_bytes)
+    groups = candidates.union(candidates.select("root", "root").distinct()).withColumnRenamed("root", "group")
+    # The candidates are a share of the corpus, so they are never broadcast.
+    members = texts.join(groups.hint("merge"), "node").distinct()
+    confirmed = link_groups(members, settings.by_full_sets, settings.text_tile_bytes)
+    return with_roots(sketches.select("node", "n_shingles"), connected_components(confirmed.union(copies)))
+
+
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The signatures in each band bucket that has several. Buckets with the same members are visited once."""
     sketches = sketches.withColumn("member", F.xxhash64("node", "digest"))
@@ -170,4 +175,5 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         .agg(F.min("group").alias("group"))
     )
     payloads = sketches.select("member", "node", F.col("signature").alias("payload"))
-    return entries.join(shared, "group", "left_semi").join(payloads, "member").drop("member")
+    in_shared = entries.join(shared.hint("merge"), "group", "left_semi")
+    return in_shared.join(payloads.hint("merge"), "member").drop("member")
