@@ -9,7 +9,7 @@ from pricewright.queries.embeddings import EMBED_TEXT_INCREMENTAL_SQL, continued
 from pricewright.queries.training import train_main_model
 from pricewright.runtime.storage import join_path, scratch_folder
 from pricewright.sources.stores import picture_store
-from pricewright.sources.tables import TEST, TRAIN, DataFolder
+from pricewright.sources.tables import TEST, TEXT, TRAIN, DataFolder
 from pricewright.sources.transports import RecordedTransport
 from pricewright.streaming import catalog, listings, monitors
 
