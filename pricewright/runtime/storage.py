@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -175,6 +176,15 @@ def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _write_and_read(frame, _new_folder(frame.sparkSession, purpose, block))
 
 
+@contextmanager
+def cached_on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors' disks for the block. It writes no shared files; a lost part is computed again."""
+    try:
+        yield frame.persist(StorageLevel.DISK_ONLY)
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees each action's shuffle files when the action ends.
