@@ -2,9 +2,11 @@
 
 import json
 import re
+from codecs import charmap_decode
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,17 @@ from pricewright.runtime.layout import spread
 
 # The first bytes of all white space characters in UTF-8.
 _MAY_START_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-_REMEMBERED_STRETCHES = 400_000
+_LETTERS = set(ascii_letters.encode())
+# Latin-1 letters in UTF-8, perhaps after a space: always one pre-token.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# A byte-level vocabulary writes a visible byte as its Latin-1 character, and the others as those from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_CHARACTERS = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256)
+)
+
+_REMEMBERED_STRETCHES = 600_000
 _LONGEST_REMEMBERED = 40
 _BATCH_BYTES = 4 << 20
 
@@ -49,33 +61,61 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> Columns:
         """Cut the texts where a pre-token is certain to start, and count each distinct stretch once."""
         tokens = Bytes.split(texts)
-        data = tokens.symbols
-        starts_word = np.ones(256, bool)
-        starts_word[[*_MAY_START_SPACE, *(token[0] for token in self.special_tokens)]] = False
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        cuts = np.sort(np.append(spaces[starts_word[data[spaces + 1]]], tokens.bounds), kind="stable")
+        cuts = np.sort(np.append(self._certain_starts(tokens.raw[: tokens.bounds[-1]]), tokens.bounds), kind="stable")
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(tokens.raw)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         counts = np.fromiter(map(self._count_stretch, stretches.dictionary.to_numpy(zero_copy_only=False)), np.int64)
         n_tokens = sums_between(counts[stretches.indices.to_numpy()], np.searchsorted(cuts, tokens.bounds))
         return {"n_bytes": tokens.counts, "n_tokens": n_tokens}
 
+    def _certain_starts(self, text: bytes) -> np.ndarray:
+        """Places outside special tokens where a pre-token starts whatever else surrounds them.
+
+        These are a space before anything but white space, and an ASCII character that ends a run of ASCII letters.
+        """
+        in_special = b"".join(self.special_tokens)
+
+        def is_among(values: set[int]) -> np.ndarray:
+            return np.frombuffer(text.translate(bytes(byte in values for byte in range(256))), bool)
+
+        after_space = set(range(256)) - {*_MAY_START_SPACE, *(token[0] for token in self.special_tokens)}
+        starts = is_among({0x20})[:-1] & is_among(after_space)[1:]
+        starts[1:] |= is_among(_LETTERS)[:-2] & is_among(set(range(128)) - {*_LETTERS, *in_special})[1:-1]
+        return np.flatnonzero(starts)
+
     @cached_property
     def _count_stretch(self) -> Callable[[bytes], int]:
         tokenizer, whole = Tokenizer.from_str(self.definition), self.whole_tokens
         pre_tokenize, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         between_specials = re.compile(b"|".join(map(re.escape, self.special_tokens)) or b"(?!)").split
 
+        def count_pre_token(pre_token: str) -> int:
+            return 1 if pre_token in whole else len(merge(pre_token))
+
         def count(stretch: bytes) -> int:
             parts = between_specials(stretch)
             total = len(parts) - 1
             for part in parts:
-                for pre_token, _ in pre_tokenize(part.decode(errors="replace")):
-                    total += 1 if pre_token in whole else len(merge(pre_token))
+                if _LATIN_WORD.fullmatch(part):
+                    total += count_pre_token(charmap_decode(part, None, _BYTE_CHARACTERS)[0])
+                else:
+                    total += sum(count_pre_token(own) for own, _ in pre_tokenize(part.decode(errors="replace")))
             return total
 
-        remembered = lru_cache(_REMEMBERED_STRETCHES)(count)
-        return lambda stretch: remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else count(stretch)
+        return _Memory(count).__getitem__
+
+
+class _Memory(dict):
+    """Remembers the counts of a bounded number of short stretches."""
+
+    def __init__(self, count: Callable[[bytes], int]):
+        self._count = count
+
+    def __missing__(self, stretch: bytes) -> int:
+        count = self._count(stretch)
+        if len(stretch) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_STRETCHES:
+            self[stretch] = count
+        return count
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pricewright.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.prose import DOCS, ODD_DOCS, Prose
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "<|endoftext|>", "<|", "'s", "'", "ll"]
-FRAGMENTS += ["the", "The", "é", "é", "42", "²", "...", "日本", "😀", "\x00"]
+FRAGMENTS += ["the", "The", "é", "é", "42", "²", "...", "日本", "😀", "\x00", "à", "í", "×", "÷", "ÿ", ",", "t"]
 
 
 @pytest.fixture(scope="module")
