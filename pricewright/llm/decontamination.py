@@ -46,7 +46,7 @@ class LeakSearch:
     target_recall: float = 0.99
     min_words: int = 5
     max_passage_words: int = 100
-    block_bytes: int = 1 << 20
+    block_bytes: int = 4 << 20
 
     def allowed_edits(self, n_words: np.ndarray) -> np.ndarray:
         return np.floor(n_words * self.max_edit_share + 1e-9).astype(np.int64)

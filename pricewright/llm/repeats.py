@@ -13,7 +13,6 @@ Hashes only decide where windows meet. Whether they are equal is decided by the
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -28,7 +27,7 @@ from pricewright.llm.arrays import changes, gram_hashes, is_alone, merge_spans,
 from pricewright.llm.batches import Columns, map_groups, map_texts, per_text, records_by_owner
 from pricewright.llm.tokens import Bytes, Words
 from pricewright.runtime.layout import spread, unused_name
-from pricewright.runtime.storage import materialize, releasing_shuffles, temporary_table
+from pricewright.runtime.storage import materialize, materialize_steps
 
 SHARD_BYTES = 1 << 20
 FIRST_ID, LAST_ID = -(1 << 63), (1 << 63) - 1
@@ -38,6 +37,7 @@ FIRST_ID, LAST_ID = -(1 << 63), (1 << 63) - 1
 ShardSearch = Callable[[Bytes | Words, pa.RecordBatch, int], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 _PIECES = "doc_id long, text_hash long, start int, anchor long, text binary"
+_FOUND = "anchor long, piece_hash long, span_start int, span_end int, from_id long"
 _SIGHTING = np.dtype([("mark", np.int32), ("row_hash", np.int64)])
 _SIGHTINGS_PER_BUCKET = 200_000
 _WINDOWS_PER_PASS = 1 << 15
@@ -137,24 +137,7 @@ def remove_repeats(
         raise ValueError("A window needs at least one token.")
     anchoring = Anchoring(unit, window, choices=max(window * 2 // 3, 1))
     texts = docs.select(_row_key().alias("key"), _text_bytes().alias("text")).select("key.*", "text")
-    with releasing_shuffles(docs.sparkSession), ExitStack() as scratch:
-
-        def store(frame: DataFrame) -> DataFrame:
-            return scratch.enter_context(temporary_table(frame, "pieces"))
-
-        pieces = map_texts(_marked_texts(texts, anchoring, store), anchoring.pieces, _PIECES)
-        levels = list(_bounded_levels(pieces, anchoring, shard_bytes, store))
-        pieces, distinct = (reduce(DataFrame.unionByName, frames) for frames in zip(*levels, strict=True))
-        found = map_groups(
-            distinct,
-            "anchor",
-            "text",
-            partial(_search_shard, anchoring, search),
-            "anchor long, piece_hash long, span_start int, span_end int, from_id long",
-            shard_bytes,
-        )
-        spans = materialize(_spans_by_row(pieces, store(found)), "spans")
-
+    spans = materialize_steps(docs.sparkSession, "spans", lambda: _find_spans(texts, anchoring, search, shard_bytes))
     key, packed = unused_name(docs, "key"), unused_name(docs, "spans")
     joined = docs.join(spans.toDF(key, packed), _row_key() == F.col(key), "left")
     schema = "n_tokens long, n_removed long, removed array<struct<start: int, end: int>>, kept binary"
@@ -172,7 +155,15 @@ def _row_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _marked_texts(texts: DataFrame, anchoring: Anchoring, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _find_spans(texts: DataFrame, anchoring: Anchoring, search: ShardSearch, shard_bytes: int) -> DataFrame:
+    pieces = map_texts(_marked_texts(texts, anchoring), anchoring.pieces, _PIECES)
+    levels = _bounded_levels(pieces, anchoring, shard_bytes)
+    pieces, distinct = (reduce(DataFrame.unionByName, frames) for frames in zip(*levels, strict=True))
+    found = map_groups(distinct, "anchor", "text", partial(_search_shard, anchoring, search), _FOUND, shard_bytes)
+    return _spans_by_row(pieces, materialize(found, "spans"))
+
+
+def _marked_texts(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """The texts with anchors that were seen more than once, and the low bits of those anchors as ``marks``."""
     most_anchors = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * 2 // anchoring.choices
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -183,7 +174,7 @@ def _marked_texts(texts: DataFrame, anchoring: Anchoring, store: Callable[[DataF
         salted, partial(anchoring.sightings, n_buckets), "bucket long, sightings binary", _ANCHOR_BATCH_BYTES
     )
     shared = map_groups(posted, "bucket", "sightings", _shared_marks, "row_hash long, mark int")
-    marks = store(shared.groupBy("row_hash").agg(F.collect_set("mark").alias("marks")))
+    marks = materialize(shared.groupBy("row_hash").agg(F.collect_set("mark").alias("marks")), "marks")
     return spread(rows.join(marks, "row_hash"), rows).withColumn("start", F.lit(0))
 
 
@@ -194,19 +185,18 @@ def _shared_marks(buckets: pa.RecordBatch) -> Columns:
     return {name: shared[name].copy() for name in _SIGHTING.names}
 
 
-def _bounded_levels(
-    pieces: DataFrame, anchoring: Anchoring, shard_bytes: int, store: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each length of anchor: all pieces, and the distinct pieces of those anchors that fit into a shard."""
+def _bounded_levels(pieces: DataFrame, anchoring: Anchoring, max_bytes: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each length of anchor: all pieces, and the distinct ones of the anchors that have at most ``max_bytes``."""
     while True:
-        pieces = store(pieces.withColumn("piece_hash", F.xxhash64("text")))
-        distinct = store(
+        pieces = materialize(pieces.withColumn("piece_hash", F.xxhash64("text")), "pieces")
+        distinct = materialize(
             pieces.groupBy("anchor", "text")
             .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("copies"))
-            .withColumns({"piece_hash": F.xxhash64("text"), "size": F.length("text")})
+            .withColumns({"piece_hash": F.xxhash64("text"), "size": F.length("text")}),
+            "pieces",
         )
         sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
-        crowded = store(sizes.where(F.col("size") > shard_bytes).select("anchor"))
+        crowded = materialize(sizes.where(F.col("size") > max_bytes).select("anchor"), "anchors")
         if anchoring.choices == 1 or crowded.isEmpty():
             yield pieces, distinct
             return
