@@ -13,12 +13,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewright.llm.arrays import changes, offsets_of
+from pricewright.runtime.layout import unused_name
 
 Columns = Mapping[str, Any]
 
 # The arrays derived from this much text still fit a core's cache.
 BATCH_BYTES = 1 << 19
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BYTES = 8 << 20
+
+
+def _limit_arrow_batches(frame: DataFrame) -> None:
+    """A batch of texts is held several times outside the heap, so keep it small unless the session chose a size."""
+    settings = frame.sparkSession.conf
+    if settings.get(_ARROW_BYTES_SETTING, None) is None:
+        settings.set(_ARROW_BYTES_SETTING, _ARROW_BYTES)
+
 
 def _bytes_before(values: pa.Array) -> np.ndarray:
     return offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
@@ -50,8 +61,8 @@ def records_by_owner(owners: np.ndarray, n_owners: int, **fields: np.ndarray | p
 
 def per_text(
     function: Callable[..., Columns], schema: str, text: Column, *others: Column, batch_bytes: int = BATCH_BYTES
-) -> dict[str, Column]:
-    """The columns of ``schema``, computed together from batches of whole texts. Only the arguments reach Python."""
+) -> Column:
+    """A struct of ``schema``, computed from batches of whole texts. Only the arguments reach Python."""
     make_batch = _batch_maker(schema)
 
     def apply(*arguments: pa.Array) -> pa.Array:
@@ -59,8 +70,19 @@ def per_text(
         results = [make_batch(function(*(argument[part] for argument in arguments))) for part in parts]
         return pa.concat_batches(results).to_struct_array()
 
-    result = F.arrow_udf(apply, schema)(text, *others)
-    return {name: result[name] for name in StructType.fromDDL(schema).names}
+    return F.arrow_udf(apply, schema)(text, *others)
+
+
+def with_fields(frame: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a ``per_text`` struct as columns.
+
+    The struct passes through a generator, or a later filter on a field would compute it a second time, in a second
+    Python worker per task.
+    """
+    _limit_arrow_batches(frame)
+    name = unused_name(frame, "record")
+    once = frame.withColumn(name, record).withColumn(name, F.explode(F.array(name)))
+    return once.withColumns({field: F.col(name)[field] for field in once.schema[name].dataType.names}).drop(name)
 
 
 def map_texts(
@@ -74,6 +96,7 @@ def map_texts(
             for part in _slices(batch["text"], batch_bytes):
                 yield make_batch(function(batch[part]))
 
+    _limit_arrow_batches(frame)
     return frame.mapInArrow(apply, schema)
 
 
@@ -103,4 +126,5 @@ def map_groups(
         for rows in unfinished:
             yield make_batch(function(rows))
 
+    _limit_arrow_batches(frame)
     return frame.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)

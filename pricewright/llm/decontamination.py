@@ -16,11 +16,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import HashIndex, gram_hashes, merge_spans, owners_of, ranges
-from pricewright.llm.batches import Columns, per_text, records_by_owner
+from pricewright.llm.batches import Columns, per_text, records_by_owner, with_fields
 from pricewright.llm.cgk import WalkHash
 from pricewright.llm.tokens import Words
 from pricewright.runtime.joins import lookup
@@ -30,7 +30,7 @@ from pricewright.runtime.storage import materialize
 _MATCHES = "array<struct<item_id: long, passage: int, start: int, end: int, edits: int>>"
 _CLASS_RATIO = 1.25
 _CELLS_AT_ONCE = 1 << 18
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -61,11 +61,11 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSear
     """
     if not 0 <= search.max_edit_share <= 0.5:
         raise ValueError("The share of edits must lie between 0 and 0.5.")
-    finders = (_matches_column(items, search) for items in _blocks(benchmark, search.block_bytes))
-    result = spread(docs).withColumn("matches", next(finders, F.array().cast(_MATCHES)))
+    searches = (_with_matches(docs, items, search) for items in _blocks(benchmark, search.block_bytes))
+    result = next(searches, docs.withColumn("matches", F.array().cast(_MATCHES)))
     # Each further block gets a pass of its own that stores only its matches, so that a task never holds two blocks.
     key, more, digest = unused_name(docs, "key"), unused_name(docs, "more"), F.md5("text")
-    passes = [materialize(spread(docs).select(digest.alias(key), F.explode(found)), "leaks") for found in finders]
+    passes = [materialize(found.select(digest.alias(key), F.explode("matches")), "leaks") for found in searches]
     if passes:
         stored = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("col").alias(more))
         result = lookup(result.withColumn(key, digest), materialize(stored, "leaks"), [key])
@@ -73,9 +73,9 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSear
     return result.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
 
 
-def _matches_column(items: list[Row], search: LeakSearch) -> Column:
-    find = partial(_find_matches, list(_length_classes(items, search)))
-    return per_text(find, f"matches {_MATCHES}", F.make_valid_utf8("text"), batch_bytes=_BATCH_BYTES)["matches"]
+def _with_matches(docs: DataFrame, items: list[Row], search: LeakSearch) -> DataFrame:
+    find, text = partial(_find_matches, list(_length_classes(items, search))), F.make_valid_utf8("text")
+    return with_fields(spread(docs), per_text(find, f"matches {_MATCHES}", text, batch_bytes=_BATCH_BYTES))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:

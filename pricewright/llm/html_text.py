@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.batches import Columns, per_text
+from pricewright.llm.batches import Columns, per_text, with_fields
 from pricewright.llm.html_blocks import Block, Landmark, TagPath, read_blocks
 from pricewright.runtime.layout import spread
 
@@ -35,7 +35,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     def extract(html: pa.Array) -> Columns:
         return {"text": [main_text(page or "", threshold) for page in html.to_pylist()]}
 
-    return spread(pages).withColumns(per_text(extract, "text string", F.make_valid_utf8("html")))
+    return with_fields(spread(pages), per_text(extract, "text string", F.make_valid_utf8("html")))
 
 
 def main_text(page: str, threshold: float = 0.4) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import changes, gram_hashes, mix, offsets_of, owners_of, ranges, sums_between
-from pricewright.llm.batches import Columns, matrix_rows, per_text
+from pricewright.llm.batches import Columns, matrix_rows, per_text, with_fields
 from pricewright.llm.components import connected_components, link_groups, with_roots
 from pricewright.llm.tokens import Words
 from pricewright.runtime.layout import spread, unused_name
@@ -147,7 +147,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
 
 def _rooted(texts: DataFrame, settings: MinHash) -> DataFrame:
-    sketched = spread(texts).withColumns(per_text(settings.sketch, _SKETCH, F.col("payload")))
+    sketched = with_fields(spread(texts), per_text(settings.sketch, _SKETCH, F.col("payload")))
     sketches = materialize(sketched.drop("payload"), "sketches")
     usable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     same_for_copies = (F.first(name).alias(name) for name in ("bands", "signature"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import GOLDEN, changes, owners_of
-from pricewright.llm.batches import Columns, per_text, records_by_owner
+from pricewright.llm.batches import Columns, per_text, records_by_owner, with_fields
 from pricewright.llm.fitting import labelled_sample, minimise, sigmoid
 from pricewright.llm.tokens import Words
 from pricewright.runtime.layout import spread
@@ -63,8 +63,8 @@ class QualityModel:
         """
         if not len(self.grades):
             return docs.withColumns(dict.fromkeys(("expected_grade", "tail_probability"), F.lit(None).cast("double")))
-        schema = "expected_grade double, tail_probability double"
-        return spread(docs).withColumns(per_text(partial(self._grade, min_grade), schema, F.col("text").cast("binary")))
+        schema, text = "expected_grade double, tail_probability double", F.col("text").cast("binary")
+        return with_fields(spread(docs), per_text(partial(self._grade, min_grade), schema, text))
 
     def _grade(self, min_grade: float, texts: pa.Array) -> Columns:
         rows, columns, values = hashed_features(texts)
@@ -88,7 +88,7 @@ def fit_quality_model(
     """
     labels = ratings.select("doc_id", F.nanvl(F.col("grade").cast("double"), F.lit(None)).alias("label"))
     cells = per_text(_feature_lists, "cells array<struct<column: int, value: float>>", F.col("text"))
-    sample = labelled_sample(docs, labels, max_documents, max_bytes).withColumns(cells).drop("text")
+    sample = with_fields(labelled_sample(docs, labels, max_documents, max_bytes), cells).drop("text")
     table = sample.toArrow().sort_by("draw")
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
     by_text = table["cells"].combine_chunks()

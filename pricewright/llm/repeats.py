@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import changes, gram_hashes, is_alone, merge_spans, mix, owners_of, ranges, sliding_min
-from pricewright.llm.batches import Columns, map_groups, map_texts, per_text, records_by_owner
+from pricewright.llm.batches import Columns, map_groups, map_texts, per_text, records_by_owner, with_fields
 from pricewright.llm.tokens import Bytes, Words
 from pricewright.runtime.layout import spread, unused_name
 from pricewright.runtime.storage import materialize, materialize_steps
@@ -142,7 +142,7 @@ def remove_repeats(
     joined = docs.join(spans.toDF(key, packed), _row_key() == F.col(key), "left")
     schema = "n_tokens long, n_removed long, removed array<struct<start: int, end: int>>, kept binary"
     results = per_text(partial(_cut_out, unit), schema, _text_bytes(), F.col(packed))
-    return spread(joined, docs).withColumns(results).drop(key, packed)
+    return with_fields(spread(joined, docs), results).drop(key, packed)
 
 
 def _text_bytes() -> Column:

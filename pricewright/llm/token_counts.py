@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricewright.llm.arrays import sums_between
-from pricewright.llm.batches import Columns, per_text
+from pricewright.llm.batches import Columns, per_text, with_fields
 from pricewright.llm.tokens import Bytes
 from pricewright.runtime.layout import spread
 
@@ -126,7 +126,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     counter, text = TokenCounter.from_file(tokenizer_path), F.col("text").cast("binary")
     counts = per_text(counter.count, "n_bytes long, n_tokens long", text, batch_bytes=_BATCH_BYTES)
-    return spread(docs).withColumns(counts)
+    return with_fields(spread(docs), counts)
 
 
 def _require_plain_byte_bpe(definition: dict) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import HashIndex, changes, merge_spans, mix, offsets_of, ranges
-from pricewright.llm.batches import Columns, lists, map_texts, matrix_rows, per_text, records_by_owner
+from pricewright.llm.batches import Columns, lists, map_texts, matrix_rows, per_text, records_by_owner, with_fields
 from pricewright.llm.crf import Odds, Tagger, fit_tagger, word_features
 from pricewright.llm.fitting import labelled_sample, minimise, sigmoid
 from pricewright.llm.tokens import Words
@@ -27,7 +27,6 @@ _SCORES = "score double, toxic_words double, spans array<struct<start: int, end:
 _SEQUENCES = "tokens array<string>, tags array<boolean>"
 _UNCALIBRATED = (0.0, 1.0, 0.0, 0.0)
 _SEQUENCE_WORDS = 8
-_COUNTING_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ class ToxicityModel:
         without words, or a null one, scores 0. Every row is scored on its whole text and nothing else, without a
         shuffle.
         """
-        return spread(docs).withColumns(per_text(self._score, _SCORES, F.make_valid_utf8("text")))
+        return with_fields(spread(docs), per_text(self._score, _SCORES, F.make_valid_utf8("text")))
 
     def _score(self, texts: pa.Array) -> Columns:
         words = Words.terms(texts)
@@ -159,7 +158,7 @@ def _count_texts(texts: DataFrame, features: np.ndarray, only_first: bool = Fals
         counts = np.bincount(pairs[changes(pairs >> 32 if only_first else pairs)] & 0xFFFFFFFF)
         return {"feature": np.flatnonzero(counts), "texts": counts[counts > 0]}
 
-    partial_counts = map_texts(texts, count, "feature long, texts long", _COUNTING_BATCH_BYTES)
+    partial_counts = map_texts(texts, count, "feature long, texts long")
     feature, n_texts = partial_counts.groupBy("feature").sum("texts").toArrow().columns
     return np.bincount(feature.to_numpy(), n_texts.to_numpy(), len(features))
 
