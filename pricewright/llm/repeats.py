@@ -12,9 +12,9 @@ Neighbouring windows mostly share their anchor and travel together as one *piece
 Hashes only decide where windows meet. Whether they are equal is decided by the index, on the tokens themselves.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,7 @@ FIRST_ID, LAST_ID = -(1 << 63), (1 << 63) - 1
 # number, the start and end of a repeated span in it, and the smallest doc_id for which that span counts as repeated.
 ShardSearch = Callable[[Bytes | Words, pa.RecordBatch, int], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
-_PIECES = "doc_id long, text_hash long, start int, anchor long, text binary"
+_PIECE_KEY = ["anchor", "piece_hash"]
 _FOUND = "anchor long, piece_hash long, span_start int, span_end int, from_id long"
 _SIGHTING = np.dtype([("mark", np.int32), ("row_hash", np.int64)])
 _SIGHTINGS_PER_BUCKET = 200_000
@@ -113,7 +113,7 @@ class Anchoring:
         return {"bucket": buckets[firsts], "sightings": [part.tobytes() for part in np.split(packed, firsts)[1:]]}
 
     def pieces(self, rows: pa.RecordBatch) -> Columns:
-        """Cut texts or pieces into pieces; if the rows have ``marks``, only into those whose anchor is marked."""
+        """Cut texts or pieces into pieces, which inherit the other columns; given ``marks``, only into marked ones."""
         tokens = self.unit.split(rows["text"])
         anchors, starts, ends, _ = self.runs(tokens)
         if "marks" in rows.schema.names:
@@ -121,9 +121,8 @@ class Anchoring:
             anchors, starts, ends = anchors[marked], starts[marked], ends[marked]
         row = tokens.text_of(starts)
         return {
-            "doc_id": rows["doc_id"].take(row),
-            "text_hash": rows["text_hash"].take(row),
-            "start": rows["start"].to_numpy()[row] + starts - tokens.bounds[row],
+            **{name: rows[name].take(row) for name in rows.schema.names if name not in ("text", "marks")},
+            "start": starts - tokens.bounds[row],
             "anchor": anchors,
             "text": pa.array(tokens.excerpts(starts, ends), pa.binary()),
         }
@@ -156,11 +155,17 @@ def _row_key() -> Column:
 
 
 def _find_spans(texts: DataFrame, anchoring: Anchoring, search: ShardSearch, shard_bytes: int) -> DataFrame:
-    pieces = map_texts(_marked_texts(texts, anchoring), anchoring.pieces, _PIECES)
-    levels = _bounded_levels(pieces, anchoring, shard_bytes)
-    pieces, distinct = (reduce(DataFrame.unionByName, frames) for frames in zip(*levels, strict=True))
-    found = map_groups(distinct, "anchor", "text", partial(_search_shard, anchoring, search), _FOUND, shard_bytes)
-    return _spans_by_row(pieces, materialize(found, "spans"))
+    """Per row key, its repeated spans as ``start << 32 | end``. One text bounds how many there are."""
+    counts = {"first_id": F.col("doc_id"), "last_id": F.col("doc_id"), "copies": F.lit(1)}
+    pieces = _cut(_marked_texts(texts, anchoring), anchoring).withColumns(counts)
+    span = F.shiftleft(F.col("span_start").cast("long"), 32) + F.col("span_end")
+    return (
+        _with_spans(pieces, anchoring, search, shard_bytes)
+        .where(F.col("doc_id") >= F.col("from_id"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(span).alias("spans"))
+        .select(F.struct("doc_id", "text_hash").alias("key"), "spans")
+    )
 
 
 def _marked_texts(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
@@ -173,9 +178,10 @@ def _marked_texts(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     posted = map_texts(
         salted, partial(anchoring.sightings, n_buckets), "bucket long, sightings binary", _ANCHOR_BATCH_BYTES
     )
-    shared = map_groups(posted, "bucket", "sightings", _shared_marks, "row_hash long, mark int")
-    marks = materialize(shared.groupBy("row_hash").agg(F.collect_set("mark").alias("marks")), "marks")
-    return spread(rows.join(marks, "row_hash"), rows).withColumn("start", F.lit(0))
+    # Where a sighting goes depends on its batch, which a retried task may cut differently. So they are stored first.
+    shared = map_groups(materialize(posted, "anchors"), "bucket", "sightings", _shared_marks, "row_hash long, mark int")
+    marks = shared.groupBy("row_hash").agg(F.collect_set("mark").alias("marks"))
+    return spread(rows.join(marks.hint("merge"), "row_hash"), rows).drop("row_hash")
 
 
 def _shared_marks(buckets: pa.RecordBatch) -> Columns:
@@ -185,45 +191,40 @@ def _shared_marks(buckets: pa.RecordBatch) -> Columns:
     return {name: shared[name].copy() for name in _SIGHTING.names}
 
 
-def _bounded_levels(pieces: DataFrame, anchoring: Anchoring, max_bytes: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each length of anchor: all pieces, and the distinct ones of the anchors that have at most ``max_bytes``."""
-    while True:
-        pieces = materialize(pieces.withColumn("piece_hash", F.xxhash64("text")), "pieces")
-        distinct = materialize(
-            pieces.groupBy("anchor", "text")
-            .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("copies"))
-            .withColumns({"piece_hash": F.xxhash64("text"), "size": F.length("text")}),
-            "pieces",
-        )
-        sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > max_bytes).select("anchor"), "anchors")
-        if anchoring.choices == 1 or crowded.isEmpty():
-            yield pieces, distinct
-            return
-        yield pieces, distinct.join(crowded, "anchor", "left_anti")
-        anchoring = replace(anchoring, choices=max(anchoring.choices // 5, 1))
-        pieces = map_texts(pieces.join(crowded, "anchor", "left_semi"), anchoring.pieces, _PIECES)
+def _cut(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    schema = f"{texts.drop('text', 'marks').schema.toNullable().toDDL()}, start int, anchor long, text binary"
+    pieces = map_texts(texts, anchoring.pieces, schema)
+    return materialize(pieces.withColumn("piece_hash", F.xxhash64("text")), "pieces")
+
+
+def _with_spans(pieces: DataFrame, anchoring: Anchoring, search: ShardSearch, shard_bytes: int) -> DataFrame:
+    """Each piece with its repeated spans, counted from the start of what the piece was cut from."""
+    counts = F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"), F.sum("copies").alias("copies")
+    distinct = materialize(pieces.groupBy(*_PIECE_KEY, "text").agg(*counts, F.length("text").alias("size")), "pieces")
+    sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > shard_bytes).select("anchor"), "anchors")
+
+    def searched(some: DataFrame) -> DataFrame:
+        return map_groups(some, "anchor", "text", partial(_search_shard, anchoring, search), _FOUND, shard_bytes)
+
+    if anchoring.choices == 1 or crowded.isEmpty():
+        found = searched(distinct)
+    else:
+        finer = replace(anchoring, choices=max(anchoring.choices // 5, 1))
+        parents = distinct.join(crowded, "anchor", "left_semi").withColumn("parent", F.struct(_PIECE_KEY))
+        parts = _with_spans(_cut(parents.drop(*_PIECE_KEY, "size"), finer), finer, search, shard_bytes)
+        found = searched(distinct.join(crowded, "anchor", "left_anti"))
+        found = found.unionByName(parts.select("parent.*", "span_start", "span_end", "from_id"))
+    shifted = {name: F.col("start") + F.col(name) for name in ("span_start", "span_end")}
+    return pieces.join(found.hint("merge"), _PIECE_KEY).withColumns(shifted)
 
 
 def _search_shard(anchoring: Anchoring, search: ShardSearch, pieces: pa.RecordBatch) -> Columns:
     piece, start, end, from_id = search(anchoring.unit.split(pieces["text"]), pieces, anchoring.window)
-    keys = {name: pieces[name].take(piece) for name in ("anchor", "piece_hash")}
+    keys = {name: pieces[name].take(piece) for name in _PIECE_KEY}
     return {**keys, "span_start": start, "span_end": end, "from_id": from_id}
 
 
-def _spans_by_row(pieces: DataFrame, found: DataFrame) -> DataFrame:
-    """Per row key, its repeated spans as ``start << 32 | end``. One text bounds how many there are."""
-    start = F.col("start").cast("long")
-    span = F.shiftleft(start + F.col("span_start"), 32) + start + F.col("span_end")
-    return (
-        pieces.join(found, ["anchor", "piece_hash"])
-        .where(F.col("doc_id") >= F.col("from_id"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(span).alias("spans"))
-        .select(F.struct("doc_id", "text_hash").alias("key"), "spans")
-    )
-
-
 def _cut_out(unit: type[Bytes] | type[Words], texts: pa.Array, spans: pa.Array) -> Columns:
     tokens, packed = unit.split(texts), spans.flatten().to_numpy()
     owners = owners_of(spans.value_lengths().fill_null(0).to_numpy())
