@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import changes
 from pricewright.llm.batches import Columns, map_groups
-from pricewright.runtime.storage import materialize, temporary_table
+from pricewright.runtime.storage import cached_on_disk, materialize
 
 EDGES_PER_TASK = 1_000_000
 
@@ -121,7 +121,7 @@ def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
         if held:
             yield _stars(pa.concat_batches(held))
 
-    with temporary_table(edges, "edges") as edges:
+    with cached_on_disk(edges):
         n_tasks = max(math.ceil(edges.count() / edges_per_task), 1)
         return materialize(edges.coalesce(n_tasks).mapInArrow(contract, _EDGES), "components")
 

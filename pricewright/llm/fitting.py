@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.runtime.storage import temporary_table
+from pricewright.runtime.storage import cached_on_disk
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -21,7 +21,7 @@ def smallest_draws(rows: DataFrame, limit: int) -> pa.Table:
 
     A filter on the hash comes first, so that the tasks together hand over little more than the limit.
     """
-    with temporary_table(rows, "sample") as rows:
+    with cached_on_disk(rows):
         share = (1.25 * limit + 100) / max(rows.count(), 1)
         likely = rows if share >= 1 else rows.where(F.col("draw") < int(share * 2**64) - 2**63)
         return likely.orderBy("draw").limit(limit).toArrow()

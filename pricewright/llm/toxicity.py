@@ -18,7 +18,7 @@ from pricewright.llm.crf import Odds, Tagger, fit_tagger, word_features
 from pricewright.llm.fitting import labelled_sample, minimise, sigmoid
 from pricewright.llm.tokens import Words
 from pricewright.runtime.layout import spread
-from pricewright.runtime.storage import releasing_shuffles, temporary_table
+from pricewright.runtime.storage import cached_on_disk
 
 MIN_CUE_CONTEXTS = 3
 MIN_CUE_PRECISION = 0.8
@@ -70,13 +70,9 @@ def fit_toxicity_model(
     wins. Without both toxic and clean examples the model finds nothing toxic.
     """
     flags = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-    with (
-        releasing_shuffles(docs.sparkSession),
-        temporary_table(labelled_sample(docs, flags, max_documents, max_bytes), "sample") as sample,
-    ):
+    with cached_on_disk(labelled_sample(docs, flags, max_documents, max_bytes)) as sample:
         cues = _find_cues(sample, max_cues)
-        labelled_words = map_texts(sample, partial(_label_words, HashIndex(cues)), _SEQUENCES)
-        with temporary_table(labelled_words, "sequences") as sequences:
+        with cached_on_disk(map_texts(sample, partial(_label_words, HashIndex(cues)), _SEQUENCES)) as sequences:
             tagger = fit_tagger(sequences, cues)
         return ToxicityModel(tagger, _calibrate(tagger, sample)) if len(cues) else ToxicityModel(tagger)
 
