@@ -11,7 +11,13 @@ from pricewright.operators.cleaning import clean_listings
 from pricewright.queries import evaluation, pictures, tabular_features
 from pricewright.runtime.joins import absent_from, lookup, prefilter, wide_absent_from
 from pricewright.runtime.layout import collect_bounded, distinct_by, spread
-from pricewright.runtime.storage import CHECKPOINT_SETTING, materialize, shared_folder, temporary_table
+from pricewright.runtime.storage import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_steps,
+    shared_folder,
+    temporary_table,
+)
 from pricewright.sources.csv_files import write_csv
 from tests.compare import assert_rows
 from tests.plans import physical_plan, recorded_plans, shuffled_columns, shuffles
@@ -30,6 +36,14 @@ def test_a_temporary_table_takes_only_its_own_folder_along(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_stored_steps_leave_only_their_result(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = materialize_steps(spark, "result", lambda: materialize(spark.range(5), "step").where("id > 2"))
+    assert_rows(result, [(3,), (4,)])
+    assert [folder.name.partition("-")[0] for folder in set(shared.iterdir()) - before] == ["result"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
