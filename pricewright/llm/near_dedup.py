@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import changes, gram_hashes, mix, offsets_of, owners_of, ranges, sums_between
@@ -24,15 +24,18 @@ class MinHash:
     """What makes two documents near duplicates, and how candidates are found.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case; a shorter text is
-    one shingle. Documents are linked if their sets share ``min_percent`` of their union. With the defaults, a pair
-    right at that limit escapes all bands, or the ``margin`` (in standard deviations) of the estimate, a few times in
-    a million. The two tile sizes set the memory of a task and never change the result.
+    one shingle. Documents are linked if their sets share ``min_percent`` of their union.
+
+    A pair is compared if it shares ``sure_bands`` bands, or any band whose bucket fits a tile. With the defaults, a
+    pair right at the limit escapes that, or the ``margin`` (in standard deviations) of the estimate, less than once
+    in 100,000 times. The two tile sizes set the memory of a task.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
-    n_bands: int = 42
+    n_bands: int = 64
     band_rows: int = 6
+    sure_bands: int = 4
     kept_bits: int = 2
     margin: float = 5.0
     signature_tile_bytes: int = 1 << 16
@@ -43,6 +46,10 @@ class MinHash:
         """Enough for the bands, and a whole number of 64-bit words per kept bit."""
         return 64 * math.ceil(self.n_bands * self.band_rows / 64)
 
+    @property
+    def signatures_per_tile(self) -> int:
+        return 8 * self.signature_tile_bytes // (self.n_hashes * self.kept_bits)
+
     def sketch(self, texts: pa.Array) -> Columns:
         """Per text: the size and a 128-bit digest of its set, the band keys, and the low bits of its minima."""
         words = Words.split(texts, fold_ascii=True)
@@ -155,7 +162,7 @@ def _rooted(texts: DataFrame, settings: MinHash) -> DataFrame:
     originals = distinct.select("digest", F.col("node").alias("root"))
     copies = usable.join(originals.hint("merge"), "digest").where("node > root").select("node", "root")
 
-    candidates = link_groups(_shared_buckets(distinct), settings.by_signatures, settings.signature_tile_bytes)
+    candidates = link_groups(_shared_buckets(distinct, settings), settings.by_signatures, settings.signature_tile_bytes)
     groups = candidates.union(candidates.select("root", "root").distinct()).withColumnRenamed("root", "group")
     # The candidates are a share of the corpus, so they are never broadcast.
     members = texts.join(groups.hint("merge"), "node").distinct()
@@ -163,8 +170,12 @@ def _rooted(texts: DataFrame, settings: MinHash) -> DataFrame:
     return with_roots(sketches.select("node", "n_shingles"), connected_components(confirmed.union(copies)))
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The signatures in each band bucket that has several. Buckets with the same members are visited once."""
+def _shared_buckets(sketches: DataFrame, settings: MinHash) -> DataFrame:
+    """The signatures in each band bucket that has several. Buckets with the same members are visited once.
+
+    A common passage crowds a few buckets with texts that are otherwise unlike. A text with fewer than ``sure_bands``
+    crowded buckets stays out of them: whatever shares that many bands with it also meets it in a small one.
+    """
     sketches = sketches.withColumn("member", F.xxhash64("node", "digest"))
     entries = sketches.select("member", F.explode("bands").alias("group"))
     shared = (
@@ -172,8 +183,13 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_members"), F.bit_xor("member").alias("all_members"))
         .where(F.col("n_members") > 1)
         .groupBy("all_members", "n_members")
-        .agg(F.min("group").alias("group"))
+        .agg(F.min("group").alias("group"), F.count("*").alias("n_bands"))
+    )
+    is_crowded = F.col("n_members") > settings.signatures_per_tile
+    return (
+        entries.join(shared.hint("merge"), "group")
+        .withColumn("n_crowded", F.sum(F.when(is_crowded, F.col("n_bands"))).over(Window.partitionBy("member")))
+        .where(~is_crowded | (F.col("n_crowded") >= settings.sure_bands))
+        .join(sketches.select("member", "node", "signature").hint("merge"), "member")
+        .select("group", "node", F.col("signature").alias("payload"))
     )
-    payloads = sketches.select("member", "node", F.col("signature").alias("payload"))
-    in_shared = entries.join(shared.hint("merge"), "group", "left_semi")
-    return in_shared.join(payloads.hint("merge"), "member").drop("member")
