@@ -1,5 +1,6 @@
 """Size checks, and small levers on where and how often Spark evaluates things."""
 
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -20,6 +21,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def only_selects_from_parquet(frame: DataFrame) -> bool:
+    """True if the frame is some rows and columns of one Parquet table, with no value computed."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return " AS " not in plan and bool(re.fullmatch(r"([ +-]*(Project|Filter) .*\n)*[ +-]*Relation .* parquet\n", plan))
+
+
 def spread(frame: DataFrame, part_of: DataFrame | None = None, enough_per_core: int = _SCANNED_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large input is not shuffled.
 
