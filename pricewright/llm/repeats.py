@@ -27,7 +27,7 @@ from pricewright.llm.arrays import changes, gram_hashes, is_alone, merge_spans,
 from pricewright.llm.batches import Columns, map_groups, map_texts, per_text, records_by_owner, with_fields
 from pricewright.llm.tokens import Bytes, Words
 from pricewright.runtime.layout import spread, unused_name
-from pricewright.runtime.storage import materialize, materialize_steps
+from pricewright.runtime.storage import materialize, materialize_steps, temporary_table
 
 SHARD_BYTES = 1 << 20
 FIRST_ID, LAST_ID = -(1 << 63), (1 << 63) - 1
@@ -179,8 +179,9 @@ def _marked_texts(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
         salted, partial(anchoring.sightings, n_buckets), "bucket long, sightings binary", _ANCHOR_BATCH_BYTES
     )
     # Where a sighting goes depends on its batch, which a retried task may cut differently. So they are stored first.
-    shared = map_groups(materialize(posted, "anchors"), "bucket", "sightings", _shared_marks, "row_hash long, mark int")
-    marks = shared.groupBy("row_hash").agg(F.collect_set("mark").alias("marks"))
+    with temporary_table(posted, "anchors") as posted:
+        shared = map_groups(posted, "bucket", "sightings", _shared_marks, "row_hash long, mark int")
+        marks = materialize(shared.groupBy("row_hash").agg(F.collect_set("mark").alias("marks")), "marks")
     return spread(rows.join(marks.hint("merge"), "row_hash"), rows).drop("row_hash")
 
 
