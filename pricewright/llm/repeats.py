@@ -3,7 +3,7 @@
 A window's *anchor* is the smallest hash among its first few long n-grams, so equal windows have equal anchors.
 Neighbouring windows mostly share their anchor and travel together as one *piece* of text.
 
-1. Only anchors are shuffled. A window whose anchor occurs once cannot repeat, and its text is never moved.
+1. The anchors alone are counted. A window whose anchor occurs once cannot repeat, and is never indexed.
 2. The other pieces are cut out, and equal ones are combined before they are shuffled, however many there are.
 3. An anchor with too many different pieces, as at the edge of a very common passage, is replaced by longer anchors.
    The longest anchor is the window itself, so every shard ends up bounded and no window is lost.
@@ -45,7 +45,7 @@ _ANCHOR_BATCH_BYTES = 2 << 20
 
 
 class Runs(NamedTuple):
-    """Pieces as spans of tokens. A periodic one holds its anchor more than once, so it may repeat within itself."""
+    """Pieces as spans of tokens. A periodic one may hold its anchor more than once, and so repeat within itself."""
 
     anchors: np.ndarray
     starts: np.ndarray
@@ -62,7 +62,10 @@ class Anchoring:
     choices: int
 
     def _picks(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that pick another n-gram than the one before, and its hash. Of equal ones the first is picked."""
+        """The windows that pick another n-gram than the one before, and its hash. Of equal ones the first is picked.
+
+        Periodic text picks the same hash over and over; two picks in a row are enough to show that.
+        """
         place_mask = np.uint64((1 << (_WINDOWS_PER_PASS + self.choices).bit_length()) - 1)
         passes = [(np.zeros(0, np.int64),) * 3]
         for first in range(0, len(hashes) - self.window + 1, _WINDOWS_PER_PASS):
@@ -71,6 +74,8 @@ class Anchoring:
             smallest = sliding_min(grams & ~place_mask | np.arange(len(grams), dtype=np.uint64), self.choices)
             windows = np.flatnonzero(changes(smallest))
             places = (smallest[windows] & place_mask).view(np.int64)
+            is_new = changes(grams[places])
+            windows, places = (values[is_new | np.roll(is_new, 1)] for values in (windows, places))
             passes.append((first + windows, first + places, mix(grams[places]).view(np.int64)))
         windows, places, anchors = map(np.concatenate, zip(*passes, strict=True))
         return windows[changes(places)], anchors[changes(places)]
@@ -79,7 +84,9 @@ class Anchoring:
         """Cut the texts so that each of their windows lies in exactly one piece."""
         n_windows = len(tokens.hashes) - self.window + 1
         picks, anchors = self._picks(tokens.hashes)
-        starts = np.sort(np.append(picks[changes(anchors)], tokens.bounds[tokens.bounds < n_windows]), kind="stable")
+        is_new = changes(anchors)
+        picks, anchors, is_periodic = picks[is_new], anchors[is_new], ~is_alone(is_new)[is_new]
+        starts = np.sort(np.append(picks, tokens.bounds[tokens.bounds < n_windows]), kind="stable")
         text_stops = tokens.bounds[tokens.text_of(starts) + 1] - self.window + 1
         stops = np.minimum(np.append(starts, n_windows)[1:], text_stops)
         # Periodic text keeps one anchor for any length, so a run is cut after ``choices`` windows.
@@ -87,9 +94,8 @@ class Anchoring:
         run = owners_of(n_pieces)
         starts = starts[run] + self.choices * ranges(0, n_pieces)
         stops = np.minimum(starts + self.choices, stops[run])
-        next_pick = np.searchsorted(picks, starts, "right")
-        is_periodic = np.append(picks, n_windows)[next_pick] < stops
-        return Runs(anchors[next_pick - 1], starts, stops + self.window - 1, is_periodic)
+        pick = np.searchsorted(picks, starts, "right") - 1
+        return Runs(anchors[pick], starts, stops + self.window - 1, is_periodic[pick])
 
     def sightings(self, n_buckets: int, rows: pa.RecordBatch) -> Columns:
         """The anchors of some rows, packed by bucket.

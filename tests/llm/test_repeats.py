@@ -3,17 +3,21 @@
 import math
 from collections import Counter
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pricewright.llm import repeats
 from pricewright.llm.arrays import offsets_of
 from pricewright.llm.fm_index import FmIndex
 from pricewright.llm.substring_dedup import remove_seen_passages
 from pricewright.llm.suffix_dedup import remove_repeated_passages, tied_suffixes
+from pricewright.llm.tokens import Bytes
 from tests.llm.prose import DOCS, ODD_DOCS, Prose, words_of
 
 
@@ -104,6 +108,27 @@ def test_empty_table(make_frame, operator):
     assert operator(make_frame([], DOCS)).collect() == []
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("ab", max_size=40), min_size=1, max_size=4), st.integers(1, 12), st.integers(1, 30))
+def test_pieces_hold_each_window_once_and_repeats_are_always_marked(texts, size, windows_per_pass):
+    anchoring = repeats.Anchoring(Bytes, size, max(size * 2 // 3, 1))
+    rows = pa.record_batch({"text": texts, "row_hash": list(range(len(texts))), "salt": [1] * len(texts)})
+    with patch.object(repeats, "_WINDOWS_PER_PASS", windows_per_pass):
+        pieces, buckets = pa.record_batch(anchoring.pieces(rows)), pa.record_batch(anchoring.sightings(3, rows))
+    marks = {pair for at in range(len(buckets)) for pair in zip(*repeats._shared_marks(buckets[at : at + 1]).values())}
+    held = [
+        (piece["row_hash"], piece["start"] + start, window, piece["anchor"])
+        for piece in pieces.to_pylist()
+        for start, window in enumerate(windows(piece["text"].decode(), size))
+    ]
+    assert [entry[:3] for entry in held] == [
+        (row, start, window) for row, text in enumerate(texts) for start, window in enumerate(windows(text, size))
+    ]
+    counts = Counter(window for _, _, window, _ in held)
+    assert len({entry[2:] for entry in held}) == len(counts)
+    assert {(np.int64(anchor).astype(np.int32), row) for row, _, window, anchor in held if counts[window] > 1} <= marks
+
+
 sequences = st.lists(st.lists(st.integers(0, 3), max_size=12), min_size=1, max_size=6)
 
 
