@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import changes, gram_hashes, mix, offsets_of, owners_of, ranges, sums_between
-from pricewright.llm.batches import Columns, matrix_rows, per_text, with_fields
+from pricewright.llm.batches import Columns, lists, matrix_rows, per_text, with_fields
+from pricewright.llm.buckets import shared_buckets, thin_out
 from pricewright.llm.components import connected_components, link_groups, with_roots
 from pricewright.llm.tokens import Words
 from pricewright.runtime.layout import spread, unused_name
@@ -50,16 +51,16 @@ class MinHash:
     def signatures_per_tile(self) -> int:
         return 8 * self.signature_tile_bytes // (self.n_hashes * self.kept_bits)
 
+    def hashed_sets(self, texts: pa.Array) -> Columns:
+        """Per text: the hashes of its ``shingles``, and the high half of their digest as ``member``."""
+        shingles, offsets = self._distinct_shingles(texts)
+        member = sums_between(shingles, offsets).view(np.int64)
+        return {"member": member, "shingles": lists(offsets, shingles.view(np.int64))}
+
     def sketch(self, texts: pa.Array) -> Columns:
         """Per text: the size and a 128-bit digest of its set, the band keys, and the low bits of its minima."""
-        words = Words.split(texts, fold_ascii=True)
-        padded, starts, counts = self._padded(words, words.hashes)
-        shingles, offsets = gram_hashes(padded, self.shingle_words)[starts], offsets_of(counts)
-        for own_shingles in np.split(shingles, offsets[1:-1]):
-            own_shingles.sort()
-        is_new = changes(shingles, owners_of(counts))
-        shingles, counts = shingles[is_new], sums_between(is_new, offsets)
-        offsets = offsets_of(counts)
+        shingles, offsets = self._distinct_shingles(texts)
+        counts = np.diff(offsets)
         digests = [sums_between(values, offsets).view(np.int64) for values in (shingles, mix(shingles))]
 
         minima = np.zeros((len(texts), self.n_hashes), np.uint64)
@@ -114,6 +115,16 @@ class MinHash:
 
         return are_linked
 
+    def _distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes in all texts' sets, and where each set starts."""
+        words = Words.split(texts, fold_ascii=True)
+        padded, starts, counts = self._padded(words, words.hashes)
+        shingles, offsets = gram_hashes(padded, self.shingle_words)[starts], offsets_of(counts)
+        for own_shingles in np.split(shingles, offsets[1:-1]):
+            own_shingles.sort()
+        is_new = changes(shingles, owners_of(counts))
+        return shingles[is_new], offsets_of(sums_between(is_new, offsets))
+
     def _padded(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' values with zeros after each text, where shingles start in them, and how many each text has."""
         gap = self.shingle_words - 1
@@ -133,8 +144,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     """Per row only ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
     Equal sets are combined first. Among the rest, the band buckets and the signatures' estimates join candidates
-    into groups, and only those groups' texts are moved and compared. Work grows with the square of a group's size
-    only where its members are alike enough to be candidates, yet not linked.
+    into groups, and only those groups' texts are moved and compared. Texts that share a template but have too much
+    of their own to be linked are set aside by counting. Work grows with the square of a group's size only where its
+    members are candidates with hardly a shingle of their own, yet not linked.
 
     A null or blank text is linked with nothing, and texts of any length are read whole. Rows with equal ids,
     repeated rows among them, are one document that is linked through any of its texts. A row without an id takes no
@@ -162,7 +174,8 @@ def _rooted(texts: DataFrame, settings: MinHash) -> DataFrame:
     originals = distinct.select("digest", F.col("node").alias("root"))
     copies = usable.join(originals.hint("merge"), "digest").where("node > root").select("node", "root")
 
-    candidates = link_groups(_shared_buckets(distinct, settings), settings.by_signatures, settings.signature_tile_bytes)
+    buckets = _bucketed_signatures(distinct, texts, settings)
+    candidates = link_groups(buckets, settings.by_signatures, settings.signature_tile_bytes)
     groups = candidates.union(candidates.select("root", "root").distinct()).withColumnRenamed("root", "group")
     # The candidates are a share of the corpus, so they are never broadcast.
     members = texts.join(groups.hint("merge"), "node").distinct()
@@ -170,26 +183,29 @@ def _rooted(texts: DataFrame, settings: MinHash) -> DataFrame:
     return with_roots(sketches.select("node", "n_shingles"), connected_components(confirmed.union(copies)))
 
 
-def _shared_buckets(sketches: DataFrame, settings: MinHash) -> DataFrame:
+def _bucketed_signatures(sketches: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """The signatures in each band bucket that has several. Buckets with the same members are visited once.
 
     A common passage crowds a few buckets with texts that are otherwise unlike. A text with fewer than ``sure_bands``
-    crowded buckets stays out of them: whatever shares that many bands with it also meets it in a small one.
+    crowded buckets stays out of them: whatever shares that many bands with it also meets it in a small one. The other
+    texts in them are thinned out by an exact bound.
     """
-    sketches = sketches.withColumn("member", F.xxhash64("node", "digest"))
-    entries = sketches.select("member", F.explode("bands").alias("group"))
-    shared = (
-        entries.groupBy("group")
-        .agg(F.count("*").alias("n_members"), F.bit_xor("member").alias("all_members"))
-        .where(F.col("n_members") > 1)
-        .groupBy("all_members", "n_members")
-        .agg(F.min("group").alias("group"), F.count("*").alias("n_bands"))
-    )
+    sketches = sketches.withColumn("member", F.col("digest.high"))
+    bands = sketches.select("member", F.explode("bands").alias("group"))
     is_crowded = F.col("n_members") > settings.signatures_per_tile
-    return (
-        entries.join(shared.hint("merge"), "group")
-        .withColumn("n_crowded", F.sum(F.when(is_crowded, F.col("n_bands"))).over(Window.partitionBy("member")))
+    entries = materialize(
+        bands.join(shared_buckets(bands).hint("merge"), "group")
+        .withColumn("n_crowded", F.sum(F.when(is_crowded, F.col("n_keys"))).over(Window.partitionBy("member")))
         .where(~is_crowded | (F.col("n_crowded") >= settings.sure_bands))
-        .join(sketches.select("member", "node", "signature").hint("merge"), "member")
-        .select("group", "node", F.col("signature").alias("payload"))
+        .select("member", "group", "n_members"),
+        "buckets",
     )
+    small, crowded = (entries.where(condition).select("member", "group") for condition in (~is_crowded, is_crowded))
+    if not crowded.isEmpty():
+        nodes = materialize(sketches.join(crowded.select("member").distinct(), "member").select("node"), "crowd")
+        hashed = per_text(settings.hashed_sets, "member long, shingles array<long>", F.col("payload"))
+        sets = with_fields(texts.join(nodes, "node", "left_semi"), hashed).select("member", "shingles")
+        sets = materialize(sets.dropDuplicates(["member"]), "sets")
+        crowded = thin_out(crowded, sets, settings.min_percent, settings.signatures_per_tile)
+    signatures = sketches.select("member", "node", F.col("signature").alias("payload"))
+    return small.union(crowded).join(signatures.hint("merge"), "member").select("group", "node", "payload")
