@@ -159,10 +159,19 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows, with all their columns, that ``near_duplicate_groups`` keeps. Of repeated rows one stays."""
-    dropped_id = unused_name(docs, "dropped_id")
-    dropped = near_duplicate_groups(docs, settings).where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id))
-    return docs.join(dropped, F.col("doc_id") == F.col(dropped_id), "left_anti").dropDuplicates(["doc_id", "text"])
+    """The rows, with all their columns, that ``near_duplicate_groups`` keeps. Of repeated rows one stays.
+
+    Only the rows of an id that occurs more than once are compared by text, so the corpus is never sorted by it.
+    """
+    listed_id, is_kept, is_repeated = unused_name(docs, "listed_id"), F.col("kept"), F.col("count") > 1
+    by_id = near_duplicate_groups(docs, settings).groupBy(F.col("doc_id").alias(listed_id), "kept").count()
+    listed = materialize(by_id.where(~is_kept | is_repeated), "ids")
+    repeated = materialize(listed.where(is_kept), "ids")
+    is_listed = F.col("doc_id").eqNullSafe(F.col(listed_id))
+    single = docs.join(listed, is_listed, "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, is_listed, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _rooted(texts: DataFrame, settings: MinHash) -> DataFrame:
