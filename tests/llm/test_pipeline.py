@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from tests.llm.prose import ODD_DOCS, Prose, words_of
+from tests.plans import watching_actions
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN, TOXIC, COPIES = range(200), range(200, 240), (240, 241)
@@ -44,7 +45,15 @@ def folder(make_frame, planted, tmp_path_factory):
     return str(path)
 
 
-def test_the_stages_work_on_what_was_kept_before(spark, planted, folder, monkeypatch):
+def lose_executor_state(frame):
+    """Drop every cached block and shuffle output, as the loss of all executors would."""
+    context = frame.sparkSession.sparkContext._jsc
+    for rdd_id in context.getPersistentRDDs():
+        context.env().blockManager().master().removeRdd(rdd_id, True)
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+
+
+def test_the_stages_work_on_what_was_kept_before_and_survive_lost_state(spark, planted, folder, monkeypatch):
     seen = []
 
     def watched(stage):
@@ -55,7 +64,8 @@ def test_the_stages_work_on_what_was_kept_before(spark, planted, folder, monkeyp
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in STAGES])
-    mix = corpus_pipeline.run(spark, folder).collect()
+    with watching_actions(lose_executor_state):
+        mix = corpus_pipeline.run(spark, folder).collect()
     dropped = [set(before) - set(after) for before, after in zip(seen, seen[1:])]
     assert dropped == [set(TOXIC), set(COPIES), {ONLY_PASSAGE}, set(LEAKS)]
 
