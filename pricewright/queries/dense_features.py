@@ -14,7 +14,7 @@ from pricewright.plans.multimodal import COMPONENTS, labelled_blocks
 from pricewright.queries import sql_parts as sql
 from pricewright.queries.embeddings import ATTACH_EMBEDDINGS_SQL, attach_embeddings
 from pricewright.runtime.layout import listed
-from pricewright.runtime.storage import join_path, scratch_folder
+from pricewright.runtime.storage import join_path, materialize, scratch_folder
 from pricewright.sources.tables import PRODUCT_KEY, TRAIN, VECTOR_WIDTHS, DataFolder, stack_frames
 
 
@@ -57,6 +57,11 @@ WHERE n_rows > 0
 """
 
 
+def _stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with both vectors. Fitting and applying read this table, so the wide joins run once."""
+    return materialize(attach_embeddings(spark, data_dir), "vectors")
+
+
 def _labelled(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("split") == TRAIN)
 
@@ -69,7 +74,7 @@ def _saved(spark: SparkSession, stages: list) -> PipelineModel:
 
 def scale_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vectors of every product, standardised per dimension with the labelled products' statistics."""
-    vectors = attach_embeddings(spark, data_dir)
+    vectors = _stored_vectors(spark, data_dir)
     scalers = _saved(spark, fit_scalers(_labelled(vectors), VECTOR_WIDTHS))
     return scalers.transform(vectors).select("split", "sample_id", "image_scaled", "text_scaled")
 
@@ -93,7 +98,7 @@ FROM (
 
 def pca_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's 64 image and 128 text scores, on components fitted to the labelled products."""
-    vectors = attach_embeddings(spark, data_dir)
+    vectors = _stored_vectors(spark, data_dir)
     reduced = _saved(spark, fit_reducers(_labelled(vectors), VECTOR_WIDTHS, COMPONENTS)).transform(vectors)
     scores = [F.struct(F.lit(model).alias("model"), F.col(f"{model}_scores").alias("scores")) for model in COMPONENTS]
     return reduced.select(*PRODUCT_KEY, F.inline(F.array(*scores))).select("split", "model", "sample_id", "scores")
