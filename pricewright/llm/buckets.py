@@ -1,9 +1,8 @@
 """Buckets in which similar sets meet, as rows of a ``member`` and the bucket's key, its ``group``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.runtime.joins import lookup
 from pricewright.runtime.storage import materialize
 
 
@@ -28,18 +27,35 @@ def thin_out(crowded: DataFrame, sets: DataFrame, min_percent: int, bucket_size:
     their rarer shingles then count against them, which rules most meetings out (the positional filter of Xiao et al.,
     2008).
     """
-    uses = sets.select("member", F.size("shingles").alias("size"), "shingles")
-    uses = uses.select("member", "size", F.explode("shingles").alias("group"))
-    shared = lookup(uses, materialize(shared_buckets(uses), "shingles"), ["group"]).where(F.col("n_keys").isNotNull())
-    commonest_first = Window.partitionBy("member").orderBy(F.desc("n_members"), "group")
-    bounded = shared.withColumn("overlap", F.sum("n_keys").over(commonest_first))
-
-    def can_link(partners_own: Column | int) -> Column:
-        return 100 * F.col("overlap") >= min_percent * (F.col("size").cast("long") + partners_own)
-
-    bounded, is_rare = materialize(bounded.where(can_link(0)), "overlaps"), F.col("n_members") <= bucket_size
-    in_common = bounded.where(~is_rare).groupBy("member", "size").agg(F.max("overlap").alias("overlap"))
-    meetings = crowded.join(in_common, "member").unionByName(bounded.where(is_rare).drop("n_members", "n_keys"))
-    best_partners = meetings.groupBy("group").agg(F.min(F.col("size") - F.col("overlap")).alias("own"))
-    with_partners = lookup(meetings, materialize(best_partners, "partners"), ["group"])
-    return with_partners.where(can_link(F.col("own"))).select("member", "group")
+    sizes = sets.select("member", F.size("shingles").cast("long").alias("size"))
+    after_the_rare = crowded.withColumns({"n_members": F.lit(bucket_size + 1), "n_keys": F.lit(0)})
+    entries = _rare_entries(sets, bucket_size).unionByName(after_the_rare).unionByName(sizes, allowMissingColumns=True)
+
+    # With what each of two members loses, a link needs 100 * (size - lost) >= min_percent * (size + the other's lost).
+    own = Window.partitionBy("member")
+    size, lost = F.max("size").over(own), F.sum("n_keys").over(own.orderBy("n_members", "group")) - F.col("n_keys")
+    bounded = entries.withColumns({"needs": min_percent * lost, "spares": 100 * (size - lost) - min_percent * size})
+    possible = bounded.where((F.col("n_members") > 1) & (F.col("spares") >= 0))
+    meetings = materialize(possible.select("member", "group", "needs", "spares"), "meetings")
+
+    best_partners = meetings.groupBy(F.col("group").alias("bucket")).agg(F.min("needs").alias("least_need"))
+    demanding = materialize(best_partners.where(F.col("least_need") > 0), "partners")
+    falls_short = (F.col("group") == F.col("bucket")) & (F.col("spares") < F.col("least_need"))
+    return meetings.join(demanding, falls_short, "left_anti").select("member", "group")
+
+
+def _rare_entries(sets: DataFrame, bucket_size: int) -> DataFrame:
+    """Each member's rare shingles. One ``group`` stands for the ``n_keys`` shingles that the same ``n_members`` have.
+
+    The common shingles are counted and taken out first, so no list holds more than ``bucket_size`` members.
+    """
+    uses = sets.select("member", F.explode("shingles").alias("group"))
+    common = materialize(uses.groupBy("group").count().where(F.col("count") > bucket_size), "shingles")
+    return (
+        uses.join(common, "group", "left_anti")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .groupBy("members", F.size("members").alias("n_members"))
+        .agg(F.min("group").alias("group"), F.count("*").alias("n_keys"))
+        .select(F.explode("members").alias("member"), "group", "n_members", "n_keys")
+    )
