@@ -17,7 +17,7 @@ from pricewright.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, read_table, trai
 from pricewright.llm.suffix_dedup import remove_repeated_passages
 from pricewright.llm.toxicity import fit_toxicity_model
 from pricewright.runtime.session import build_session
-from pricewright.runtime.storage import materialize, releasing_shuffles
+from pricewright.runtime.storage import materialize_steps
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 REPEATED_WORDS = 50
@@ -72,12 +72,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read by the next stage.
+
+    Once a result is written, the one before it and the stage's scratch tables are freed. The shared folder thus holds
+    two versions of the corpus at most, and only the mix in the end.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return materialize_steps(spark, name, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":

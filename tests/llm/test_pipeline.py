@@ -1,12 +1,14 @@
 """Each stage removes what was planted for it, and leaves the clean documents alone."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from pricewright.runtime.storage import materialize, shared_folder
 from tests.llm.prose import ODD_DOCS, Prose, words_of
 from tests.plans import watching_actions
 
@@ -81,6 +83,42 @@ def test_the_stages_work_on_what_was_kept_before_and_survive_lost_state(spark, p
     assert [taken[f"source{n}"] for n in range(4)] == pytest.approx([total * w / 13 for w in (5, 2, 1, 5)], abs=71)
 
 
+@pytest.fixture
+def new_tables(spark):
+    """Lists what the scratch tables that the test has written, and that still exist, are for."""
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+    return lambda: sorted(path.name.split("-")[0] for path in set(shared.iterdir()) - earlier if any(path.iterdir()))
+
+
+def drop_first_with_scratch(spark, docs, sf_dir):
+    return docs.join(materialize(docs.agg(F.min("doc_id").alias("doc_id")), "ids"), "doc_id", "left_anti")
+
+
+def test_a_stored_result_is_freed_once_the_next_is_written(spark, planted, folder, new_tables, monkeypatch):
+    held = []
+
+    def stage(*arguments):
+        held.append(new_tables())
+        return drop_first_with_scratch(*arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in ("first", "second", "third")])
+    result = corpus_pipeline.run(spark, folder)
+    assert [*held, new_tables()] == [[], ["first"], ["second"], ["third"]]
+    assert sorted(map(tuple, result.collect())) == planted[0][3:]
+
+
+def test_a_failed_stage_leaves_the_input_and_no_scratch(spark, planted, folder, new_tables, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first_with_scratch), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder)
+    assert new_tables() == []
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(planted[0])
+
+
 @pytest.mark.parametrize("name, stage", STAGES, ids=[name for name, _ in STAGES])
 def test_odd_rows_and_empty_tables(spark, make_frame, folder, name, stage):
     rows = [(*row, None, None, None) for row in [*ODD_DOCS, (1, Prose(14).text(60_000))]]
