@@ -10,7 +10,7 @@ from pricewright.ml.scaling import MedianScaler
 from pricewright.ml.sparse import OneHot
 from pricewright.ml.stage import load_model, save_model
 from pricewright.operators.cleaning import clean_listings, mark_missing, parse_listings, trainable_rows
-from pricewright.operators.terms import stop_word_list, with_terms
+from pricewright.operators.terms import counts_per_document, stop_word_list, with_terms
 from pricewright.plans.tabular import feature_names, fit_tabular_features, text_weights
 from pricewright.queries import sql_parts as sql
 from pricewright.queries.cleaning import BASELINE_SCORING_ROWS_SQL, baseline_scoring_rows
@@ -43,9 +43,9 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     products, stop_words = _trainable_products(data, "text"), stop_word_list(data.table("stop_words"))
     documents = with_terms(products, F.col("text"), stop_words, pairs=True)
-    counts = documents.select("sample_id", F.explode("terms").alias("term")).groupBy("sample_id", "term").count()
+    counts = counts_per_document(documents.select("sample_id", "terms"))
     n_words = words_in_term(F.col("term")).alias("n_words")
-    return counts.select("sample_id", "term", n_words, F.col("count").alias("term_count"))
+    return counts.select("sample_id", "term", n_words, "term_count")
 
 
 NGRAM_COUNTS_SQL = f"""
