@@ -18,11 +18,12 @@ from pricewright.llm.suffix_dedup import remove_repeated_passages
 from pricewright.llm.token_counts import count_tokens
 from pricewright.llm.tokens import WORD_PATTERN
 from pricewright.llm.toxicity import fit_toxicity_model
-from pricewright.runtime.storage import join_path, materialize
+from pricewright.runtime.storage import join_path, materialize, materialize_steps
 
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 1024
 TOXIC_FROM = 0.5
+PASSAGE_WORDS = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,14 +63,26 @@ FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in 400-byte strings that occur twice in the corpus, and a digest of the rest."""
-    return remove_repeated_passages(_texts(spark, data_dir), min_tokens=400, unit="bytes").select(
+    """Per document, how many bytes lie in 400-byte strings that occur twice in the corpus, and a digest of the rest.
+
+    A repeated passage of 50 words is often shorter than that and stays. ``n_repeated_words`` counts the words in all
+    such passages, whether or not they are removed.
+    """
+    texts = _texts(spark, data_dir)
+
+    def repeated_words() -> DataFrame:
+        found = remove_repeated_passages(texts, min_tokens=PASSAGE_WORDS, unit="words").where(F.col("n_removed") > 0)
+        return found.groupBy("doc_id").agg(F.max("n_removed").alias("n_repeated_words"))
+
+    in_words = materialize_steps(spark, "passages", repeated_words)
+    cleaned = remove_repeated_passages(texts, min_tokens=400, unit="bytes").select(
         "doc_id",
         F.col("n_tokens").alias("n_bytes"),
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return cleaned.join(in_words.hint("merge"), "doc_id", "left").fillna({"n_repeated_words": 0})
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,22 @@ def test_minhash_near_dedup(spark, sample_dir):
 
 def test_suffix_array_dedup(spark, sample_dir):
     docs = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
+    n_repeated_words = {row[0]: row[2] for row in seen_twice(docs, 50, lambda text: tuple(text.encode().split()))}
     expected = [
-        (*counts, len(spans), hashlib.sha256(bytes(kept)).hexdigest())
+        (*counts, len(spans), hashlib.sha256(bytes(kept)).hexdigest(), n_repeated_words[counts[0]])
         for *counts, spans, kept in seen_twice(docs, 400, str.encode)
     ]
     assert_rows(queries.suffix_array_dedup(spark, sample_dir), expected)
 
 
+def test_a_repeated_passage_under_400_bytes_is_counted_but_kept(spark, make_frame, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(60))
+    docs = [(1, f"one {passage}"), (2, f"{passage} two"), (3, "three"), (4, None)]
+    make_frame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    counts = queries.suffix_array_dedup(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words")
+    assert_rows(counts, [(1, 0, 60), (2, 0, 60), (3, 0, 0), (4, 0, 0)])
+
+
 def test_html_main_text(spark, sample_dir):
     pages = queries.html_main_text(spark, sample_dir)
     assert leading_columns(pages, 4) == "page_id bigint, url string, text string, n_chars bigint"
